@@ -1,0 +1,104 @@
+"""Boosted trees for a series that fits one task.
+
+Spark ML spends a few cluster-wide jobs on every tree, which thousands of small series cannot afford.
+This fits one series in NumPy instead, by second-order boosting on binned features (Friedman, Hastie and
+Tibshirani, "Additive logistic regression", 2000), while Spark spreads the series over its tasks.
+
+Trees are complete and stored level by level. A split is ``feature * bins + bin`` and sends the rows in
+higher bins to the right, so a split at the last bin keeps a node's rows together.
+"""
+
+from collections.abc import Mapping
+
+import numpy as np
+
+from tickvane.models.settings import BoostingSettings
+
+MODEL_FIELDS = {
+    "mean": "array<double>",
+    "scale": "array<double>",
+    "cuts": "array<double>",
+    "base_rate": "double",
+    "depth": "int",
+    "splits": "array<int>",
+    "leaves": "array<float>",
+}
+
+# The L2 penalty on leaf values, and the least curvature that each side of a split must hold.
+_LEAF_PENALTY = 1.0
+_MIN_CURVATURE = 1.0
+_ROWS_PER_CHUNK = 2048
+
+
+def _binned(scaled: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Bin numbers, with one array row per feature."""
+    return np.array([np.searchsorted(own, column) for own, column in zip(cuts, scaled.T, strict=True)])
+
+
+def _probability(base_rate: float, margin: np.ndarray) -> np.ndarray:
+    """The base rate with its odds multiplied by exp(margin); a rate of 0 or 1 stays as it is."""
+    return base_rate / (base_rate + (1 - base_rate) * np.exp(-margin))
+
+
+def _grow(
+    codes: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int, bins: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Choose one tree's splits, all nodes of a level at once. Also returns each row's leaf."""
+    width, rows = len(codes) * bins, np.arange(len(gradient))
+    cells = codes + np.arange(0, width, bins)[:, None]
+    weights = [np.tile(values, len(codes)) for values in (gradient, curvature)]
+    node, splits = np.zeros_like(rows), []
+    for level in range(depth):
+        slots = (cells + node * width).ravel()
+        left_g, left_h = (np.bincount(slots, each, width << level).reshape(-1, bins).cumsum(1) for each in weights)
+        right_g, right_h = left_g[:, -1:] - left_g, left_h[:, -1:] - left_h
+        merit = left_g**2 / (left_h + _LEAF_PENALTY) + right_g**2 / (right_h + _LEAF_PENALTY)
+        merit[:, :-1][np.minimum(left_h, right_h)[:, :-1] < _MIN_CURVATURE] = -1
+        best = merit.reshape(-1, width).argmax(1)
+        feature, last_left_bin = np.divmod(best, bins)
+        node = 2 * node + (codes[feature[node], rows] > last_left_bin[node])
+        splits.append(best)
+    return np.concatenate(splits), node
+
+
+def fit(inputs: np.ndarray, labels: np.ndarray, settings: BoostingSettings) -> dict:
+    """The ``MODEL_FIELDS`` of a model for these rows. Equal rows in equal order give an equal model."""
+    mean, deviation = inputs.mean(0), inputs.std(0)
+    scale = np.where(np.ptp(inputs, axis=0) > 0, deviation, 1.0)
+    scaled = (inputs - mean) / scale
+    cuts = np.quantile(scaled, np.arange(1, settings.bins) / settings.bins, axis=0).T
+    codes = _binned(scaled, cuts)
+
+    random = np.random.default_rng(settings.seed)
+    base_rate, margin = labels.mean(), np.zeros(len(labels))
+    feature_count, leaf_count = max(1, int(settings.feature_sample * len(codes))), 2**settings.depth
+    splits = np.empty((settings.trees, leaf_count - 1), np.int32)
+    leaves = np.empty((settings.trees, leaf_count), np.float32)
+    for tree in range(settings.trees):
+        sampled = random.random(len(labels)) < settings.row_sample
+        allowed = random.permutation(len(codes))[:feature_count]
+        predicted = _probability(base_rate, margin)
+        gradient, curvature = (predicted - labels) * sampled, predicted * (1 - predicted) * sampled
+        chosen, leaf = _grow(codes[allowed], gradient, curvature, settings.depth, settings.bins)
+        splits[tree] = allowed[chosen // settings.bins] * settings.bins + chosen % settings.bins
+        step = np.bincount(leaf, gradient, leaf_count) / (np.bincount(leaf, curvature, leaf_count) + _LEAF_PENALTY)
+        leaves[tree] = -settings.learning_rate * step
+        margin += leaves[tree][leaf]
+    values = (mean, scale, cuts.ravel(), base_rate, settings.depth, splits.ravel(), leaves.ravel())
+    return dict(zip(MODEL_FIELDS, values, strict=True))
+
+
+def predict(model: Mapping, inputs: np.ndarray) -> np.ndarray:
+    """The probability of label 1 for each row. A chunk of rows walks down all trees at once."""
+    cuts, leaf_count = model["cuts"].reshape(inputs.shape[1], -1), 2 ** int(model["depth"])
+    feature, last_left_bin = np.divmod(model["splits"], cuts.shape[1] + 1)
+    codes = _binned((inputs - model["mean"]) / model["scale"], cuts)
+    trees = np.arange(len(model["leaves"]) // leaf_count)[:, None]
+    margin = np.empty(len(inputs))
+    for rows in np.array_split(np.arange(len(inputs)), len(inputs) // _ROWS_PER_CHUNK + 1):
+        node = np.zeros_like(trees)
+        for level in range(model["depth"]):
+            split = trees * (leaf_count - 1) + 2**level - 1 + node
+            node = 2 * node + (codes[feature[split], rows] > last_left_bin[split])
+        margin[rows] = model["leaves"][trees * leaf_count + node].sum(0, dtype=np.float64)
+    return _probability(model["base_rate"], margin)
