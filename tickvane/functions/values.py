@@ -33,5 +33,5 @@ def month_of(column: str) -> Column:
 
 
 def computed_once(**columns: Column) -> Column:
-    """The columns, as one item to select, shielded from filters that would each repeat their costly expressions."""
+    """The columns, as one item to select, which the optimizer cannot copy into later filters and join keys."""
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvane.functions.values import computed_once
+
 BLOCK = "_block"
 
 # Overrides the number of rows above which a key is cut.
@@ -56,6 +58,7 @@ class Cuts:
 
     table: DataFrame
     block_count: int
+    most_per_key: int
     has_pileup: bool
 
     @classmethod
@@ -78,7 +81,7 @@ class Cuts:
         blocks = pc.list_value_length(drawn["_cuts"]).to_numpy() + 1
         firsts = pa.array(blocks.cumsum() - blocks, pa.int32())
         table = rows.sparkSession.createDataFrame(drawn.drop_columns("_pileup").append_column("_first", firsts))
-        return cls(F.broadcast(table), int(blocks.sum()), pc.any(drawn["_pileup"]).as_py())
+        return cls(F.broadcast(table), int(blocks.sum()), int(blocks.max()), pc.any(drawn["_pileup"]).as_py())
 
     def divide(self, rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, DataFrame]:
         """The rows of the uncut keys, and those of the cut keys with their ``BLOCK``, found by bisection.
@@ -86,10 +89,11 @@ class Cuts:
         Block numbers are unique across keys and rise with the order within a key.
         """
         long = rows.join(self.table, list(keys)).withColumn("_passed", F.lit(0))
-        for power in reversed(range(self.block_count.bit_length())):
+        for power in reversed(range(self.most_per_key.bit_length())):
             further = f"_passed + {2**power}"
             long = long.withColumn("_passed", F.expr(f"if(get(_cuts, {further} - 1) <= `{order}`, {further}, _passed)"))
-        block = (F.coalesce("_first", F.lit(0)) + F.col("_passed")).alias(BLOCK)
+        # Each step names the one before three times, so an optimizer rule that inlined them would never finish.
+        block = computed_once(**{BLOCK: F.coalesce("_first", F.lit(0)) + F.col("_passed")})
         return rows.join(self.table, list(keys), "left_anti"), long.select(*rows.columns, block)
 
 
