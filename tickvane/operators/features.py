@@ -26,43 +26,49 @@ CHART_INDICATORS = ("sma_5", "sma_21", "rsi_14")
 CLOSES = recent_closes(LONG_AVERAGE_ROWS)
 
 
+def _with_neighbours(history: Timeline) -> Timeline:
+    return with_recent_closes(history, len(CLOSES), next_close=("close", 1), next_ts=("ts", 1))
+
+
 def with_features(history: Timeline) -> Timeline:
     """Add to every row the features, the ``label``, the next row's time ``next_ts`` and the flag ``complete``."""
-    shifted = with_recent_closes(history, len(CLOSES), next_close=("close", 1), next_ts=("ts", 1))
-    return with_trends(shifted).with_columns(
+    return with_trends(_with_neighbours(history)).with_columns(
         **feature_formulas(CLOSES, gaps()), label=rise_label(), complete=is_complete(CLOSES)
     )
 
 
-def feature_rows(history: Timeline, *, resolved_only: bool = False) -> Timeline:
-    """The rows that have every feature.
+def feature_rows(history: Timeline) -> Timeline:
+    """The rows that have every feature."""
+    return with_features(history).where("complete")
 
-    A series' last row has no next close and is labelled 0. ``resolved_only`` leaves it out instead.
-    """
-    return with_features(history).where("complete AND next_ts IS NOT NULL" if resolved_only else "complete")
 
-
-def with_split(features: Timeline, holdout_rows: int = HOLDOUT_ROWS, cutoff: date | None = None) -> Timeline:
-    """Number the rows and add ``split``, which is 'train' or 'holdout'.
+def split_feature_rows(
+    history: Timeline, *, holdout_rows: int = HOLDOUT_ROWS, cutoff: date | None = None, resolved_only: bool = False
+) -> Timeline:
+    """The ``feature_rows``, numbered as by ``Timeline.numbered``, with a ``split`` of 'train' or 'holdout'.
 
     The hold-out is each series' last rows or, with ``cutoff``, all rows from that day on. A common cutoff
-    keeps a pooled model from training on days that another series is tested on.
+    keeps a pooled model from training on days that another series is tested on. A series' last row has no
+    next close and is labelled 0; ``resolved_only`` leaves it out instead.
     """
+    wanted = is_complete(CLOSES) + (" AND next_ts IS NOT NULL" if resolved_only else "")
     held_out = F.col("from_end") <= holdout_rows if cutoff is None else F.col("ts") >= wall_clock(cutoff)
-    return features.numbered().with_columns(split=F.when(held_out, "holdout").otherwise("train"))
+    rows = with_features(_with_neighbours(history).numbered(among=wanted)).where(wanted)
+    return rows.with_columns(split=F.when(held_out, "holdout").otherwise("train"))
 
 
-def training_table(history: Timeline, holdout_rows: int = HOLDOUT_ROWS, cutoff: date | None = None) -> Timeline:
-    """Features, label and split, computed once for the many passes that fitting and evaluating make."""
-    split = with_split(feature_rows(history), holdout_rows, cutoff)
+def training_table(history: Timeline, *, cutoff: date | None = None) -> Timeline:
+    """The ``split_feature_rows``, computed once for the many passes that fitting and evaluating make."""
+    split = split_feature_rows(history, cutoff=cutoff)
     return split.keep(*FEATURES, "label", "split", "row_no", "from_end", "series_rows").materialized()
 
 
 def latest_features(history: Timeline) -> DataFrame:
     """Each series' last complete row, with the ``last_ts`` and ``last_close`` of its history."""
-    ended = history.accumulate(last_quote=Running.max(F.struct("ts", "close"), Reach.ALL))
-    last = feature_rows(ended).last(1)
-    return last.selectExpr(*history.keys, "ts", "last_quote.ts AS last_ts", "last_quote.close AS last_close", *FEATURES)
+    ended = _with_neighbours(history).accumulate(
+        last_ts=Running.max("ts", Reach.ALL), last_close=Running.max(F.expr("nvl2(next_ts, NULL, close)"), Reach.ALL)
+    )
+    return split_feature_rows(ended).where("from_end = 1").rows.select(*history.keys, "ts", "last_ts", "last_close", *FEATURES)
 
 
 def series_overview(history: Timeline) -> DataFrame:

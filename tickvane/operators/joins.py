@@ -50,10 +50,11 @@ def attach(
 
 def _lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Share a fixed number of lanes among a fixed number of the busiest keys, in proportion to their rows."""
-    counts = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(_BUSIEST_KEYS).toArrow()
+    busiest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(_BUSIEST_KEYS)
+    counts = busiest.toArrow()
     rows_per_lane = (pc.sum(counts["count"]).as_py() or 0) // _LANES + 1
     lanes = F.ceil(F.col("count") / rows_per_lane).alias("_lanes")
-    return F.broadcast(rows.sparkSession.createDataFrame(counts).select(*keys, lanes))
+    return F.broadcast(rows.sparkSession.createDataFrame(counts, busiest.schema).select(*keys, lanes))
 
 
 def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, spread_by: str) -> DataFrame:

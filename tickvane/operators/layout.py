@@ -44,7 +44,7 @@ def task_count(spark: SparkSession, total_rows: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     waves = min(math.ceil(total_rows / (cores * _WAVE_TASK_ROWS)), _MAX_WAVES)
     wanted = max(cores * waves, total_rows // _MAX_TASK_ROWS)
-    return max(1, min(wanted, total_rows // _MIN_TASK_ROWS, _MAX_TASKS))
+    return max(2, min(wanted, total_rows // _MIN_TASK_ROWS, _MAX_TASKS))
 
 
 @dataclass(frozen=True)
@@ -66,21 +66,20 @@ class Cuts:
         """Cut the keys that a sample shows to be near or above ``limit`` rows."""
         block_rows = limit // _BLOCKS_PER_LONG_KEY
         step = min(_SAMPLES_PER_BLOCK, block_rows)
-        drawn = (
+        cuts = (
             rows.select(*keys, order)
             .sample(step / block_rows, seed=0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(order)).alias("_sample"))
             .where(F.size("_sample") > step * (_BLOCKS_PER_LONG_KEY - 1))
             .select(*keys, F.filter("_sample", lambda _, place: place % step == step - 1).alias("_cuts"))
-            .withColumn("_pileup", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
-            .toArrow()
         )
+        drawn = cuts.withColumn("_pileup", F.size(F.array_distinct("_cuts")) < F.size("_cuts")).toArrow()
         if not drawn.num_rows:
             return None
         blocks = pc.list_value_length(drawn["_cuts"]).to_numpy() + 1
-        firsts = pa.array(blocks.cumsum() - blocks, pa.int32())
-        table = rows.sparkSession.createDataFrame(drawn.drop_columns("_pileup").append_column("_first", firsts))
+        numbered = drawn.drop_columns("_pileup").append_column("_first", pa.array(blocks.cumsum() - blocks, pa.int32()))
+        table = rows.sparkSession.createDataFrame(numbered, cuts.withColumn("_first", F.lit(0)).schema)
         return cls(F.broadcast(table), int(blocks.sum()), int(blocks.max()), pc.any(drawn["_pileup"]).as_py())
 
     def divide(self, rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +92,7 @@ class Cuts:
             further = f"_passed + {2**power}"
             long = long.withColumn("_passed", F.expr(f"if(get(_cuts, {further} - 1) <= `{order}`, {further}, _passed)"))
         # Each step names the one before three times, so an optimizer rule that inlined them would never finish.
-        block = computed_once(**{BLOCK: F.coalesce("_first", F.lit(0)) + F.col("_passed")})
+        block = computed_once(**{BLOCK: F.col("_first") + F.col("_passed")})
         return rows.join(self.table, list(keys), "left_anti"), long.select(*rows.columns, block)
 
 

@@ -154,7 +154,9 @@ class Samples:
     def _split_edges(self, bins: int) -> DataFrame:
         """Rank only the values in each quantile's bracket, whose own rank in the sample is known."""
         first, end = (stability.count_below("baseline", f"bracket.{side}") for side in ("low", "high"))
-        inside = f"struct(bracket.cut, bracket.rank, slice(baseline, {first} + 1, {end} - {first}) AS inside)"
+        # slice() would unpack the whole run for each bracket.
+        values = f"transform(if({first} < {end}, sequence({first}, {end} - 1), NULL), place -> baseline[place])"
+        inside = f"struct(bracket.cut, bracket.rank, {values} AS inside)"
         bracket = [*self.keys, "cut"]
         candidates = (
             self._attach(self.split, self._brackets(bins), self.split_groups)
@@ -218,8 +220,9 @@ class Samples:
         """Add up, element by element, what ``_below`` gives for the runs of each group."""
         arrays, sizes = ("edges", "baseline_below", "current_below"), ("baseline_rows", "current_rows")
         return (
-            counts.selectExpr(*self.keys, *sizes, f"inline_outer(arrays_zip({', '.join(arrays)}))")
-            .groupBy(*self.keys, "edges")
+            counts.select(*self.keys, *sizes, F.posexplode_outer(F.arrays_zip(*arrays)).alias("place", "element"))
+            .select(*self.keys, *sizes, "place", "element.*")
+            .groupBy(*self.keys, "place", "edges")
             .agg(*(F.sum(name).alias(name) for name in (*sizes, *arrays[1:])))
             .groupBy(*self.keys)
             .agg(

@@ -224,13 +224,20 @@ class Timeline:
         carried = self.long.groupBy(*self._block_keys).agg(*totals).select(*self._block_keys, *carries)
         return self._each(within)._completed(carried, completed)
 
-    def numbered(self) -> "Timeline":
-        """Add ``row_no`` from 1, the key's size ``series_rows``, and ``from_end``, which is 1 on its last row."""
-        counted = self.accumulate(row_no=Running.count(), series_rows=Running.count(Reach.ALL))
+    def numbered(self, among: str = "true") -> "Timeline":
+        """Add ``row_no`` from 1, the key's size ``series_rows``, and ``from_end``, which is 1 on its last row.
+
+        Only the rows that meet the SQL condition ``among`` are counted.
+        """
+        counts = F.expr(f"if({among}, 1, 0)")
+        counted = self.accumulate(row_no=Running.sum(counts), series_rows=Running.sum(counts, Reach.ALL))
         return counted.with_columns(from_end="series_rows - row_no + 1")
 
     def discount(self, **decays: float) -> "Timeline":
-        """Replace each named column, which has no nulls, by ``decay * its previous result + its value``."""
+        """Replace each named column, which has no nulls, by ``decay * its previous result + its value``.
+
+        Spark forgets how rows are partitioned once they pass through Python, so do this after the other steps.
+        """
 
         def within(rows: DataFrame, group: list[str]) -> DataFrame:
             position = F.row_number().over(Window.partitionBy(*group).orderBy(self.order))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvane.jobs.monitoring import report_drift
 from tickvane.operators import drift
-from tickvane.operators.features import feature_rows
+from tickvane.operators.features import split_feature_rows
 from tickvane.operators.timeline import Timeline
 from tickvane.plans.inputs import read_history
 from tickvane.session import fresh_location
 
 
 def _features(spark: SparkSession, data_dir: str) -> Timeline:
-    return feature_rows(read_history(spark, data_dir)).numbered()
+    return split_feature_rows(read_history(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def series_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which complete rows train a model, and which are held out: each series' last 30."""
-    split = features.with_split(features.feature_rows(read_history(spark, data_dir)))
+    split = features.split_feature_rows(read_history(spark, data_dir))
     return split.rows.select(*QUOTE_KEY, "from_end", "split", "label")
 
 

@@ -15,49 +15,49 @@ from tickvane.streaming.quotes import FeatureStream, HistoryStream, PredictionSt
 from tickvane.streaming.uploads import UploadStream
 
 
-def _replayed(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    replay(read_table(job.spark, data_dir, table), id_column(table), job.start)
+def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
+    replay(read_table(job.spark, data_dir, job.source), id_column(job.source), job.start)
     return job.result()
 
 
 def stream_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each arriving quote: accepted if it moves its series forward, else late or invalid."""
-    return _replayed(QuoteScreen(spark, fresh_location(spark, "screen")), data_dir, "quotes")
+    return _replayed(QuoteScreen(spark, fresh_location(spark, "screen")), data_dir)
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each accepted quote, as they were when it arrived."""
-    return _replayed(FeatureStream(spark, fresh_location(spark, "live-features")), data_dir, "quotes")
+    return _replayed(FeatureStream(spark, fresh_location(spark, "live-features")), data_dir)
 
 
 def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a saved model's predictions for each accepted quote."""
     model_location = quick_model(read_history(spark, data_dir))
     job = PredictionStream(spark, fresh_location(spark, "live-predictions"), model_location, new_log(spark))
-    return _replayed(job, data_dir, "quotes").select("quote_id", "series_id", *RECORD_COLUMNS)
+    return _replayed(job, data_dir).select("quote_id", "series_id", *RECORD_COLUMNS)
 
 
 def stream_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history as kept from the live feed, late quotes and revisions included."""
-    history = _replayed(HistoryStream(spark, fresh_location(spark, "live-history")), data_dir, "quotes")
+    history = _replayed(HistoryStream(spark, fresh_location(spark, "live-history")), data_dir)
     return history.select("series_id", "ts", "close", "quote_id", "received_at")
 
 
 def stream_drift(spark: SparkSession, data_dir: str, frozen_at: date = date(2024, 7, 1)) -> DataFrame:
     """The drift of each series' latest 30 returns from all those before a fixed day."""
-    return _replayed(DriftStream(spark, fresh_location(spark, "live-drift"), frozen_at), data_dir, "quotes")
+    return _replayed(DriftStream(spark, fresh_location(spark, "live-drift"), frozen_at), data_dir)
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes of every upload whose columns were recognised, stored on arrival."""
-    return _replayed(UploadStream(spark, fresh_location(spark, "live-uploads")), data_dir, "upload_files")
+    return _replayed(UploadStream(spark, fresh_location(spark, "live-uploads")), data_dir)
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running confusion matrix of each run and series, and the score that still awaits its next close."""
-    return _replayed(ConfusionStream(spark, fresh_location(spark, "live-confusion")), data_dir, "model_scores")
+    return _replayed(ConfusionStream(spark, fresh_location(spark, "live-confusion")), data_dir)
 
 
 def stream_log_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of up and down predictions per day."""
-    return _replayed(ClassCountStream(spark, fresh_location(spark, "live-counts")), data_dir, "prediction_log")
+    return _replayed(ClassCountStream(spark, fresh_location(spark, "live-counts")), data_dir)

@@ -24,9 +24,11 @@ class Format:
         return spark.read.load(paths, self.name, schema, **self.options, **self.read_options)
 
 
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 PARQUET = Format("parquet")
 
-JSON = Format("json", {"ignoreNullFields": "false"}, {"mode": "FAILFAST"})
+JSON = Format("json", {"ignoreNullFields": "false", **_MICROSECONDS}, {"mode": "FAILFAST"})
 
 CSV = Format(
     "csv",
@@ -36,7 +38,7 @@ CSV = Format(
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        **_MICROSECONDS,
     },
     # Null is written as an empty cell and an empty text as "". The reader keeps the two apart only when
     # its marker for null is something else than the empty text.

@@ -1,5 +1,6 @@
 """What the streaming jobs share: their file source, their trigger, and the replay of a stored table."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,15 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A stream that keeps tables under one location, beside its checkpoint.
 
     After a stop, Spark repeats the unfinished micro-batch with the same rows. ``process`` gets a token that
     names the batch, and writes under it so that a repeat changes nothing.
     """
 
+    # The input table whose rows the stream carries.
+    source = "quotes"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -37,13 +40,13 @@ class StreamJob:
         """The streaming transformations before each batch is handed over."""
         return stream
 
+    @abstractmethod
     def process(self, batch: DataFrame, token: str) -> None:
         """Apply one micro-batch to the job's tables."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. It ends once the available input is done, unless ``every`` gives an interval to poll at."""

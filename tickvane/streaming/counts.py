@@ -17,8 +17,8 @@ class ConfusionStream(OrderedStreamJob):
     The one carried row per run and series is its unresolved score, which also holds the counts so far.
     """
 
+    source = "model_scores"
     keys = RUN_SERIES
-    id_column = "score_id"
     carried_schema = (
         "run_id bigint, series_id string, score_id bigint, ts timestamp_ntz, close double, proba_up double, "
         "tn bigint, fp bigint, fn bigint, tp bigint"
@@ -45,6 +45,7 @@ class ClassCountStream(StreamJob):
     are spread evenly over Spark's state store.
     """
 
+    source = "prediction_log"
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, location: str) -> None:

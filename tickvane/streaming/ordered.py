@@ -5,31 +5,33 @@ carried rows per series, kept in a table. Each micro-batch is appended to them a
 operators, which cut a busy series into blocks and make live and stored results agree by construction.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.operators.history import SERIES
 from tickvane.operators.timeline import Reach, Running, Timeline
 from tickvane.sources.store import Table
+from tickvane.sources.tables import id_column
 from tickvane.streaming.batches import StreamJob
 
 CARRIED_QUOTE = "series_id string, quote_id bigint, ts timestamp_ntz, close double"
 
 
 class OrderedStreamJob(StreamJob):
-    """A job over rows that arrive in the order of ``id_column`` and belong to the series ``keys``."""
+    """A job over rows that arrive in the order of their ids and belong to the series ``keys``."""
 
     keys: tuple[str, ...] = SERIES
-    id_column = "quote_id"
     carried_schema = CARRIED_QUOTE
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self.carried = Table(spark, f"{location}/carried", self.carried_schema)
 
+    @abstractmethod
     def advance(self, batch: DataFrame, token: str) -> DataFrame:
         """Write the batch's results, and return the rows to carry, among them each series' last accepted one."""
-        raise NotImplementedError
 
     def process(self, batch: DataFrame, token: str) -> None:
         """The carried rows are written last, so a repeated batch either is done or starts from the same state."""
@@ -44,10 +46,10 @@ class OrderedStreamJob(StreamJob):
         rows = arrivals.withColumn("is_new", F.lit(True)).unionByName(
             self.carried.read().withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
-        queued = rows.withColumn("arrival", F.struct("is_new", self.id_column))
+        queued = rows.withColumn("arrival", F.struct("is_new", id_column(self.source)))
         # A refused row is never later than all before it, so the highest earlier time is an accepted one.
         return (
-            Timeline.of(queued, self.keys, "arrival", version=self.id_column)
+            Timeline.of(queued, self.keys, "arrival", version=id_column(self.source))
             .accumulate(previous_ts=Running.max("ts", Reach.BEFORE))
             .with_columns(accepted="previous_ts IS NULL OR ts > previous_ts")
         )

@@ -57,7 +57,7 @@ class FeatureStream(OrderedStreamJob):
         self.features = Table(spark, f"{location}/features", schema)
 
     def advance(self, batch: DataFrame, token: str) -> DataFrame:
-        accepted = with_features(self.screened(batch.where(is_usable())).where("accepted")).numbered()
+        accepted = with_features(self.screened(batch.where(is_usable())).where("accepted").numbered())
         kept = accepted.keep("quote_id", "ts", *FEATURES, *_TRENDS, "is_new", "complete", "from_end")
         rows = kept.materialized().rows
         self.emit(rows.where("is_new AND complete"), token)

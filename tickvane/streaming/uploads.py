@@ -11,6 +11,8 @@ from tickvane.streaming.batches import StreamJob
 class UploadStream(StreamJob):
     """Appends the quotes of each upload once, and quarantines refused uploads and bad lines with their reason."""
 
+    source = "upload_files"
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self.quotes = Table(spark, f"{location}/quotes", "upload_id bigint, ts date, series_id string, close double")
