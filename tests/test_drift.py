@@ -32,7 +32,8 @@ def test_known_values_of_the_index(spark):
     values = [
         (name, float(value), bool(side)) for name, case in cases.items() for side in (0, 1) for value in case[side]
     ]
-    rows = frame(spark, [(at, *row) for at, row in enumerate(values)], "at int, name string, value double, recent boolean")
+    numbered = [(at, *row) for at, row in enumerate(values)]
+    rows = frame(spark, numbered, "at int, name string, value double, recent boolean")
     samples = Samples.per_key(Timeline.of(rows, ["name"], "at").numbered(), ["value"], "recent")
     found = {row["name"]: (row.psi, row.outside_rows) for row in with_psi(samples.histograms()).collect()}
     assert found == {name: approx(case[2:], abs=1e-6) for name, case in cases.items()}

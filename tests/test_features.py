@@ -9,7 +9,7 @@ from pytest import approx
 
 from tests.helpers import column, history_of, random_walk
 from tickvane.functions.indicators import rsi_zone
-from tickvane.models.inputs import standardize
+from tickvane.models.inputs import Scaling
 from tickvane.operators import features, indicators
 
 
@@ -55,11 +55,13 @@ def test_the_gates_need_more_than_80_and_100_complete_rows(spark):
     history = history_of(spark, **{f"rows_{rows}": [1] * (rows + 20) for rows in (80, 81, 100, 101)}, new=[1])
     overview = features.series_overview(history)
     assert column(overview, "can_evaluate", "complete_rows") == [False, False, True, True, True]
-    assert column(features.too_short(overview, features.DRIFT_GATE), "rows_lacking", "complete_rows") == [101, 21, 20, 1]
+    too_short = features.too_short(overview, features.DRIFT_GATE)
+    assert column(too_short, "rows_lacking", "complete_rows") == [101, 21, 20, 1]
 
 
 def test_splitting_at_a_common_day_without_the_unresolved_row(spark):
-    split = features.split_feature_rows(history_of(spark, ramp=range(1, 26)), cutoff=date(2024, 1, 23), resolved_only=True)
+    history = history_of(spark, ramp=range(1, 26))
+    split = features.split_feature_rows(history, cutoff=date(2024, 1, 23), resolved_only=True)
     assert column(split.rows, "split") == ["train", "train", "holdout", "holdout"]
     assert column(split.rows, "from_end") == [4, 3, 2, 1]
 
@@ -77,7 +79,7 @@ def test_the_chart_shows_the_whole_history_unless_told_otherwise(spark):
 
 def test_scaling_a_constant_feature_and_scaling_without_training_rows(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, 0.1D, 1D), (2, 0.1D, 3D), (3, 1.1D, 5D) AS rows(ts, flat, rising)")
-    scaled = standardize(rows, rows.where("ts < 3"), ["flat", "rising"])
+    scaled = rows.withColumns(Scaling.fit(rows.where("ts < 3"), ["flat", "rising"]).columns())
     assert column(scaled, "z_flat") == approx([0, 0, 1])
     assert column(scaled, "z_rising") == [-1, 1, 3]
-    assert column(standardize(rows, rows.where("ts < 0"), ["flat"]), "z_flat") == [None] * 3
+    assert column(rows.withColumns(Scaling.fit(rows.where("ts < 0"), ["flat"]).columns()), "z_flat") == [None] * 3

@@ -140,7 +140,7 @@ def test_a_replayed_model_knows_nothing_from_its_cutoff_on(spark):
     before_april = 31 + 29 + 31
     other = closes[:before_april] + random_walk(200 - before_april, 1)
     first, second = (
-        training.walk_forward(history_of(spark, same=closes, varied=varied), cutoffs, FEW_TREES).where("series_id = 'same'")
+        training.walk_forward(history_of(spark, A=closes, B=varied), cutoffs, FEW_TREES).where("series_id = 'A'")
         for varied in (closes, other)
     )
     assert_same_rows(first, second, tolerance=0)
@@ -170,7 +170,8 @@ def test_series_models_do_not_affect_each_other_and_short_series_are_reported(sp
     assert_same_rows(together.where("series_id != 'turns'"), alone, tolerance=0)
     assert {row.proba_up for row in alone.where("series_id = 'flat'").collect()} == {0}
     assert accuracy_of(together.where(f"series_id = 'turns' AND {IS_HOLDOUT}")) > 0.9
-    assert [row.series_id for row in Store(spark, f"{tmp_path}/report").current().read("short_series").collect()] == ["short"]
+    reported = Store(spark, f"{tmp_path}/report").current().read("short_series")
+    assert [row.series_id for row in reported.collect()] == ["short"]
 
 
 def test_a_series_too_large_for_a_task_is_fitted_across_the_cluster(spark, tmp_path):

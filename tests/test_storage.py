@@ -49,7 +49,7 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
-    table = PeriodTable(spark, str(tmp_path), "ts timestamp_ntz")
+    table = PeriodTable(spark, str(tmp_path), "ts timestamp_ntz", "month")
     table.replace(frame(spark, [(day(0),), (day(40),)], "ts timestamp_ntz"))
     before, change = table.folders(), frame(spark, [(day(41),), (day(70),)], "ts timestamp_ntz")
     table.merge(change, change.union)

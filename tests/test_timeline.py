@@ -71,7 +71,8 @@ def test_discount_carries_over_blocks_and_arrow_batches(spark, timeline, points,
         return list(itertools.accumulate(terms, lambda total, term: decay * total + term))
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
-        assert_matches(timeline.discount(value=decay).rows, points.assign(value=points.groupby("key")["value"].transform(recur)))
+        expected = points.assign(value=points.groupby("key")["value"].transform(recur))
+        assert_matches(timeline.discount(value=decay).rows, expected)
 
 
 def test_steps_skip_blocks_that_a_filter_has_emptied(timeline, points):
@@ -87,7 +88,8 @@ def test_last(timeline, points):
 def test_a_key_with_a_third_of_the_rows_is_spread_without_any_setting(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id AS at")
     counted = Timeline.of(rows, ["key"], "at").accumulate(count=Running.count()).rows.where("key = -1")
-    tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.expr("every(count = at / 3 + 1) AS right"))
+    checks = [F.count("*").alias("rows"), F.expr("every(count = at / 3 + 1) AS right")]
+    tasks = counted.groupBy(F.spark_partition_id()).agg(*checks)
     assert all(task.right and task.rows < 50_000 for task in tasks.collect())
 
 
@@ -118,10 +120,13 @@ def test_the_number_of_blocks_stays_bounded_at_any_size(spark):
     assert total_rows / (long_key_rows(spark, total_rows) / 4) <= MAX_BLOCKS
 
 
-@pytest.mark.parametrize(("reach", "closes"), [(Reach.BEFORE, [None, None, 2, 2, 3]), (Reach.AFTER, [2, 3, 3, None, None])])
+@pytest.mark.parametrize(
+    ("reach", "closes"), [(Reach.BEFORE, [None, None, 2, 2, 3]), (Reach.AFTER, [2, 3, 3, None, None])]
+)
 def test_as_of_is_strict_and_takes_the_highest_version(spark, reach, closes):
-    facts = frame(spark, [(0, day(1), 1, 1), (0, day(1), 2, 2), (0, day(3), 3, 3)], "key int, ts timestamp_ntz, close int, v int")
-    probes = frame(spark, [(0, day(number), number) for number in (0, 1, 2, 3, 4, 4)], "key int, ts timestamp_ntz, id int")
+    versions = [(0, day(1), 1, 1), (0, day(1), 2, 2), (0, day(3), 3, 3)]
+    facts = frame(spark, versions, "key int, ts timestamp_ntz, close int, v int")
+    probes = frame(spark, [(0, day(at), at) for at in (0, 1, 2, 3, 4, 4)], "key int, ts timestamp_ntz, id int")
     matched = as_of(probes, facts, ["key"], probe_id="id", values=["close"], reach=reach, into="found", version="v")
     assert [row.close for row in matched.orderBy("id").select("found.close").collect()] == closes
 
@@ -131,4 +136,5 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id % 50 END AS key")
     facts = spark.range(60).selectExpr("id AS fact", "id div 2 AS key")
     with settings(spark, {BROADCAST_SETTING: "0"}):
-        assert_same_rows(attach(rows, facts, ["key"], fact_count=60, spread_by="id", how=how), rows.join(facts, "key", how))
+        salted = attach(rows, facts, ["key"], fact_count=60, spread_by="id", how=how)
+    assert_same_rows(salted, rows.join(facts, "key", how))

@@ -54,7 +54,7 @@ _OPTIONS = {
     "job": {"required": True, "choices": _PLAIN_STREAMS, "help": "what to keep current"},
     "frozen-at": {"required": True, "type": date.fromisoformat, "help": "the first day after the baseline"},
     "every": {"help": "keep polling at this interval, such as '1 minute', instead of ending"},
-    "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the probability from which a rise is predicted"},
+    "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the least probability that predicts a rise"},
     "trees": {"type": int, "default": FULL_MODEL.trees, "help": "the number of boosted trees"},
     "thousands": {"action": "store_true", "help": "read dots in prices as thousands separators where they can be"},
     "upsert": {"action": "store_true", "help": "let typed-in quotes also replace or precede stored ones"},

@@ -1,15 +1,14 @@
 """Tests and literals for plain values."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(column: str) -> Column:
-    """True for an ordinary number; false, never null, for null, NaN and the infinities."""
-    return F.isnotnull(column) & (F.abs(column) < math.inf)
+def finite_sql(column: str) -> str:
+    """SQL that is true for an ordinary number, and false, never null, for null, NaN and the infinities."""
+    return f"(`{column}` IS NOT NULL AND abs(`{column}`) < double('inf'))"
 
 
 def is_probability(column: str) -> Column:

@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.errors import MissingFeaturesError
 from tickvane.functions.indicators import FEATURES
+from tickvane.functions.values import finite_sql
 from tickvane.operators.joins import attach
 
 logger = logging.getLogger(__name__)
@@ -55,19 +57,28 @@ def align_with_runs(latest: DataFrame, model_runs: DataFrame) -> DataFrame:
     )
 
 
-def standardize(rows: DataFrame, training: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``z_<feature>``: centred and scaled by the mean and population deviation of ``training`` alone.
-
-    A feature that is constant in training is only centred. Without training rows the results are null.
-    """
-    statistics = [
-        f"if(min({name}) = max({name}), array(min({name}), 1D), array(avg({name}), stddev_pop({name})))"
-        for name in features
-    ]
-    [moments] = training.selectExpr(*statistics).collect()
-    return rows.withColumns(
-        {
-            f"z_{name}": F.try_divide(F.col(name) - F.lit(mean), F.lit(scale)).cast("double")
-            for name, (mean, scale) in zip(features, moments, strict=True)
+@dataclass(frozen=True)
+class Scaling:
+    """The features in input order, each with the mean and scale of the training rows; None if there were none."""
+
+    features: list[str]
+    means: list[float | None]
+    scales: list[float | None]
+    training_rows: int
+
+    @classmethod
+    def fit(cls, training: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
+        """The scale is the population standard deviation, or 1 for a feature that is constant."""
+        require_features(training, features)
+        finite = training.selectExpr(*(f"if({finite_sql(name)}, {name}, NULL) AS {name}" for name in features))
+        means = ", ".join(f"if(min({name}) = max({name}), min({name}), avg({name}))" for name in features)
+        scales = ", ".join(f"if(min({name}) = max({name}), 1D, stddev_pop({name}))" for name in features)
+        [statistics] = finite.selectExpr(f"array({means})", f"array({scales})", "count(*)").collect()
+        return cls(list(features), *statistics)
+
+    def columns(self) -> dict[str, Column]:
+        """``z_<feature>``: each feature centred and scaled."""
+        return {
+            f"z_{name}": F.try_divide(F.col(name) - F.lit(mean), F.lit(scale))
+            for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
         }
-    )

@@ -19,7 +19,7 @@ MODEL_FIELDS = {
     "scale": "array<double>",
     "cuts": "array<double>",
     "base_rate": "double",
-    "depth": "int",
+    "depth": "bigint",
     "splits": "array<int>",
     "leaves": "array<float>",
 }

@@ -28,14 +28,9 @@ def as_of(
     if reach not in (Reach.BEFORE, Reach.AFTER):
         raise ValueError("A match lies either before or after its probe.")
     forwards = reach is Reach.AFTER
-
-    def place(tie_break: int, identity: str) -> str:
-        return f"struct(ts, {tie_break} AS tie_break, bigint({identity}) AS identity) AS _place"
-
-    fact_rows = facts.select(
-        *keys, F.expr(place(0, "0")), F.col(version).alias("_version"), F.struct("ts", *values).alias("_fact")
-    )
-    probe_rows = probes.selectExpr("*", place(1 if forwards else -1, probe_id))
+    fact = F.struct("ts", *values).alias("_fact")
+    fact_rows = facts.select(*keys, F.expr("struct(ts, 0 AS turn) AS _place"), F.col(version).alias("_version"), fact)
+    probe_rows = probes.selectExpr("*", f"struct(ts, {1 if forwards else -1} AS turn, {probe_id}) AS _place")
     merged = probe_rows.unionByName(fact_rows, allowMissingColumns=True)
     nearest = (Running.min if forwards else Running.max)("_fact", reach)
     matched = Timeline.of(merged, keys, "_place", version="_version").accumulate(**{into: nearest})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickvane.functions.classification import rise_label
 from tickvane.functions.indicators import FEATURES, LONG_AVERAGE_ROWS, feature_formulas, is_complete, rsi_zone
 from tickvane.functions.values import wall_clock
-from tickvane.operators.indicators import gaps, recent_closes, with_recent_closes, with_trends
+from tickvane.operators.indicators import gaps, recent_closes, trend_columns, with_recent_closes, with_trends
 from tickvane.operators.timeline import Reach, Running, Timeline
 
 HOLDOUT_ROWS = 30
@@ -23,7 +23,9 @@ DRIFT_GATE = 100
 REGIMES = ("all", "overbought", "oversold")
 CHART_INDICATORS = ("sma_5", "sma_21", "rsi_14")
 
+# The columns that a row's features are computed from.
 CLOSES = recent_closes(LONG_AVERAGE_ROWS)
+TRENDS = list(trend_columns().values())
 
 
 def _with_neighbours(history: Timeline) -> Timeline:
@@ -68,7 +70,8 @@ def latest_features(history: Timeline) -> DataFrame:
     ended = _with_neighbours(history).accumulate(
         last_ts=Running.max("ts", Reach.ALL), last_close=Running.max(F.expr("nvl2(next_ts, NULL, close)"), Reach.ALL)
     )
-    return split_feature_rows(ended).where("from_end = 1").rows.select(*history.keys, "ts", "last_ts", "last_close", *FEATURES)
+    latest = split_feature_rows(ended).where("from_end = 1")
+    return latest.rows.select(*history.keys, "ts", "last_ts", "last_close", *FEATURES)
 
 
 def series_overview(history: Timeline) -> DataFrame:
@@ -84,7 +87,8 @@ def series_overview(history: Timeline) -> DataFrame:
             F.date_add(F.max("ts").cast("date"), 1).alias("next_date"),
             F.count_if(F.expr(is_complete(CLOSES))).alias("complete_rows"),
         )
-        .selectExpr("*", f"complete_rows > {EVALUATION_GATE} AS can_evaluate", f"complete_rows > {DRIFT_GATE} AS can_drift")
+        .withColumn("can_evaluate", F.col("complete_rows") > EVALUATION_GATE)
+        .withColumn("can_drift", F.col("complete_rows") > DRIFT_GATE)
     )
 
 

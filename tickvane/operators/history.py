@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.functions.values import is_finite
+from tickvane.functions.values import finite_sql
 from tickvane.operators.joins import attach
 from tickvane.operators.selection import latest
 from tickvane.operators.timeline import Running, Timeline
@@ -14,7 +14,7 @@ QUOTE_KEY = ("series_id", "ts")
 
 def is_usable() -> Column:
     """Whether a quote has a series, a time and a finite close. Zero is a close like any other."""
-    return F.expr("series_id IS NOT NULL AND ts IS NOT NULL") & is_finite("close")
+    return F.expr(f"series_id IS NOT NULL AND ts IS NOT NULL AND {finite_sql('close')}")
 
 
 def is_valid_request() -> Column:

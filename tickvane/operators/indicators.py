@@ -12,6 +12,8 @@ from tickvane.functions import indicators as formulas
 from tickvane.functions.classification import rise_label
 from tickvane.operators.timeline import Reach, Running, Timeline
 
+_EPISODE_COLUMNS = ("start_ts", "end_ts", "zone", "n_rows", "start_close", "end_close", "extreme_rsi", "ongoing")
+
 
 def recent_closes(count: int) -> list[str]:
     """The columns of a row's last ``count`` closes, its own first."""
@@ -134,5 +136,5 @@ def zone_episodes(history: Timeline) -> DataFrame:
             F.expr("if(zone = 'overbought', max(rsi_14), min(rsi_14))").alias("extreme_rsi"),
             F.bool_or(F.col("ts") == F.col("last_ts")).alias("ongoing"),
         )
-        .select(*history.keys, "start_ts", "end_ts", "zone", "n_rows", "start_close", "end_close", "extreme_rsi", "ongoing")
+        .select(*history.keys, *_EPISODE_COLUMNS)
     )

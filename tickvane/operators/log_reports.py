@@ -22,6 +22,13 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.withColumns({name: nan_to_null(name) for name in numbers}).distinct()
 
 
+def united(log: DataFrame, file_records: DataFrame) -> DataFrame:
+    """The log table and the records of log files in one table, matched by column name; each keeps its own ids."""
+    dated = file_records.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    records = distinct_records(log).unionByName(dated, allowMissingColumns=True)
+    return records.select("log_id", "log_file_id", "line_no", *SERIES, *RECORD_COLUMNS)
+
+
 def tail(log: DataFrame, count: int = TAIL_RECORDS) -> DataFrame:
     """The last records of each series, numbered in append order. Those without a series form one group."""
     tail_no = F.row_number().over(Window.partitionBy(*SERIES).orderBy("log_id")).alias("tail_no")
@@ -50,9 +57,9 @@ def score_drift(log: DataFrame) -> DataFrame:
 
 def with_outcomes(log: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add to each usable record the next stored close of its series, whether it rose, and whether that was said."""
-    records, history = log.where(is_usable()), quotes.where(is_usable())
+    records, closes = log.where(is_usable()), quotes.where(is_usable())
     matched = as_of(
-        records, history, SERIES, probe_id="log_id", values=["close"], reach=Reach.AFTER, into="next", version="quote_id"
+        records, closes, SERIES, probe_id="log_id", values=["close"], reach=Reach.AFTER, into="next", version="quote_id"
     )
     return matched.selectExpr(
         *log.columns, "next.ts AS next_ts", "next.close AS next_close", "int(next.close > close) AS outcome"

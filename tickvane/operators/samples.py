@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.functions import stability
+from tickvane.functions.values import finite_sql
 from tickvane.operators.joins import attach
 from tickvane.operators.layout import BLOCK, MAX_LONG_KEY_ROWS, task_count
 from tickvane.operators.timeline import Running, Timeline
@@ -28,12 +29,8 @@ _PIVOT_BYTES = 8 * _PIVOTS + 128
 _POOLED_STRETCH = 1024
 
 
-def _finite(column: str) -> str:
-    return f"abs(`{column}`) < double('inf')"
-
-
 def _sorted_values(column: str, condition: str) -> str:
-    return f"sort_array(collect_list(`{column}`) FILTER (WHERE {condition} AND {_finite(column)}))"
+    return f"sort_array(collect_list(`{column}`) FILTER (WHERE {condition} AND {finite_sql(column)}))"
 
 
 def _pack(rows: DataFrame, group: Sequence[str], columns: Sequence[str], current: str) -> DataFrame:
@@ -112,7 +109,10 @@ class Samples:
         group_count = periods.count()
         dated = split.withColumnRenamed(period, "_own")
         lent = attach(dated, periods, keys, fact_count=group_count, spread_by="_run").where(f"_own <= `{period}`")
-        sides = [f"if(_own < `{period}`, current, array()) AS baseline", f"if(_own = `{period}`, current, array()) AS current"]
+        sides = [
+            f"if(_own < `{period}`, current, array()) AS baseline",
+            f"if(_own = `{period}`, current, array()) AS current",
+        ]
         return cls((*keys, period), whole, lent.selectExpr(*keys, period, "_run", *sides), group_count)
 
     def baseline_values(self) -> DataFrame:
@@ -200,7 +200,9 @@ class Samples:
         return counted.selectExpr(*self.keys, "baseline_rows", brackets)
 
     def _attach(self, runs: DataFrame, facts: DataFrame, group_count: int, how: str = "inner") -> DataFrame:
-        return attach(runs, facts, self.keys, fact_count=group_count, fact_bytes=_PIVOT_BYTES, spread_by="_run", how=how)
+        return attach(
+            runs, facts, self.keys, fact_count=group_count, fact_bytes=_PIVOT_BYTES, spread_by="_run", how=how
+        )
 
     def _histograms_of(self, runs: DataFrame, edges: DataFrame, group_count: int) -> DataFrame:
         edged = self._attach(runs, edges.select(*self.keys, "edges"), group_count, "left")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.functions.indicators import SPANS, VOLATILITY_ROWS, decay, feature_formulas, is_complete
+from tickvane.functions.values import computed_once
 from tickvane.operators.as_of import as_of
-from tickvane.operators.features import CLOSES
+from tickvane.operators.features import CLOSES, TRENDS
 from tickvane.operators.history import SERIES, is_usable, is_valid_request
-from tickvane.operators.indicators import gaps, trend_columns, with_recent_closes, with_trends
+from tickvane.operators.indicators import gaps, with_recent_closes, with_trends
 from tickvane.operators.joins import attach, matching_keys
 from tickvane.operators.timeline import Reach, Running, Timeline
 from tickvane.session import materialize
@@ -55,7 +56,7 @@ def edited_features(quotes: DataFrame, requests: DataFrame) -> DataFrame:
 
     own = [name for name in requests.columns if name != "close"]
     closes = [f"get(scored.closes, {back})" for back in range(len(CLOSES))]
-    trends = {name: F.expr(f"scored.trends[{place}]") for place, name in enumerate(trend_columns().values())}
+    trends = {name: F.expr(f"scored.trends[{place}]") for place, name in enumerate(TRENDS)}
     features = [f"{formula} AS {name}" for name, formula in feature_formulas(closes, gaps()).items()]
     return (
         _with_scored_row(informed)
@@ -82,14 +83,16 @@ def _relevant_rows(quotes: DataFrame, requests: DataFrame) -> Timeline:
     counted = (
         with_recent_closes(history, len(CLOSES), **later)
         .with_columns(sound=sound)
-        .accumulate(row_no=Running.count(), sound_so_far=Running.sum("sound"), sound_rows=Running.sum("sound", Reach.ALL))
+        .accumulate(
+            row_no=Running.count(), sound_so_far=Running.sum("sound"), sound_rows=Running.sum("sound", Reach.ALL)
+        )
     )
     return (
         with_trends(counted)
         .with_columns(
             is_anchor=f"sound = 1 AND sound_rows - sound_so_far <= {_TOUCHED_ROWS}",
             closes=F.array(*CLOSES),
-            trends=F.array(*trend_columns().values()),
+            trends=F.array(*TRENDS),
             later=F.array(*later),
         )
         .where("precedes_request OR is_anchor OR row_no = 1 OR later_1 IS NULL")
@@ -98,33 +101,46 @@ def _relevant_rows(quotes: DataFrame, requests: DataFrame) -> Timeline:
 
 
 def _with_scored_row(requests: DataFrame) -> DataFrame:
-    """Add ``scored``: the time, recent closes and trends of the edited history's last complete row."""
-    # The edited row and its successors: step the trends forward from the row before.
+    """Add ``scored``: the ``ts``, recent ``closes`` and ``trends`` of the edited history's last complete row.
+
+    ``prior`` is the stored row before the request. ``following`` is the stored quote after that one, and
+    ``replaced`` is 1 if the request takes its place.
+    """
+    situated = requests.selectExpr(
+        "*", "if(prior IS NULL, first, prior.later[0]) AS following", "int(following.ts <=> ts) AS replaced"
+    )
+    complete = is_complete([f"get(candidate.closes, {back})" for back in range(len(CLOSES))])
+    last_complete = F.expr(f"array_max(filter(touched_rows || edited_anchors, candidate -> {complete}))")
+    return _with_edited_anchors(_with_touched_rows(situated)).select("*", computed_once(scored=last_complete))
+
+
+def _with_touched_rows(requests: DataFrame) -> DataFrame:
+    """Add ``touched_rows``: the request's row and the next five, with trends stepped forward from the prior row."""
     ahead = f"array(struct(ts, close)) || array_compact(slice(prior.later, 1 + replaced, {VOLATILITY_ROWS}))"
-    stepped = f"""zip_with(prior.trends, {_DECAYS}, (trend, d) -> aggregate(
-        sequence(0, step), trend,
-        (so_far, i) -> d * so_far + (ahead[i].close - coalesce(get(ahead, i - 1).close, prior.closes[0]))))"""
-    near = f"""transform(ahead, (quote, step) -> struct(
-        quote.ts AS ts, reverse(slice(ahead.close, 1, step + 1)) || prior.closes AS closes, {stepped} AS trends))"""
-
-    # Anchors after the edit: it moves each exponential average once, and that shift fades with every row.
-    shifts = f"""transform({_DECAYS}, (d, i) -> CASE
+    closes = "reverse(slice(ahead.close, 1, step + 1)) || prior.closes"
+    move = "(ahead[i].close - coalesce(get(ahead, i - 1).close, prior.closes[0]))"
+    stepped = f"aggregate(sequence(0, step), trend, (so_far, i) -> decay * so_far + {move})"
+    trends = f"zip_with(prior.trends, {_DECAYS}, (trend, decay) -> {stepped})"
+    rows = f"transform(ahead, (quote, step) -> struct(quote.ts AS ts, {closes} AS closes, {trends} AS trends))"
+    return requests.withColumn("ahead", F.expr(ahead)).withColumn("touched_rows", F.expr(f"coalesce({rows}, array())"))
+
+
+def _with_edited_anchors(requests: DataFrame) -> DataFrame:
+    """Add ``edited_anchors``. Those before the request stay as they are, and one that it replaces goes.
+
+    Later ones get the request's close spliced into their recent closes. The edit also gives each exponential
+    average a single jolt, which fades with every row that lies between.
+    """
+    jolts = f"""transform({_DECAYS}, (decay, i) -> CASE
         WHEN prior IS NULL THEN close - following.close
-        WHEN replaced = 1 THEN (1 - d) * (close - following.close)
-        ELSE (1 - d) * (close - prior.closes[0] + d * prior.trends[i]) END)"""
+        WHEN replaced = 1 THEN (1 - decay) * (close - following.close)
+        ELSE (1 - decay) * (close - prior.closes[0] + decay * prior.trends[i]) END)"""
     distance = "(anchor.row_no - coalesce(prior.row_no, 0) - replaced)"
-    newer = f"int(least({distance}, {len(CLOSES)}))"
-    spliced = f"slice(anchor.closes, 1, {newer}) || array(close) || slice(anchor.closes, {newer} + replaced + 1, {len(CLOSES)})"
-    faded = f"transform({_DECAYS}, (d, i) -> anchor.trends[i] - shifts[i] * pow(d, {distance} - 1))"
-    far = f"""transform(filter(anchors, anchor -> anchor.ts != ts), anchor -> if(anchor.ts < ts,
-        struct(anchor.ts AS ts, anchor.closes AS closes, anchor.trends AS trends),
-        struct(anchor.ts AS ts, {spliced} AS closes, {faded} AS trends)))"""
-
-    complete = is_complete([f"get(candidate.closes, {back})" for back in range(len(CLOSES))])
-    last_complete = f"array_max(filter(coalesce({near}, array()) || {far}, candidate -> {complete}))"
-    return (
-        requests.withColumn("following", F.expr("if(prior IS NULL, first, prior.later[0])"))
-        .withColumn("replaced", F.expr("int(following.ts <=> ts)"))
-        .withColumns({"ahead": F.expr(ahead), "shifts": F.expr(shifts)})
-        .withColumn("scored", F.explode(F.array(F.expr(last_complete))))
-    )
+    trends = f"transform({_DECAYS}, (decay, i) -> anchor.trends[i] - jolts[i] * pow(decay, {distance} - 1))"
+
+    place = f"int(least({distance}, {len(CLOSES)}))"
+    newer, older = f"slice(anchor.closes, 1, {place})", f"slice(anchor.closes, {place} + replaced + 1, {len(CLOSES)})"
+    edited = f"struct(anchor.ts AS ts, {newer} || array(close) || {older} AS closes, {trends} AS trends)"
+    unchanged = "struct(anchor.ts AS ts, anchor.closes AS closes, anchor.trends AS trends)"
+    rows = f"transform(filter(anchors, anchor -> anchor.ts != ts), anchor -> if(anchor.ts < ts, {unchanged}, {edited}))"
+    return requests.withColumn("jolts", F.expr(jolts)).withColumn("edited_anchors", F.expr(rows))

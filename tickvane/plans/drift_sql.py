@@ -14,7 +14,8 @@ sizes AS (
     FROM observed GROUP BY {groups}),
 kept AS (
     FROM (SELECT *, unnest(quantiles) AS edge, generate_subscripts(quantiles, 1) AS place FROM sizes)
-    QUALIFY coalesce(edge - lag(edge) OVER (PARTITION BY {groups} ORDER BY place) > 1e-9 * greatest(1, abs(edge)), true)),
+    WINDOW rising AS (PARTITION BY {groups} ORDER BY place)
+    QUALIFY coalesce(edge - lag(edge) OVER rising > 1e-9 * greatest(1, abs(edge)), true)),
 edges AS (
     SELECT {groups}, baseline_rows, edge, (row_number() OVER rising - 1)::INT AS edge_no, lead(edge) OVER rising AS hi,
         count(*) OVER (PARTITION BY {groups}) AS edge_count

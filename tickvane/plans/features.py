@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickvane.functions.indicators import FEATURES
 from tickvane.functions.values import wall_clock
 from tickvane.jobs.feature_store import FeatureStore
-from tickvane.models.inputs import align_with_runs, standardize
+from tickvane.models.inputs import Scaling, align_with_runs
 from tickvane.operators import features
 from tickvane.operators.history import QUOTE_KEY
 from tickvane.operators.what_if import edited_features
@@ -52,8 +52,8 @@ def indicator_view(
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input matrix: every feature centred and scaled by the training rows alone."""
     rows = features.training_table(read_history(spark, data_dir)).rows
-    scaled = standardize(rows, rows.where(features.IS_TRAINING))
-    return scaled.select(*QUOTE_KEY, "split", *(f"z_{name}" for name in FEATURES), "label")
+    scaled = Scaling.fit(rows.where(features.IS_TRAINING)).columns()
+    return rows.withColumns(scaled).select(*QUOTE_KEY, "split", *scaled, "label")
 
 
 def feature_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ SELECT series_id, ts, split, {", ".join(map(_SCALED.format, FEATURES))}, label F
 
 FEATURE_ALIGNMENT = f"""
 WITH entries AS (
-    SELECT run_id, unnest(feature_cols) AS feature, generate_subscripts(feature_cols, 1)::INT AS list_no FROM model_runs)
+    SELECT run_id, unnest(feature_cols) AS feature, generate_subscripts(feature_cols, 1)::INT AS list_no
+    FROM model_runs)
 SELECT run_id, series_id, list_no, feature, coalesce(feature IN {FEATURES}, false) AS present,
     if(present, count_if(present) OVER (PARTITION BY run_id, series_id ORDER BY list_no), NULL)::INT AS input_no,
     CASE feature {" ".join(f"WHEN '{name}' THEN {name}" for name in FEATURES)} END AS feature_value

@@ -10,7 +10,9 @@ def file_lines(table: str, key: str) -> str:
 SELECT *, first(line) OVER file AS header, row_number() OVER file > 1 AS is_record
 FROM (
     SELECT {key}, series_id, unnest(lines) AS line, generate_subscripts(lines, 1)::BIGINT AS line_no
-    FROM (SELECT DISTINCT *, string_split_regex(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines FROM {table}))
+    FROM (
+        SELECT DISTINCT *, string_split_regex(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+        FROM {table}))
 WHERE line != '' WINDOW file AS (PARTITION BY {key} ORDER BY line_no)"""
 
 
@@ -49,7 +51,8 @@ FROM ({file_lines("history_files", "file_id")}) WHERE date_at > 0 AND price_at >
 _PRECEDENCE = "row_number() OVER (PARTITION BY series_id, ts, reason ORDER BY file_id DESC, line_no DESC)"
 
 HISTORY_INGEST = f"""
-SELECT series_id, ts, close, file_id FROM ({_typed(_USABLE_FILE_LINES)}) WHERE reason IS NULL QUALIFY {_PRECEDENCE} = 1"""
+SELECT series_id, ts, close, file_id FROM ({_typed(_USABLE_FILE_LINES)})
+WHERE reason IS NULL QUALIFY {_PRECEDENCE} = 1"""
 
 HISTORY_INGEST_THOUSANDS = f"""
 SELECT series_id, ts, close, grouped FROM ({_typed(_USABLE_FILE_LINES, thousands=True)})
@@ -61,7 +64,8 @@ FROM (SELECT *, {_PRECEDENCE} AS precedence FROM ({_typed(_USABLE_FILE_LINES)}))
 WHERE reason IS NOT NULL OR precedence > 1
 UNION ALL
 SELECT file_id, 0, series_id,
-    if(file_id IN (SELECT file_id FROM ({file_lines("history_files", "file_id")})), 'missing_column', 'empty_file'), NULL
+    CASE WHEN file_id IN (SELECT file_id FROM ({file_lines("history_files", "file_id")})) THEN 'missing_column'
+        ELSE 'empty_file' END, NULL
 FROM history_files WHERE file_id NOT IN (SELECT file_id FROM ({_USABLE_FILE_LINES}))"""
 
 _UPLOAD_LINES = f"""
@@ -70,7 +74,8 @@ SELECT *, dates[1] AS date_at, prices[1] AS price_at,
         WHEN len(dates) > 1 OR len(prices) > 1 THEN 'ambiguous' END AS problem
 FROM (
     SELECT *, list_filter(range(1, len(names) + 1), lambda i: names[i] = 'data') AS dates,
-        list_filter(range(1, len(names) + 1), lambda i: names[i] IN ('último', 'ultimo', 'close', 'fechamento')) AS prices
+        list_filter(range(1, len(names) + 1), lambda i: names[i] IN ('último', 'ultimo', 'close', 'fechamento'))
+            AS prices
     FROM (
         SELECT *, list_transform({_NAMES}, lambda name: lower(trim(name, ' '))) AS names
         FROM ({file_lines("upload_files", "upload_id")})))"""
@@ -116,5 +121,7 @@ FROM ({HISTORY}) AS stored FULL JOIN ({_WINNING_REQUESTS}) AS request USING (ser
 QUOTE_APPEND_ONLY = f"""
 SELECT DISTINCT request_id, series_id, ts, last_ts,
     CASE WHEN NOT ({USABLE} AND close >= 0) THEN 'invalid' WHEN ts <= last_ts THEN 'not_later'
-        WHEN request_id IN (SELECT request_id FROM ({_WINNING_REQUESTS})) THEN 'accepted' ELSE 'superseded' END AS status
-FROM manual_quotes LEFT JOIN (SELECT series_id, max(ts) AS last_ts FROM ({HISTORY}) GROUP BY series_id) USING (series_id)"""
+        WHEN request_id IN (SELECT request_id FROM ({_WINNING_REQUESTS})) THEN 'accepted'
+        ELSE 'superseded' END AS status
+FROM manual_quotes
+LEFT JOIN (SELECT series_id, max(ts) AS last_ts FROM ({HISTORY}) GROUP BY series_id) USING (series_id)"""

@@ -32,7 +32,8 @@ SELECT *,
     if(row_no >= 15, 100 - 100 / (1 + avg(gain) OVER {last(14)} / (avg(loss) OVER {last(14)} + 1e-12)), NULL) AS rsi_14,
     if(row_no >= 20, avg(close) OVER {last(20)} + 2 * stddev_samp(close) OVER {last(20)}, NULL) AS bb_upper,
     if(row_no >= 20, avg(close) OVER {last(20)} - 2 * stddev_samp(close) OVER {last(20)}, NULL) AS bb_lower,
-    CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' WHEN rsi_14 >= 30 THEN 'neutral' END AS zone
+    CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 >= 30 THEN 'neutral'
+        WHEN rsi_14 < 30 THEN 'oversold' END AS zone
 FROM moves"""
 
 

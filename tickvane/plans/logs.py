@@ -4,12 +4,12 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickvane.jobs import exports
 from tickvane.operators import log_reports
 from tickvane.plans.inputs import new_log
 from tickvane.session import fresh_location
+from tickvane.sources.log_files import parse_log_files
 from tickvane.sources.tables import read_table, table_path
 
 
@@ -45,7 +45,14 @@ def live_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all log files, of either layout, as read back from one CSV export."""
-    return exports.export_log_files(spark, table_path(data_dir, "log_files"), fresh_location(spark, "log-export")).read()
+    source, output = table_path(data_dir, "log_files"), fresh_location(spark, "log-export")
+    return exports.export_log_files(spark, source, output).read()
+
+
+def log_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prediction ever served, whether it was logged in the table or in a file of either layout."""
+    files = read_table(spark, data_dir, "log_files", required=False)
+    return log_reports.united(_given_log(spark, data_dir), parse_log_files(files))
 
 
 def log_append(spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 1, 10)) -> DataFrame:
@@ -65,6 +72,6 @@ def log_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
             log.adopt(records)
         else:
             log.clear()
-        size = [F.count("*").alias("records"), F.min("log_id").alias("first_log_id"), F.max("log_id").alias("last_log_id")]
-        sizes.append(log.read().select(F.lit(stage).alias("stage"), *size))
+        size = ["count(*) AS records", "min(origin_id) AS first_log_id", "max(origin_id) AS last_log_id"]
+        sizes.append(log.read().selectExpr(f"'{stage}' AS stage", *size))
     return reduce(DataFrame.union, sizes)

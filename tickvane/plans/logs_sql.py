@@ -60,13 +60,20 @@ SELECT log_file_id, line_no, series_id, {_cell("timestamp", _TIMESTAMP, "TIMESTA
     {_finite_cell("proba_down")} AS proba_down, {_finite_cell("threshold")} AS threshold
 FROM ({file_lines("log_files", "log_file_id")}) WHERE is_record"""
 
+LOG_UNION = f"""
+SELECT log_id, NULL AS log_file_id, NULL AS line_no, series_id, {_RECORD_COLUMNS} FROM ({_RECORDS})
+UNION ALL
+SELECT NULL, * FROM ({LOG_EXPORT})"""
+
 LOG_APPEND = f"""
 SELECT 'log' AS origin, log_id AS origin_id, series_id, {_RECORD_COLUMNS} FROM ({_RECORDS})
 UNION ALL
-SELECT 'score', score_id, series_id, TIMESTAMP '2025-01-10', ts, close, pred, proba_up, 1 - proba_up, 0.5 FROM ({SCORES})"""
+SELECT 'score', score_id, series_id, TIMESTAMP '2025-01-10', ts, close, pred, proba_up, 1 - proba_up, 0.5
+FROM ({SCORES})"""
 
 LOG_TRUNCATE = """
 SELECT unnest(['filled', 'refilled']) AS stage, * FROM (
-    SELECT count(DISTINCT log_id) AS records, min(log_id) AS first_log_id, max(log_id) AS last_log_id FROM prediction_log)
+    SELECT count(DISTINCT log_id) AS records, min(log_id) AS first_log_id, max(log_id) AS last_log_id
+    FROM prediction_log)
 UNION ALL
 SELECT unnest(['absent', 'cleared']), 0, NULL, NULL"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvane.jobs import exports
-from tickvane.operators import curves, metrics, returns, scores
+from tickvane.operators import curves, evaluation, metrics, returns, scores
 from tickvane.operators.features import HOLDOUT_ROWS
 from tickvane.operators.scores import RUN, RUN_SERIES
 from tickvane.operators.timeline import Timeline
@@ -55,6 +55,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_curve(_cutoffs(spark, data_dir, RUN))
 
 
+def series_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact ROC curve of each run on each series, to chart one ticker at a time."""
+    return curves.roc_curve(_cutoffs(spark, data_dir, RUN_SERIES))
+
+
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact precision-recall curve over all its series."""
     return curves.pr_curve(_cutoffs(spark, data_dir, RUN))
@@ -91,6 +96,11 @@ def cumulative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return grown.select(*RUN_SERIES, "ts", "pred", "forward_return", "signal_growth", "buy_hold_growth")
 
 
+def recent_metric_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out evaluation's full panel for earlier runs, on the last 30 scores of each run and series."""
+    return evaluation.metric_panel(read_scores(spark, data_dir).last(HOLDOUT_ROWS), RUN_SERIES)
+
+
 def metrics_by_rsi_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy in overbought, oversold and neutral markets."""
     return scores.metrics_by_zone(read_table(spark, data_dir, "model_scores"), read_table(spark, data_dir, "quotes"))

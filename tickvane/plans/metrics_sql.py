@@ -29,15 +29,40 @@ _AT_EACH_THRESHOLD = f"""
 SELECT * REPLACE ((proba_up >= threshold_pct / 100)::INT AS pred)
 FROM (SELECT *, unnest(range(10, 95, 5))::INT AS threshold_pct FROM ({SCORES}))"""
 
-CONFUSION_METRICS = f"SELECT run_id, series_id, {COUNTS}, {_HEADLINE} FROM ({SCORES}) GROUP BY run_id, series_id"
 
-AGREEMENT_METRICS = f"""
+def _confusion(scores: str) -> str:
+    return f"SELECT run_id, series_id, {COUNTS}, {_HEADLINE} FROM ({scores}) GROUP BY run_id, series_id"
+
+
+def _agreement(scores: str) -> str:
+    return f"""
 SELECT run_id, series_id, n, tn / nullif(tn + fp, 0) AS specificity, (specificity + recall) / 2 AS balanced_accuracy,
     coalesce((tp * tn - fp * fn) / nullif(sqrt(1e0 * (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)), 0), 0) AS mcc,
     (accuracy - chance) / nullif(1 - chance, 0) AS kappa
 FROM (
     SELECT *, tn + fp + fn + tp AS n, ((tp + fp) * (tp + fn) + (tn + fn) * (tn + fp)) / (n * n) AS chance
-    FROM ({CONFUSION_METRICS}))"""
+    FROM ({_confusion(scores)}))"""
+
+
+def _losses(groups: str, scores: str) -> str:
+    return f"""
+SELECT {groups}, count(*) AS n, avg(-ln(if(label = 1, clipped, 1 - clipped))) AS log_loss,
+    avg((proba_up - label) ** 2) AS brier
+FROM (SELECT *, least(greatest(proba_up, 1e-15), 1 - 1e-15) AS clipped FROM ({scores})) GROUP BY {groups}"""
+
+
+def _compounded(scores: str) -> str:
+    return f"""
+SELECT run_id, series_id, count(forward_return) AS periods, count(forward_return) FILTER (pred = 1) AS periods_in,
+    if(periods >= 2, product(1 + forward_return * pred) - 1, NULL) AS signal_return,
+    if(periods >= 2, product(1 + forward_return) - 1, NULL) AS buy_hold_return
+FROM ({scores}) GROUP BY run_id, series_id"""
+
+
+CONFUSION_METRICS = _confusion(SCORES)
+AGREEMENT_METRICS = _agreement(SCORES)
+PROBABILITY_LOSS = _losses("run_id", SCORES)
+SIGNAL_RETURN = _compounded(SCORES)
 
 CLASSIFICATION_REPORT = f"""
 WITH classes AS (
@@ -55,11 +80,6 @@ SELECT run_id, 'weighted avg', sum(precision * support) / sum(support), sum(reca
     sum(f1 * support) / sum(support), sum(support)::BIGINT
 FROM classes GROUP BY run_id"""
 
-PROBABILITY_LOSS = f"""
-SELECT run_id, count(*) AS n, avg(-ln(if(label = 1, clipped, 1 - clipped))) AS log_loss,
-    avg((proba_up - label) ** 2) AS brier
-FROM (SELECT *, least(greatest(proba_up, 1e-15), 1 - 1e-15) AS clipped FROM ({SCORES})) GROUP BY run_id"""
-
 THRESHOLD_SWEEP = f"""
 SELECT run_id, threshold_pct, {COUNTS}, {_HEADLINE} FROM ({_AT_EACH_THRESHOLD}) GROUP BY run_id, threshold_pct"""
 
@@ -72,34 +92,39 @@ QUALIFY row_number() OVER (
     PARTITION BY run_id, series_id ORDER BY accuracy DESC, abs(threshold_pct - 50), threshold_pct) = 1"""
 
 
-def _cutoffs(groups: str) -> str:
+def _cutoffs(groups: str, scores: str = SCORES) -> str:
     return f"""
 SELECT {groups}, proba_up AS cutoff, sum(label) AS ups, sum(1 - label) AS downs,
     sum(ups) OVER higher / nullif(sum(ups) OVER (PARTITION BY {groups}), 0) AS tpr,
     sum(downs) OVER higher / nullif(sum(downs) OVER (PARTITION BY {groups}), 0) AS fpr,
     sum(ups) OVER higher / sum(ups + downs) OVER higher AS precision, row_number() OVER higher AS place
-FROM ({SCORES}) GROUP BY {groups}, proba_up WINDOW higher AS (PARTITION BY {groups} ORDER BY proba_up DESC)"""
+FROM ({scores}) GROUP BY {groups}, proba_up WINDOW higher AS (PARTITION BY {groups} ORDER BY proba_up DESC)"""
 
 
-def _areas(groups: str) -> str:
+def _areas(groups: str, scores: str = SCORES) -> str:
     return f"""
 SELECT {groups}, sum(ups + downs)::BIGINT AS n, sum(roc_slice) AS roc_auc, sum(pr_slice) AS pr_auc,
     max(abs(tpr - fpr)) AS ks
 FROM (
     SELECT *, (fpr - lag(fpr, 1, 0) OVER curve) * (tpr + lag(tpr, 1, 0) OVER curve) / 2 AS roc_slice,
         (tpr - lag(tpr, 1, 0) OVER curve) * (precision + lag(precision, 1, 1) OVER curve) / 2 AS pr_slice
-    FROM ({_cutoffs(groups)}) WINDOW curve AS (PARTITION BY {groups} ORDER BY place))
+    FROM ({_cutoffs(groups, scores)}) WINDOW curve AS (PARTITION BY {groups} ORDER BY place))
 GROUP BY {groups}"""
 
 
-ROC_CURVE = f"""
-WITH points AS ({_cutoffs("run_id")}),
+def _roc_points(groups: str) -> str:
+    return f"""
+WITH points AS ({_cutoffs(groups)}),
 kept AS (
-    FROM points WINDOW curve AS (PARTITION BY run_id ORDER BY place)
+    FROM points WINDOW curve AS (PARTITION BY {groups} ORDER BY place)
     QUALIFY place = 1 OR ups IS DISTINCT FROM lead(ups) OVER curve OR downs IS DISTINCT FROM lead(downs) OVER curve)
-SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY place) AS point, cutoff, fpr, tpr FROM kept
+SELECT {groups}, row_number() OVER (PARTITION BY {groups} ORDER BY place) AS point, cutoff, fpr, tpr FROM kept
 UNION ALL
-SELECT run_id, 0, NULL, 0 * fpr, 0 * tpr FROM points WHERE place = 1"""
+SELECT {groups}, 0, NULL, 0 * fpr, 0 * tpr FROM points WHERE place = 1"""
+
+
+ROC_CURVE = _roc_points("run_id")
+SERIES_ROC_CURVE = _roc_points("run_id, series_id")
 
 PR_CURVE = f"""
 WITH points AS ({_cutoffs("run_id")})
@@ -110,12 +135,6 @@ SELECT run_id, 0, NULL, 1, 0 * tpr FROM points WHERE place = 1"""
 RANKING_METRICS = _areas("run_id, series_id")
 POOLED_RANKING_METRICS = _areas("run_id")
 
-SIGNAL_RETURN = f"""
-SELECT run_id, series_id, count(forward_return) AS periods, count(forward_return) FILTER (pred = 1) AS periods_in,
-    if(periods >= 2, product(1 + forward_return * pred) - 1, NULL) AS signal_return,
-    if(periods >= 2, product(1 + forward_return) - 1, NULL) AS buy_hold_return
-FROM ({SCORES}) GROUP BY run_id, series_id"""
-
 SIGNAL_RETURN_BY_THRESHOLD = f"""
 SELECT run_id, series_id, threshold_pct, count(forward_return) FILTER (pred = 1) AS periods_in,
     product(1 + forward_return * pred) - 1 AS signal_return
@@ -127,6 +146,17 @@ SELECT run_id, series_id, ts, pred, forward_return,
     if(forward_return IS NULL, NULL, product(1 + forward_return) OVER series) AS buy_hold_growth
 FROM ({SCORES}) WINDOW series AS (PARTITION BY run_id, series_id ORDER BY ts)"""
 
+_RECENT_SCORES = f"FROM ({SCORES}) {_LAST_30}"
+
+RECENT_METRIC_PANEL = f"""
+SELECT run_id, series_id, tp + fn AS ups, tn, fp, fn, tp, accuracy, precision, recall, f1, balanced_accuracy, mcc,
+    kappa, log_loss, brier, roc_auc, pr_auc, ks, signal_return, buy_hold_return
+FROM ({_confusion(_RECENT_SCORES)})
+JOIN ({_agreement(_RECENT_SCORES)}) USING (run_id, series_id)
+JOIN ({_losses("run_id, series_id", _RECENT_SCORES)}) USING (run_id, series_id)
+JOIN ({_areas("run_id, series_id", _RECENT_SCORES)}) USING (run_id, series_id)
+JOIN ({_compounded(_RECENT_SCORES)}) USING (run_id, series_id)"""
+
 METRICS_BY_RSI_ZONE = f"""
 SELECT run_id, coalesce(zone, 'unknown') AS zone, {COUNTS}, avg((pred = label)::INT) AS accuracy
 FROM ({SCORES}) LEFT JOIN ({RSI}) USING (series_id, ts) GROUP BY run_id, zone"""
@@ -153,7 +183,7 @@ SELECT run_id, series_id, tn + fp + fn + tp AS holdout_rows, accuracy, precision
     (f1 + down_f1) / 2 AS macro_f1, (f1 * (tp + fn) + down_f1 * (tn + fp)) / holdout_rows AS weighted_f1
 FROM (
     SELECT run_id, series_id, {COUNTS}, {_HEADLINE}, coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0) AS down_f1
-    FROM (FROM ({SCORES}) {_LAST_30}) GROUP BY run_id, series_id)"""
+    FROM ({_RECENT_SCORES}) GROUP BY run_id, series_id)"""
 
 
 def _number(path: str, kind: str = "DOUBLE") -> str:

@@ -31,7 +31,8 @@ QUALIFY NOT recent OR row_number() OVER (PARTITION BY series_id ORDER BY ts DESC
 
 STREAM_DRIFT = f"""{with_stability(_WATCHED_RETURNS, "series_id")}
 SELECT series_id, last_ts, baseline_rows, current_rows, psi, level
-FROM report JOIN (SELECT series_id, max(ts) AS last_ts FROM observed WHERE recent GROUP BY series_id) USING (series_id)"""
+FROM report
+JOIN (SELECT series_id, max(ts) AS last_ts FROM observed WHERE recent GROUP BY series_id) USING (series_id)"""
 
 STREAM_UPLOAD_INGEST = UPLOADED_QUOTES
 

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system a path names, with the session's Hadoop settings."""
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -55,6 +56,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> bool:
+        """Let a small file appear whole or not at all. Returns False, and changes nothing, if it exists already."""
+        draft = Location(self.spark, f"{self.path}.draft-{uuid.uuid4().hex}")
+        draft.write_text(text)
+        return draft.move_to(self)
+
     def move_to(self, target: "Location") -> bool:
         """Rename this to ``target`` unless that exists, and tell whether it happened."""
         return not target.exists() and self._file_system.rename(self._path, target._path)

@@ -9,6 +9,7 @@ from tickvane.functions import classification
 from tickvane.functions.values import computed_once
 from tickvane.operators.metrics import confusion
 from tickvane.operators.selection import latest
+from tickvane.sources.tables import ddl
 
 # The document's layout. periodo_teste_dias is the number of hold-out rows.
 _ENTRY = "struct<precision: double, recall: double, `f1-score`: double, support: double>"
@@ -23,7 +24,7 @@ DOCUMENT_FIELDS = {
         f"struct<`0`: {_ENTRY}, `1`: {_ENTRY}, accuracy: double, `macro avg`: {_ENTRY}, `weighted avg`: {_ENTRY}>"
     ),
 }
-DOCUMENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in DOCUMENT_FIELDS.items())
+DOCUMENT_SCHEMA = ddl(DOCUMENT_FIELDS)
 
 # The headline figures: the type of each, and its path in the document.
 FIGURES = {
@@ -55,12 +56,13 @@ def build_documents(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         ).alias(entry)
         for entry, metrics in classification.report_entries().items()
     ]
+    report = F.struct(*entries[:2], classification.accuracy().alias("accuracy"), *entries[2:])
     return confusion(scored, groups).select(
         *groups,
         F.expr("tn + fp + fn + tp AS periodo_teste_dias"),
         *(value.alias(name) for name, value in classification.headline_metrics().items()),
         F.expr("array(array(tn, fp), array(fn, tp)) AS confusion_matrix"),
-        F.struct(*entries[:2], classification.accuracy().alias("accuracy"), *entries[2:]).alias("classification_report"),
+        report.alias("classification_report"),
     )
 
 
@@ -74,7 +76,8 @@ def _figure(kind: str, path: Sequence[str | int]) -> Column:
     """The JSON number at a path of the parsed document. Text is no number, and a fraction is no count."""
     value = F.try_variant_get(F.col(f"document.{path[0]}"), f"${_subscripts(path[1:])}", "variant")
     number = value.try_cast(kind)
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)") & (number == value.try_cast("double")), number)
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number & (number == value.try_cast("double")), number)
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("content")
     sealed = F.concat(F.lit('{"document":'), "content", F.lit(',"seal":'), seal, F.lit("}"))
-    schema = f"document struct<{', '.join(f'{name}: variant' for name in DOCUMENT_FIELDS)}>, seal bigint"
+    schema = f"document struct<{ddl(dict.fromkeys(DOCUMENT_FIELDS, 'variant'))}>, seal bigint"
     parsed = files.select("*", computed_once(parsed=F.from_json(sealed, schema, _STRICT_JSON)))
     status = (
         F.when(F.isnotnull("document"), "ok").when(F.col("content").rlike(r"(?U)\S"), "broken").otherwise("absent")

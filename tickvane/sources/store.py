@@ -8,6 +8,7 @@ overwritten or deleted. A location takes one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ from tickvane.sources.files import Location
 from tickvane.sources.formats import PARQUET, Format
 from tickvane.sources.tables import no_rows
 
+PERIODS = ("year", "quarter", "month", "week")
+DEFAULT_PERIOD = "quarter"
+
 
 @dataclass
 class Release:
@@ -63,9 +67,11 @@ class Store:
         self._releases = self.root / "releases"
 
     def current(self) -> Release:
-        """The latest release, read afresh."""
-        numbers = [int(name.removesuffix(".json")) for name in self._releases.names() if name.endswith(".json")]
-        number = max(numbers, default=0)
+        """The latest release, read afresh. Numbers have no gaps, so a few probes find it however many there are."""
+        beyond = 1
+        while self._listing(beyond).exists():
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._listing(n).exists()) - 1
         return Release(self.root, number, json.loads(self._listing(number).read_text()) if number else {})
 
     @contextmanager
@@ -76,9 +82,7 @@ class Store:
         """
         release = Release(self.root, (after or self.current()).number + 1, dict(after.parts) if after else {})
         yield release
-        draft = self._releases / f"draft-{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(release.parts, indent=2))
-        if not draft.move_to(self._listing(release.number)):
+        if not self._listing(release.number).publish_text(json.dumps(release.parts, indent=2)):
             raise ConcurrentWriteError(f"Another writer published release {release.number} at {self.root.path}.")
 
     def unused_folders(self) -> list[str]:
@@ -150,11 +154,11 @@ class Table(StoredRows):
 class PeriodTable(StoredRows):
     """Stored rows with a ``ts`` column, kept in one part per calendar period so that a change rewrites few.
 
-    ``period`` is 'year', 'quarter', 'month' or 'week', and must stay the same for the life of the table.
+    ``period`` is one of ``PERIODS``, and must stay the same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, period: str = "month") -> None:
-        if period not in ("year", "quarter", "month", "week"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, period: str = DEFAULT_PERIOD) -> None:
+        if period not in PERIODS:
             raise ValueError(f"Unknown period: {period}")
         super().__init__(spark, path, schema)
         self.period = period

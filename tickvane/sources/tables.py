@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. Each lies at ``<data_dir>/<name>.parquet``, a file or a folder."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,16 @@ SCHEMAS = {
 }
 
 
+def ddl(fields: Mapping[str, str]) -> str:
+    """The schema text for columns and their types."""
+    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+
+
+def double_fields(names: Iterable[str]) -> str:
+    """The schema text for columns that are all doubles."""
+    return ddl(dict.fromkeys(names, "double"))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -41,7 +53,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table_at(spark: SparkSession, path: str, name: str, *, required: bool = True) -> DataFrame:
-    """Read ``path`` with the schema of the table ``name``. If absent it is an error, or has no rows if not ``required``."""
+    """Read ``path`` as the table ``name``. An absent one is an error, or has no rows if it is not ``required``."""
     if Location(spark, path).exists():
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     if required:

@@ -72,7 +72,8 @@ def replay(
     spark = table.sparkSession
     folder = Location(spark, fresh_location(spark, "replay"))
     staged, landing = folder / "staged", folder / "landing"
-    [(ends,)] = table.agg(F.percentile_approx(id_column, [done / batches for done in range(1, batches + 1)], 1000)).collect()
+    shares = [done / batches for done in range(1, batches + 1)]
+    [(ends,)] = table.agg(F.percentile_approx(id_column, shares, accuracy=100 * batches)).collect()
     if not ends:
         return
     batch = sum((F.col(id_column) > end).cast("int") for end in ends)

@@ -35,7 +35,8 @@ class ConfusionStream(OrderedStreamJob):
         return scores.groupBy(*self.keys).agg(*pending, *counts)
 
     def result(self) -> DataFrame:
-        return self.carried.read().select(*self.keys, *CELLS, accuracy().alias("accuracy"), F.col("ts").alias("pending_ts"))
+        counted = self.carried.read().withColumn("accuracy", accuracy())
+        return counted.selectExpr(*self.keys, *CELLS, "accuracy", "ts AS pending_ts")
 
 
 class ClassCountStream(StreamJob):
@@ -53,7 +54,8 @@ class ClassCountStream(StreamJob):
         self.counts = Table(spark, f"{location}/counts", "day date, pred int, direction string, records bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        records = stream.where(f"logged_at IS NOT NULL AND {HAS_CLASS}").selectExpr("log_id", "date(logged_at) AS day", "pred")
+        classed = stream.where(f"logged_at IS NOT NULL AND {HAS_CLASS}")
+        records = classed.selectExpr("log_id", "date(logged_at) AS day", "pred")
         return records.distinct().groupBy("day", "pred").agg(F.count("*").alias("records"))
 
     def process(self, batch: DataFrame, token: str) -> None:

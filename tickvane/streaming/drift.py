@@ -55,11 +55,13 @@ class DriftStream(OrderedStreamJob):
             )
             .with_columns(is_recent=f"current = 1 AND current_total - current_so_far < {RECENT_ROWS}")
         )
-        rows = materialize(returns.rows.select(*self.carried.schema.names, "previous_ts", "last_ts", "is_new", "is_recent"))
+        flags = ("previous_ts", "last_ts", "is_new", "is_recent")
+        rows = materialize(returns.rows.select(*self.carried.schema.names, *flags))
 
         arrived = rows.where("is_new")
         self.baselines.append(arrived.where((F.col("ts") < frozen_at) & F.isnotnull("return_1")), token)
-        self._freeze(arrived.where((F.col("previous_ts") < frozen_at) & (F.col("ts") >= frozen_at)).select(*SERIES), token)
+        passing = arrived.where((F.col("previous_ts") < frozen_at) & (F.col("ts") >= frozen_at))
+        self._freeze(passing.select(*SERIES), token)
         self.report.replace(self._compare(rows.where("is_recent")))
         return rows.where("is_recent OR ts = last_ts")
 

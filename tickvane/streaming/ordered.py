@@ -43,9 +43,8 @@ class OrderedStreamJob(StreamJob):
 
         ``previous_ts`` is the series' last accepted time before a row, and ``accepted`` tells that the row is later.
         """
-        rows = arrivals.withColumn("is_new", F.lit(True)).unionByName(
-            self.carried.read().withColumn("is_new", F.lit(False)), allowMissingColumns=True
-        )
+        carried = self.carried.read().withColumn("is_new", F.lit(False))
+        rows = carried.unionByName(arrivals.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         queued = rows.withColumn("arrival", F.struct("is_new", id_column(self.source)))
         # A refused row is never later than all before it, so the highest earlier time is an accepted one.
         return (

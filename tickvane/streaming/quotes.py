@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from tickvane.functions.classification import DEFAULT_THRESHOLD
 from tickvane.functions.indicators import FEATURES, WARMUP_ROWS
 from tickvane.models.artifacts import Artifacts
-from tickvane.operators.features import with_features
+from tickvane.models.pooled import DirectionModel
+from tickvane.operators.features import TRENDS, with_features
 from tickvane.operators.history import is_usable, winning_quotes
-from tickvane.operators.indicators import trend_columns
+from tickvane.sources.files import Location
 from tickvane.sources.prediction_log import PredictionLog, log_records
-from tickvane.sources.store import PeriodTable, Table
-from tickvane.sources.tables import SCHEMAS
+from tickvane.sources.store import DEFAULT_PERIOD, PeriodTable, Table
+from tickvane.sources.tables import SCHEMAS, double_fields
 from tickvane.streaming.batches import StreamJob
 from tickvane.streaming.ordered import CARRIED_QUOTE, OrderedStreamJob
 
-_TRENDS = tuple(trend_columns().values())
-
 
 class QuoteScreen(OrderedStreamJob):
     """Gives every distinct quote a verdict: 'accepted', 'late' (revisions included) or 'invalid'."""
@@ -30,7 +29,8 @@ class QuoteScreen(OrderedStreamJob):
         usable = self.screened(batch.where(is_usable())).materialized()
         status = F.when(F.col("accepted"), "accepted").otherwise("late")
         invalid = batch.where(~is_usable()).distinct().withColumn("status", F.lit("invalid"))
-        verdicts = usable.rows.where("is_new").withColumn("status", status).unionByName(invalid, allowMissingColumns=True)
+        judged = usable.rows.where("is_new").withColumn("status", status)
+        verdicts = judged.unionByName(invalid, allowMissingColumns=True)
         self.verdicts.append(self._not_judged_before(verdicts), token)
         return usable.where("accepted").last(1)
 
@@ -49,16 +49,16 @@ class QuoteScreen(OrderedStreamJob):
 class FeatureStream(OrderedStreamJob):
     """Appends the features of each accepted quote. A row, once written, never changes."""
 
-    carried_schema = ", ".join([CARRIED_QUOTE, *(f"{name} double" for name in _TRENDS)])
+    carried_schema = f"{CARRIED_QUOTE}, {double_fields(TRENDS)}"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        schema = ", ".join(["series_id string, ts timestamp_ntz, quote_id bigint", *(f"{name} double" for name in FEATURES)])
+        schema = f"series_id string, ts timestamp_ntz, quote_id bigint, {double_fields(FEATURES)}"
         self.features = Table(spark, f"{location}/features", schema)
 
     def advance(self, batch: DataFrame, token: str) -> DataFrame:
         accepted = with_features(self.screened(batch.where(is_usable())).where("accepted").numbered())
-        kept = accepted.keep("quote_id", "ts", *FEATURES, *_TRENDS, "is_new", "complete", "from_end")
+        kept = accepted.keep("quote_id", "ts", *FEATURES, *TRENDS, "is_new", "complete", "from_end")
         rows = kept.materialized().rows
         self.emit(rows.where("is_new AND complete"), token)
         return rows.where(F.col("from_end") <= WARMUP_ROWS)
@@ -72,7 +72,10 @@ class FeatureStream(OrderedStreamJob):
 
 
 class PredictionStream(FeatureStream):
-    """Scores each accepted quote with the model that is saved when the job is created, and logs the prediction."""
+    """Scores each accepted quote and logs the prediction.
+
+    The stream keeps the model that was current at its first start, so a restart changes no prediction.
+    """
 
     def __init__(
         self,
@@ -83,14 +86,18 @@ class PredictionStream(FeatureStream):
         threshold: float = DEFAULT_THRESHOLD,
     ) -> None:
         super().__init__(spark, location)
-        self.model = Artifacts(spark, model_location).model()
+        pinned = Location(spark, f"{location}/model-folder.txt")
+        if not pinned.exists():
+            pinned.publish_text(Artifacts(spark, model_location).model_folder())
+        self.model = DirectionModel.load(spark, pinned.read_text())
         self.log = log
         self.threshold = threshold
 
     def emit(self, features: DataFrame, token: str) -> None:
         scored = self.model.score(features, self.threshold)
+        records = log_records(scored, "quote", origin_id="quote_id", threshold=self.threshold)
         # Other streams may write to the same log, so the token also names this one.
-        self.log.append(log_records(scored, "quote", origin_id="quote_id", threshold=self.threshold), f"{self.location} {token}")
+        self.log.append(records, f"{self.location} {token}")
 
     def result(self) -> DataFrame:
         return self.log.read().where("origin = 'quote'").withColumnRenamed("origin_id", "quote_id")
@@ -99,9 +106,9 @@ class PredictionStream(FeatureStream):
 class HistoryStream(StreamJob):
     """Merges quotes of any order into a history table: late ones fill gaps, and the highest ``quote_id`` wins."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, period: str = DEFAULT_PERIOD) -> None:
         super().__init__(spark, location)
-        self.history = PeriodTable(spark, f"{location}/history", SCHEMAS["quotes"])
+        self.history = PeriodTable(spark, f"{location}/history", SCHEMAS["quotes"], period)
         self.unusable = Table(spark, f"{location}/unusable", SCHEMAS["quotes"])
 
     def process(self, batch: DataFrame, token: str) -> None:

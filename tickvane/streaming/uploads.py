@@ -16,9 +16,7 @@ class UploadStream(StreamJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self.quotes = Table(spark, f"{location}/quotes", "upload_id bigint, ts date, series_id string, close double")
-        self.rejects = Table(
-            spark, f"{location}/rejects", "upload_id bigint, line_no bigint, series_id string, reason string, line string"
-        )
+        self.rejects = Table(spark, f"{location}/rejects", price_files.UPLOAD_REJECTS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """On a stream, the parser's removal of repeated uploads keeps their ids in Spark's state store."""
