@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import FEW_TREES, settings
+from tests.helpers import FEW_TREES
 from tickvane.jobs.training import train
 from tickvane.operators.features import training_table
 from tickvane.operators.joins import BROADCAST_SETTING
 from tickvane.operators.layout import LONG_KEY_SETTING
 from tickvane.plans.inputs import read_history
-from tickvane.session import CHECKPOINT_SETTING, build_session
+from tickvane.session import CHECKPOINT_SETTING, build_session, overridden
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -59,5 +59,5 @@ def model_location(spark: SparkSession, sample_dir: str, tmp_path_factory: pytes
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: keys are cut into blocks, and joins are salted."""
-    with settings(spark, {LONG_KEY_SETTING: "48", BROADCAST_SETTING: "0"}):
+    with overridden(spark, {LONG_KEY_SETTING: "48", BROADCAST_SETTING: "0"}):
         yield

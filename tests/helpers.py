@@ -1,6 +1,6 @@
 """Builders and shortcuts for tests."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -53,22 +53,6 @@ def column(rows: DataFrame, name: str, order: str = "ts") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopped_before_publishing(place: str) -> Iterator[None]:
     """Expect the block to be cut off just as it would publish a release under a path that contains ``place``."""

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.helpers import day, frame, settings
+from tests.helpers import day, frame
 from tickvane.operators.as_of import as_of
 from tickvane.operators.joins import BROADCAST_SETTING, attach
 from tickvane.operators.layout import BLOCK, LONG_KEY_SETTING, MAX_BLOCKS, long_key_rows
 from tickvane.operators.timeline import Reach, Running, Timeline
+from tickvane.session import overridden
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def points() -> pd.DataFrame:
 
 @pytest.fixture(params=[4, 60, 10_000], ids=["one-row blocks", "small blocks", "uncut"])
 def timeline(request, spark, points) -> Timeline:
-    with settings(spark, {LONG_KEY_SETTING: str(request.param)}):
+    with overridden(spark, {LONG_KEY_SETTING: str(request.param)}):
         arranged = Timeline.of(spark.createDataFrame(pa.table(points)), ["key"], "at")
     assert (arranged.long is None) == (request.param > len(points))
     return arranged
@@ -70,7 +71,7 @@ def test_discount_carries_over_blocks_and_arrow_batches(spark, timeline, points,
     def recur(terms: pd.Series) -> list[float]:
         return list(itertools.accumulate(terms, lambda total, term: decay * total + term))
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
         expected = points.assign(value=points.groupby("key")["value"].transform(recur))
         assert_matches(timeline.discount(value=decay).rows, expected)
 
@@ -104,13 +105,13 @@ def test_a_pile_of_versions_is_reduced_before_it_is_ordered(spark):
 def test_cuts_keep_the_order_of_times_that_the_session_zone_skips(spark):
     night = "TIMESTAMP_NTZ '2024-03-10 01:00:00' + make_dt_interval(0, 0, int(id))"
     rows = spark.range(240).selectExpr("id div 240 AS key", "id", f"{night} AS ts")
-    with settings(spark, {LONG_KEY_SETTING: "40"}):
+    with overridden(spark, {LONG_KEY_SETTING: "40"}):
         assert Timeline.of(rows, ["key"], "ts").numbered().rows.where("row_no = id + 1").count() == 240
 
 
 def test_thousands_of_blocks_can_be_planned_and_joined_on(spark):
     rows = spark.range(20_000).selectExpr("id div 20000 AS key", "id AS at")
-    with settings(spark, {LONG_KEY_SETTING: "4"}):
+    with overridden(spark, {LONG_KEY_SETTING: "4"}):
         long = Timeline.of(rows, ["key"], "at").long
     assert long.join(spark.range(30_000).selectExpr(f"int(id) AS {BLOCK}"), BLOCK).count() == 20_000
 
@@ -135,6 +136,6 @@ def test_as_of_is_strict_and_takes_the_highest_version(spark, reach, closes):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id % 50 END AS key")
     facts = spark.range(60).selectExpr("id AS fact", "id div 2 AS key")
-    with settings(spark, {BROADCAST_SETTING: "0"}):
+    with overridden(spark, {BROADCAST_SETTING: "0"}):
         salted = attach(rows, facts, ["key"], fact_count=60, spread_by="id", how=how)
     assert_same_rows(salted, rows.join(facts, "key", how))

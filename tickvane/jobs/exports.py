@@ -40,4 +40,4 @@ def log_scores(
 ) -> None:
     """Append each current score that the log lacks, classed at ``threshold`` and logged at ``clock`` or now."""
     scores = score_history(model_scores, threshold).rows
-    log.append_new(log_records(scores, "score", origin_id="score_id", threshold=threshold, clock=clock))
+    log.append_new(log_records(scores, origin_id="score_id", threshold=threshold, clock=clock), "score")

@@ -61,3 +61,15 @@ def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, sp
     """The ``rows`` whose key occurs in ``others``; it spares later steps the keys that nobody asks about."""
     wanted = others.select(*keys).distinct()
     return attach(rows, wanted, keys, fact_count=wanted.count(), spread_by=spread_by, how="left_semi")
+
+
+def not_yet_in(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """The ``rows`` whose id is missing from ``stored``.
+
+    Ids rise over time, so file statistics rule out most of a large store before anything is joined.
+    """
+    if stored.isEmpty():
+        return rows
+    [(lowest,)] = rows.agg(F.min(id_column)).collect()
+    in_range = stored.where(F.col(id_column) >= F.lit(lowest)).select(id_column)
+    return rows if in_range.isEmpty() else rows.join(in_range.distinct(), id_column, "left_anti")

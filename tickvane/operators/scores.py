@@ -51,8 +51,8 @@ def recent_scored_features(model_scores: DataFrame, quotes: DataFrame, count: in
 
 def compare_runs(model_runs: DataFrame, model_scores: DataFrame) -> DataFrame:
     """Each run against the one trained before it, on the quotes that both scored, by the newer run's labels."""
-    dated = model_runs.selectExpr("run_id", "true AS lineage", "struct(trained_at, run_id) AS trained")
-    runs = Timeline.of(dated, ["lineage"], "trained").shift(previous_run_id=("run_id", -1))
+    dated = model_runs.selectExpr("run_id", "struct(trained_at, run_id) AS trained")
+    runs = Timeline.single(dated, "trained").shift(previous_run_id=("run_id", -1))
     successions = runs.rows.where("previous_run_id IS NOT NULL").select("run_id", "previous_run_id")
 
     scores = materialize(score_history(model_scores).rows.select(*RUN_SERIES, "ts", "label", "pred", "proba_up"))

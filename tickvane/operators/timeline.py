@@ -16,6 +16,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickvane.functions.values import computed_once
 from tickvane.operators.layout import BLOCK, Layout, task_count
 from tickvane.operators.recurrence import discounted_sums
 from tickvane.operators.selection import last_rows, latest
@@ -116,6 +117,11 @@ class Timeline:
         timeline = cls(tuple(keys), order, layout, short.repartition(tasks, *keys), long)
         return timeline._highest(version) if version else timeline
 
+    @classmethod
+    def single(cls, rows: DataFrame, order: str) -> "Timeline":
+        """Arrange all rows as one series. Its key is hidden from the optimizer, which cannot join on a constant."""
+        return cls.of(rows.select("*", computed_once(_all=F.lit(True))), ["_all"], order)
+
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], order: str, *, version: str | None = None) -> "Timeline":
         """Arrange rows whose keys fit a task by construction, such as the lines of one file, without measuring."""

@@ -1,9 +1,11 @@
 """The streaming jobs, each run to its end on a replay of a stored table."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvane.operators.layout import task_count
 from tickvane.operators.log_reports import RECORD_COLUMNS
 from tickvane.plans.inputs import new_log, quick_model, read_history
 from tickvane.session import fresh_location
@@ -16,7 +18,8 @@ from tickvane.streaming.uploads import UploadStream
 
 
 def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
-    replay(read_table(job.spark, data_dir, job.source), id_column(job.source), job.start)
+    table = read_table(job.spark, data_dir, job.source)
+    replay(table, id_column(job.source), partial(job.start, partitions=task_count(job.spark, table.count())))
     return job.result()
 
 

@@ -23,7 +23,7 @@ from tickvane.sources.files import Location
 from tickvane.sources.formats import PARQUET, Format
 from tickvane.sources.tables import no_rows
 
-PERIODS = ("year", "quarter", "month", "week")
+PERIODS = ("year", "quarter", "month", "week", "day")
 DEFAULT_PERIOD = "quarter"
 
 
@@ -41,9 +41,13 @@ class Release:
             raise MissingInputError(f"There is no {name} at {self.root.path}.")
         return (self.root / self.parts[name]).path
 
+    def new_folder(self) -> str:
+        """An unused folder, relative to ``root``."""
+        return f"data/{self.number}-{uuid.uuid4().hex}"
+
     def add(self, name: str) -> str:
         """Name a new part and return the folder to fill."""
-        self.parts[name] = f"data/{self.number}-{uuid.uuid4().hex}"
+        self.parts[name] = self.new_folder()
         return self.path(name)
 
     def write(self, name: str, rows: DataFrame, file_format: Format = PARQUET) -> None:
@@ -154,7 +158,7 @@ class Table(StoredRows):
 class PeriodTable(StoredRows):
     """Stored rows with a ``ts`` column, kept in one part per calendar period so that a change rewrites few.
 
-    ``period`` is one of ``PERIODS``, and must stay the same for the life of the table.
+    ``period`` is one of ``PERIODS``: the larger the table, the shorter. Only ``replace`` can change it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, period: str = DEFAULT_PERIOD) -> None:
@@ -170,25 +174,29 @@ class PeriodTable(StoredRows):
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods that ``changes`` fall into by ``combine`` of their stored rows."""
-        periods = [period for (period,) in changes.select(self._period_of_row()).distinct().collect()]
-        if periods:
-            current = self.store.current()
+        current = self.store.current()
+        if not all(self._is_period(name) for name in current.parts):
+            raise ValueError(f"The table at {self.store.root.path} is not kept by {self.period}.")
+        touched = [f"{self.period}={start}" for (start,) in changes.select(self._start()).distinct().collect()]
+        if touched:
             with self.store.releasing(current) as release:
-                for period in periods:
-                    release.parts.pop(period, None)
-                self._write(release, combine(self._read(current, periods)))
+                for name in touched:
+                    release.parts.pop(name, None)
+                self._write(release, combine(self._read(current, touched)))
+
+    def _is_period(self, name: str) -> bool:
+        return name.startswith(f"{self.period}=")
 
-    def _period_of_row(self) -> Column:
-        return F.trunc(F.col("ts").cast("date"), self.period).cast("string")
+    def _start(self) -> Column:
+        day = F.col("ts").cast("date")
+        return (day if self.period == "day" else F.trunc(day, self.period)).cast("string")
 
     def _write(self, release: Release, rows: DataFrame) -> None:
         # Rebalancing gathers each period into few files, yet splits one that is too large for a task.
-        dated = self._conform(rows).withColumn("period", self._period_of_row()).hint("rebalance", "period")
-        self.file_format.write(dated, release.add("periods"), ["period"])
-        folder = release.parts.pop("periods")
-        for name in (release.root / folder).names():
-            if name.startswith("period="):
-                release.parts[name.removeprefix("period=")] = f"{folder}/{name}"
+        dated = self._conform(rows).withColumn(self.period, self._start()).hint("rebalance", self.period)
+        folder = release.new_folder()
+        self.file_format.write(dated, (release.root / folder).path, [self.period])
+        release.parts |= {name: f"{folder}/{name}" for name in (release.root / folder).names() if self._is_period(name)}
 
 
 def export(rows: DataFrame, path: str, file_format: Format) -> Table:

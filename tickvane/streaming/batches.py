@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickvane.errors import ConcurrentWriteError
-from tickvane.session import fresh_location
+from tickvane.session import fresh_location, overridden
 from tickvane.sources.files import Location
 from tickvane.sources.formats import PARQUET
 
@@ -48,17 +48,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. It ends once the available input is done, unless ``every`` gives an interval to poll at."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume. It ends once the available input is done, unless ``every`` gives an interval to poll at.
+
+        ``partitions`` sizes Spark's state store, which keeps the size of its first start for life.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
             .trigger(**trigger)
-            .start()
         )
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+            return writer.start()
 
 
 def replay(

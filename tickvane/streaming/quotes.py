@@ -9,6 +9,7 @@ from tickvane.models.artifacts import Artifacts
 from tickvane.models.pooled import DirectionModel
 from tickvane.operators.features import TRENDS, with_features
 from tickvane.operators.history import is_usable, winning_quotes
+from tickvane.operators.joins import not_yet_in
 from tickvane.sources.files import Location
 from tickvane.sources.prediction_log import PredictionLog, log_records
 from tickvane.sources.store import DEFAULT_PERIOD, PeriodTable, Table
@@ -18,7 +19,7 @@ from tickvane.streaming.ordered import CARRIED_QUOTE, OrderedStreamJob
 
 
 class QuoteScreen(OrderedStreamJob):
-    """Gives every distinct quote a verdict: 'accepted', 'late' (revisions included) or 'invalid'."""
+    """Gives every quote one verdict, however often it comes: 'accepted', 'late' (revisions included) or 'invalid'."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
@@ -31,20 +32,12 @@ class QuoteScreen(OrderedStreamJob):
         invalid = batch.where(~is_usable()).distinct().withColumn("status", F.lit("invalid"))
         judged = usable.rows.where("is_new").withColumn("status", status)
         verdicts = judged.unionByName(invalid, allowMissingColumns=True)
-        self.verdicts.append(self._not_judged_before(verdicts), token)
+        self.verdicts.append(not_yet_in(verdicts, self.verdicts.read(), "quote_id"), token)
         return usable.where("accepted").last(1)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
-    def _not_judged_before(self, verdicts: DataFrame) -> DataFrame:
-        """Drop redeliveries. Ids rise, so file statistics usually show that no stored verdict is in their range."""
-        if not self.verdicts.exists():
-            return verdicts
-        [(lowest,)] = verdicts.agg(F.min("quote_id")).collect()
-        in_range = self.verdicts.read().where(F.col("quote_id") >= F.lit(lowest)).select("quote_id")
-        return verdicts if in_range.isEmpty() else verdicts.join(in_range, "quote_id", "left_anti")
-
 
 class FeatureStream(OrderedStreamJob):
     """Appends the features of each accepted quote. A row, once written, never changes."""
@@ -95,9 +88,9 @@ class PredictionStream(FeatureStream):
 
     def emit(self, features: DataFrame, token: str) -> None:
         scored = self.model.score(features, self.threshold)
-        records = log_records(scored, "quote", origin_id="quote_id", threshold=self.threshold)
+        records = log_records(scored, origin_id="quote_id", threshold=self.threshold)
         # Other streams may write to the same log, so the token also names this one.
-        self.log.append(records, f"{self.location} {token}")
+        self.log.append(records, "quote", f"{self.location} {token}")
 
     def result(self) -> DataFrame:
         return self.log.read().where("origin = 'quote'").withColumnRenamed("origin_id", "quote_id")
