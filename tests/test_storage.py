@@ -54,7 +54,9 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
     before, change = table.folders(), frame(spark, [(day(41),), (day(70),)], "ts timestamp_ntz")
     table.merge(change, change.union)
     assert column(table.read(), "ts") == [day(0), day(40), day(41), day(70)]
-    assert [os.path.basename(folder) for folder in table.folders() if folder in before] == ["period=2024-01-01"]
+    assert [os.path.basename(folder) for folder in table.folders() if folder in before] == ["month=2024-01-01"]
+    with pytest.raises(ValueError, match="not kept by day"):
+        PeriodTable(spark, str(tmp_path), "ts timestamp_ntz", "day").merge(change, change.union)
 
 
 @pytest.mark.parametrize("file_format", [CSV, JSON], ids=["csv", "json"])

@@ -22,7 +22,7 @@ from tickvane.session import build_session
 from tickvane.sources.formats import PARQUET
 from tickvane.sources.metrics_documents import headline_figures
 from tickvane.sources.prediction_log import PredictionLog
-from tickvane.sources.store import Store, export
+from tickvane.sources.store import DEFAULT_PERIOD, PERIODS, Store, export
 from tickvane.sources.tables import SCHEMAS, read_table_at
 from tickvane.sources.text_files import read_uploads
 from tickvane.streaming.batches import StreamJob, read_landing
@@ -37,7 +37,6 @@ Arguments = argparse.Namespace
 _PLAIN_STREAMS = {
     "screen": QuoteScreen,
     "features": FeatureStream,
-    "history": HistoryStream,
     "uploads": UploadStream,
     "confusion": ConfusionStream,
     "class-counts": ClassCountStream,
@@ -57,12 +56,15 @@ _OPTIONS = {
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the least probability that predicts a rise"},
     "trees": {"type": int, "default": FULL_MODEL.trees, "help": "the number of boosted trees"},
     "thousands": {"action": "store_true", "help": "read dots in prices as thousands separators where they can be"},
+    "strict": {"action": "store_true", "help": "fail on an unreadable file or line instead of setting it aside"},
+    "period": {"choices": PERIODS, "default": DEFAULT_PERIOD, "help": "the calendar period that the table is kept by"},
     "upsert": {"action": "store_true", "help": "let typed-in quotes also replace or precede stored ones"},
 }
 
 
 def _quotes(spark: SparkSession, args: Arguments) -> DataFrame:
-    return ingested_quotes(spark, args.quotes) or read_table_at(spark, args.quotes, "quotes")
+    ingested = ingested_quotes(spark, args.quotes)
+    return read_table_at(spark, args.quotes, "quotes") if ingested is None else ingested
 
 
 def _history(spark: SparkSession, args: Arguments) -> Timeline:
@@ -75,7 +77,7 @@ def _run_stream(job: StreamJob, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn price files into a clean history and a quarantine."""
-    ingest_history(spark, args.files, args.output, thousands=args.thousands)
+    ingest_history(spark, args.files, args.output, thousands=args.thousands, strict=args.strict)
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -127,12 +129,13 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
 
 def update_features(spark: SparkSession, args: Arguments) -> None:
     """Merge quotes into a stored feature table, creating it on first use."""
-    FeatureStore(spark, args.output).update(_quotes(spark, args))
+    FeatureStore(spark, args.output, args.period).update(_quotes(spark, args))
 
 
 def update_history(spark: SparkSession, args: Arguments) -> None:
     """Apply typed-in quotes to a stored copy of the history, creating it on first use."""
-    stored, requests = StoredHistory(spark, args.output), read_table_at(spark, args.requests, "manual_quotes")
+    requests = read_table_at(spark, args.requests, "manual_quotes")
+    stored = StoredHistory(spark, args.output, args.period)
     stored.initialize(_quotes(spark, args))
     if args.upsert:
         stored.upsert(requests)
@@ -155,6 +158,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     _run_stream(_PLAIN_STREAMS[args.job](spark, args.output), args)
 
 
+def stream_history(spark: SparkSession, args: Arguments) -> None:
+    """Merge the quotes that land in a folder into a history table."""
+    _run_stream(HistoryStream(spark, args.output, args.period), args)
+
+
 def stream_predictions(spark: SparkSession, args: Arguments) -> None:
     """Log a prediction for each quote that lands in a folder."""
     _run_stream(PredictionStream(spark, args.output, args.model, PredictionLog(spark, args.log), args.threshold), args)
@@ -176,7 +184,7 @@ def locate(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
-    ingest: "files output thousands",
+    ingest: "files output thousands strict",
     train: "files model trees thousands",
     retrain: "quotes model trees",
     predict: "quotes model log threshold",
@@ -185,11 +193,12 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     evaluate: "quotes model output threshold",
     drift: "quotes output",
     dashboard: "quotes model log output threshold",
-    update_features: "quotes output",
-    update_history: "quotes requests output upsert",
+    update_features: "quotes output period",
+    update_history: "quotes requests output upsert period",
     export_log: "log output",
     clear_log: "log",
     stream: "job landing output every",
+    stream_history: "landing output period every",
     stream_predictions: "landing model log output threshold every",
     stream_drift: "landing output frozen-at every",
     locate: "output",

@@ -9,6 +9,10 @@ class MissingInputError(TickvaneError):
     """A required table, folder or model is absent."""
 
 
+class UnreadableInputError(TickvaneError):
+    """A file or line cannot be read, and the job was told not to set it aside."""
+
+
 class MissingFeaturesError(TickvaneError):
     """A model asks for columns that the rows to score do not have."""
 

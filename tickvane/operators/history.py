@@ -35,17 +35,17 @@ def winning_quotes(quotes: DataFrame) -> DataFrame:
 
 def numbered_history(quotes: DataFrame) -> DataFrame:
     """The history with each row's ``row_no`` and the number of distinct ``versions`` delivered for it."""
-    usable = quotes.where(is_usable()).select(*QUOTE_KEY, "close", "quote_id")
-    history = (
-        usable.distinct()
-        .groupBy(*QUOTE_KEY)
-        .agg(
-            F.max_by("close", "quote_id").alias("close"),
-            F.max("quote_id").alias("quote_id"),
-            F.count("*").alias("versions"),
-        )
+    deliveries = quotes.where(is_usable()).withColumn("delivery", F.struct("ts", "quote_id"))
+    return (
+        Timeline.of(deliveries, SERIES, "delivery", version="quote_id")
+        .shift(next_ts=("ts", 1))
+        .with_columns(wins="NOT (next_ts <=> ts)")
+        .accumulate(delivered=Running.count(), row_no=Running.sum(F.col("wins").cast("int")))
+        .where("wins")
+        .shift(delivered_before=("delivered", -1))
+        .with_columns(versions="delivered - coalesce(delivered_before, 0)")
+        .rows.select(*QUOTE_KEY, "close", "quote_id", "versions", "row_no")
     )
-    return Timeline.of(history, SERIES, "ts", sized_by=usable).accumulate(row_no=Running.count()).rows
 
 
 def winning_requests(requests: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Joins a large table, in which one key may hold much of the rows, to a few facts about each key."""
+"""Joins for large tables in which one key may hold much of the rows."""
 
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.session import materialize
@@ -17,6 +17,10 @@ _BUSIEST_KEYS = 4096
 _LANES = 16_384
 
 
+def _can_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def attach(
     rows: DataFrame,
     facts: DataFrame,
@@ -33,8 +37,7 @@ def attach(
     are small they are broadcast. Otherwise the busiest keys are spread over lanes by the column
     ``spread_by`` of ``rows``, and only their facts are repeated for each lane.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if fact_count * fact_bytes <= limit:
+    if _can_broadcast(rows.sparkSession, fact_count * fact_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
 
     busiest = _lanes_per_key(rows, keys)
@@ -57,10 +60,15 @@ def _lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(counts, busiest.schema).select(*keys, lanes))
 
 
-def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, spread_by: str) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``; it spares later steps the keys that nobody asks about."""
+def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the ``rows`` whose key occurs in ``others``, to spare later steps the keys that nobody asks about.
+
+    If those keys are too many to broadcast, all rows stay: a shuffle would cost more than it saves.
+    """
     wanted = others.select(*keys).distinct()
-    return attach(rows, wanted, keys, fact_count=wanted.count(), spread_by=spread_by, how="left_semi")
+    if _can_broadcast(rows.sparkSession, wanted.count() * _NARROW_ROW_BYTES):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return rows
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:

@@ -6,8 +6,9 @@ counts and the few values around each quantile are shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ class Samples:
     """For each group in ``keys``, a baseline and a current sample of finite numbers.
 
     Rows are runs, with the sorted arrays ``baseline`` and ``current``. A group has either one row in
-    ``whole`` or any number in ``split``. The constructors take a timeline that is ``numbered``.
+    ``whole`` or any number in ``split``, which holds at most ``split_groups`` groups. The constructors take
+    a timeline that is ``numbered``.
     """
 
     keys: tuple[str, ...]
@@ -117,28 +119,34 @@ class Samples:
 
     def baseline_values(self) -> DataFrame:
         """One row for each baseline ``value`` of each group."""
-        return _unite(
-            [runs.select(*self.keys, F.explode("baseline").alias("value")) for runs in (self.whole, self.split) if runs]
-        )
+        return self._runs().select(*self.keys, F.explode("baseline").alias("value"))
 
     def edges(self, bins: int = stability.BINS) -> DataFrame:
         """Per group, ``baseline_rows`` and ``edges``: the baseline's distinct quantiles from minimum to maximum."""
-        found = [self.whole and self._whole_edges(bins), self.split and self._split_edges(bins)]
-        return _unite([part.select(*self.keys, "baseline_rows", "edges") for part in found if part])
+        columns = [*self.keys, "baseline_rows", "edges"]
+        return self._united(
+            lambda: self._whole_edges(bins).select(columns), lambda: self._split_edges(bins).select(columns)
+        )
 
     def histograms(self, bins: int = stability.BINS) -> DataFrame:
         """Per group, the ``edges`` and how many values of each sample lie between them."""
-        parts = []
-        if self.whole:
-            parts.append(self._binned(self._below(self._whole_edges(bins), stability.bin_bounds())))
-        if self.split:
-            parts.append(self._histograms_of(self.split, self._split_edges(bins), self.split_groups))
-        return _unite(parts)
+        return self._united(
+            lambda: self._binned(self._below(self._whole_edges(bins), stability.bin_bounds())),
+            lambda: self._histograms_of(self.split, self._split_edges(bins), self.split_groups),
+        )
 
     def histograms_on(self, edges: DataFrame, group_count: int) -> DataFrame:
         """Like ``histograms``, for given ``edges`` of ``group_count`` groups."""
-        runs = [part.select(*self.keys, "_run", "baseline", "current") for part in (self.whole, self.split) if part]
-        return self._histograms_of(_unite(runs), edges, group_count)
+        return self._histograms_of(self._runs(), edges, group_count)
+
+    def _united(self, of_whole: Callable[[], DataFrame], of_split: Callable[[], DataFrame]) -> DataFrame:
+        """Unite the results for the kinds of groups that exist."""
+        kinds = ((self.whole, of_whole), (self.split, of_split))
+        return reduce(DataFrame.unionByName, [result() for runs, result in kinds if runs is not None])
+
+    def _runs(self) -> DataFrame:
+        columns = [*self.keys, "_run", "baseline", "current"]
+        return self._united(lambda: self.whole.select(columns), lambda: self.split.select(columns))
 
     def _whole_edges(self, bins: int) -> DataFrame:
         rank = f"int({stability.quantile_rank('size(baseline)', 'cut', bins)})"
@@ -236,7 +244,3 @@ class Samples:
     def _binned(self, counts: DataFrame) -> DataFrame:
         binned = [stability.bin_counts(f"{side}_below").alias(f"{side}_counts") for side in ("baseline", "current")]
         return counts.select(*self.keys, "baseline_rows", "current_rows", "edges", *binned)
-
-
-def _unite(parts: Sequence[DataFrame]) -> DataFrame:
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

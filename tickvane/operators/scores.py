@@ -9,7 +9,7 @@ from tickvane.functions.values import is_probability
 from tickvane.operators.features import HOLDOUT_ROWS, feature_rows
 from tickvane.operators.history import QUOTE_KEY, SERIES, is_usable, price_history
 from tickvane.operators.indicators import with_next_move, with_rsi
-from tickvane.operators.joins import attach, matching_keys
+from tickvane.operators.joins import attach, narrowed_to
 from tickvane.operators.metrics import confusion
 from tickvane.operators.selection import last_rows
 from tickvane.operators.timeline import Timeline
@@ -31,7 +31,7 @@ def score_history(model_scores: DataFrame, threshold: float = DEFAULT_THRESHOLD)
 
 
 def _scored_history(quotes: DataFrame, model_scores: DataFrame) -> Timeline:
-    return price_history(matching_keys(quotes, model_scores, SERIES, spread_by="quote_id"))
+    return price_history(narrowed_to(quotes, model_scores, SERIES))
 
 
 def metrics_by_zone(model_scores: DataFrame, quotes: DataFrame) -> DataFrame:

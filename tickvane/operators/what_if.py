@@ -18,7 +18,7 @@ from tickvane.operators.as_of import as_of
 from tickvane.operators.features import CLOSES, TRENDS
 from tickvane.operators.history import SERIES, is_usable, is_valid_request
 from tickvane.operators.indicators import gaps, with_recent_closes, with_trends
-from tickvane.operators.joins import attach, matching_keys
+from tickvane.operators.joins import attach, narrowed_to
 from tickvane.operators.timeline import Reach, Running, Timeline
 from tickvane.session import materialize
 
@@ -67,7 +67,7 @@ def edited_features(quotes: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _relevant_rows(quotes: DataFrame, requests: DataFrame) -> Timeline:
     """Of the requested series: the row before each request, the anchors, and the first and last row."""
-    stored = matching_keys(quotes.where(is_usable()), requests, SERIES, spread_by="quote_id")
+    stored = narrowed_to(quotes.where(is_usable()), requests, SERIES)
     merged = stored.selectExpr(*SERIES, "ts", "close", "quote_id", "struct(ts, true AS stored) AS place").unionByName(
         requests.selectExpr(*SERIES, "struct(ts, false AS stored) AS place"), allowMissingColumns=True
     )
