@@ -80,7 +80,7 @@ class Timeline:
     """Rows that are unique and ordered by ``order`` within ``keys``; neither may be null.
 
     ``short`` holds the keys that stay whole. ``long`` holds the others, with their block number, and is
-    None when there are none. Each is shuffled once, however many steps follow.
+    None when there are none. Each is shuffled once, and the windows that follow share that shuffle.
     """
 
     keys: tuple[str, ...]
@@ -161,7 +161,7 @@ class Timeline:
         return self._each(lambda rows, _: materialize(rows))
 
     def per_block(self, reduce: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
-        """Unite ``reduce(rows, group)`` of both sides. Grouping by ``group`` needs no further shuffle."""
+        """Unite ``reduce(rows, group)`` of both sides. The rows that share a ``group`` fit one task."""
         return self._each(lambda rows, group: reduce(rows, [*dict.fromkeys([*self.keys, *group])])).rows
 
     def last(self, count: int) -> DataFrame:
@@ -179,6 +179,7 @@ class Timeline:
         if self.long is None:
             return self._each(within)
 
+        # A block lends its neighbours only its rim: as many first and last rows as the offsets reach.
         sources = dict.fromkeys(source for source, _ in columns.values())
         offsets = [offset for _, offset in columns.values()]
         back, ahead = max(1, -min(offsets)), max(1, *offsets)
@@ -220,6 +221,7 @@ class Timeline:
         if self.long is None:
             return self._each(within)
 
+        # The same aggregate, run over the totals of the other blocks, gives what each block lacks.
         carries, completed = [], {}
         for name, running in columns.items():
             blocks = Reach.BEFORE if running.reach is Reach.UP_TO_HERE else running.reach

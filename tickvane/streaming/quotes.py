@@ -89,7 +89,7 @@ class PredictionStream(FeatureStream):
     def emit(self, features: DataFrame, token: str) -> None:
         scored = self.model.score(features, self.threshold)
         records = log_records(scored, origin_id="quote_id", threshold=self.threshold)
-        # Other streams may write to the same log, so the token also names this one.
+        # Other streams may have written to the same log, so the token also names this one.
         self.log.append(records, "quote", f"{self.location} {token}")
 
     def result(self) -> DataFrame:
