@@ -1,9 +1,16 @@
 """The command line, from a folder of price files to a cleared log."""
 
-from tests.helpers import day, random_walk
+import pytest
+
+from tests.helpers import day, quotes_of, random_walk
 from tickvane.cli import main
 from tickvane.sources.prediction_log import PredictionLog
 from tickvane.sources.store import Store
+from tickvane.sources.tables import table_path
+
+
+def run(command: str, **options) -> None:
+    assert main([*command.split(), *(f"--{name}={value}" for name, value in options.items())]) == 0
 
 
 def test_the_way_from_price_files_to_the_dashboard(spark, tmp_path, capsys):
@@ -12,9 +19,6 @@ def test_the_way_from_price_files_to_the_dashboard(spark, tmp_path, capsys):
     lines = [f"{day(number):%d.%m.%Y},{close:.2f}" for number, close in enumerate(random_walk(130))]
     (files / "INDEX.csv").write_text("\n".join(["Data,Último", *lines]), encoding="utf-8")
 
-    def run(command: str, **options) -> None:
-        assert main([command, *(f"--{name}={value}" for name, value in options.items())]) == 0
-
     run("train", files=files, model=model, trees=2)
     assert "accuracy" in capsys.readouterr().out
     run("predict", quotes=model / "ingested", model=model, log=log)
@@ -29,6 +33,27 @@ def test_the_way_from_price_files_to_the_dashboard(spark, tmp_path, capsys):
     assert PredictionLog(spark, str(log)).read().isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "table"),
+    [
+        ("update-features --period=day", ["quotes"], ""),
+        ("update-history --upsert", ["quotes", "requests"], "history"),
+        ("what-if", ["quotes", "requests", "model", "log"], ""),
+        ("stream --job=screen", ["landing"], "verdicts"),
+        ("stream-history", ["landing"], "history"),
+        ("stream-drift --frozen-at=2024-01-15", ["landing"], "report"),
+    ],
+)
+def test_commands_publish_their_tables(spark, awkward_dir, model_location, tmp_path, command, inputs, table):
+    feed, output = str(tmp_path / "feed"), tmp_path / "output"
+    quotes_of(spark, busy=random_walk(25)).write.parquet(feed)
+    requests = table_path(awkward_dir, "manual_quotes")
+    paths = {"quotes": feed, "landing": feed, "requests": requests, "model": model_location, "log": tmp_path / "log"}
+    run(command, output=output, **{name: paths[name] for name in inputs})
+    release = Store(spark, str(output / table)).current()
+    assert not release.read(min(release.parts)).isEmpty()
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["drift", f"--quotes={tmp_path}/absent", f"--output={tmp_path}/drift"]) == 1
     assert f"The table quotes is not at {tmp_path}/absent." in capsys.readouterr().err

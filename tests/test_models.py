@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, sql_frame
 from tests.helpers import FEW_TREES, history_of, random_walk, stopped_before_publishing
 from tickvane.errors import MissingFeaturesError, MissingInputError, NoTrainingRowsError
 from tickvane.functions.indicators import FEATURES
@@ -22,6 +23,7 @@ from tickvane.models.inputs import available_features
 from tickvane.models.per_series import SeriesModels
 from tickvane.models.pooled import DirectionModel
 from tickvane.models.settings import FULL_MODEL
+from tickvane.operators.curves import ranking_metrics, small_group_cutoffs
 from tickvane.operators.features import IS_HOLDOUT, IS_TRAINING, training_table
 from tickvane.plans import features, models
 from tickvane.plans.features_sql import FEATURE_LIST, FEATURE_ROWS, complete_rows
@@ -55,6 +57,23 @@ def test_a_model_without_splits_has_no_importances(spark):
     assert all(0 <= row.proba_up < 0.5 for row in model.score(rows).collect())
 
 
+def test_absurd_prices_do_not_stop_fitting_or_scoring(spark):
+    closes = random_walk(120)
+    closes[40:43] = [5e-324, 1.7e308, -1.7e308]
+    rows = training_table(history_of(spark, absurd=closes, sound=random_walk(120, 1))).rows
+    scored = DirectionModel.fit(rows.where(IS_TRAINING), FEW_TREES).score(rows)
+    assert sum(0 <= row.proba_up <= 1 for row in scored.collect()) == 200
+
+
+def test_unseen_rows_are_ranked_about_as_well_as_by_the_last_return(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    evaluated = f"FROM ({FEATURE_ROWS}) WHERE {IS_HOLDOUT} AND series_rows > 80"
+    by_return = sql_frame(spark, f"SELECT series_id, label, return_1 AS proba_up {evaluated}", data_dir)
+    naive = ranking_metrics(small_group_cutoffs(by_return, ["series_id"]))
+    fitted = models.holdout_evaluation(spark, data_dir)
+    assert fitted.agg(F.avg("roc_auc")).first()[0] >= naive.agg(F.avg("roc_auc")).first()[0] - 0.05
+
+
 def test_the_holdout_does_not_reach_the_model(spark, tmp_path):
     closes = random_walk(200)
     tables = [training_table(history_of(spark, A=closes[:-29] + tail)) for tail in (closes[-29:], [1e6] * 29)]
