@@ -27,7 +27,9 @@ MODEL_FIELDS = {
 # The L2 penalty on leaf values, and the least curvature that each side of a split must hold.
 _LEAF_PENALTY = 1.0
 _MIN_CURVATURE = 1.0
-_ROWS_PER_CHUNK = 2048
+
+# Few enough rows that their walk down all trees stays in the processor's cache.
+_ROWS_PER_CHUNK = 24
 
 
 def _binned(scaled: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -93,12 +95,13 @@ def predict(model: Mapping, inputs: np.ndarray) -> np.ndarray:
     cuts, leaf_count = model["cuts"].reshape(inputs.shape[1], -1), 2 ** int(model["depth"])
     feature, last_left_bin = np.divmod(model["splits"], cuts.shape[1] + 1)
     codes = _binned((inputs - model["mean"]) / model["scale"], cuts)
+    feature_start = feature.astype(np.int64) * len(inputs)
     trees = np.arange(len(model["leaves"]) // leaf_count)[:, None]
     margin = np.empty(len(inputs))
     for rows in np.array_split(np.arange(len(inputs)), len(inputs) // _ROWS_PER_CHUNK + 1):
         node = np.zeros_like(trees)
         for level in range(model["depth"]):
             split = trees * (leaf_count - 1) + 2**level - 1 + node
-            node = 2 * node + (codes[feature[split], rows] > last_left_bin[split])
+            node = 2 * node + (codes.take(feature_start.take(split) + rows) > last_left_bin.take(split))
         margin[rows] = model["leaves"][trees * leaf_count + node].sum(0, dtype=np.float64)
     return _probability(model["base_rate"], margin)
