@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.llm.frames import bounded_sample, map_texts, packed, unpacked, with_fields
@@ -22,12 +22,15 @@ from tickvane.session import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
+# The held-out fold of the models that are fitted on all rows.
+_NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class ChainSettings:
     """How a chain is fitted.
 
-    At most ``training_rows`` labelled documents are used, with at most ``terms_per_category`` terms for each category;
+    At most ``training_rows`` labelled documents are used, with at most ``terms_per_category`` terms in each model;
     together these bound what is collected. A link weighs a term only if the log-likelihood ratio for its leaning
     towards the category reaches ``min_evidence``, because a long harmless text holds many terms that lean by chance.
     """
@@ -70,21 +73,26 @@ def fit_chain(
     targets = [f"target_{number}" for number in range(len(categories))]
     examples = _examples(docs, labels, dict(zip(targets, categories, strict=True)), settings)
     rows = examples.drop("terms", "counts").toArrow().sort_by([(name, "ascending") for name in ("family", *targets)])
-    vocabulary = _vocabulary(examples, rows, targets, settings)
-    terms = _term_matrix(examples, rows["example"].to_numpy(), vocabulary)
-    dense = np.array(rows["style"].to_pylist()).reshape(-1, STYLE_WIDTH)
-    # Near copies share a family, so none of them helps to predict another.
+    # Near copies share a family and so a fold: none of them helps to predict another.
     folds = rows["family"].to_numpy() % settings.folds
+    fits = [(target, fold) for target in targets[:-1] for fold in range(settings.folds)]
+    fits += [(target, _NO_FOLD) for target in targets]
+    visible = {(target, fold): np.where(folds == fold, np.nan, rows[target].to_numpy()) for target, fold in fits}
+    telling = _telling_terms(examples, rows["size"].to_numpy(), visible, settings)
+    vocabulary = np.unique(np.concatenate(list(telling.values())))
+    terms = _term_matrix(examples, rows["example"].to_numpy(), vocabulary)
 
-    links = {}
+    def fitted(target: str, fold: int, dense: np.ndarray) -> LogisticModel:
+        own = terms.only(np.isin(vocabulary, telling[target, fold])[terms.columns])
+        return fit_logistic(own.beside(dense), visible[target, fold], settings.penalty)
+
+    links, dense = {}, np.array(rows["style"].to_pylist()).reshape(-1, STYLE_WIDTH)
     for category, target in zip(categories, targets, strict=True):
-        known, sizes = rows[target].to_numpy(), rows["size"].to_numpy()
-        links[category] = _fit_link(terms, dense, sizes, known, settings)
+        links[category] = fitted(target, _NO_FOLD, dense)
         if len(links) < len(categories):
-            unseen = np.zeros(len(known))
-            for fold in np.unique(folds):
-                model = _fit_link(terms, dense, sizes, np.where(folds == fold, np.nan, known), settings)
-                unseen[folds == fold] = model.probabilities(terms.beside(dense))[folds == fold]
+            unseen = np.zeros(len(rows))
+            for fold in range(settings.folds):
+                unseen[folds == fold] = fitted(target, fold, dense).probabilities(terms.beside(dense))[folds == fold]
             dense = np.column_stack([dense, unseen])
     return ClassifierChain(vocabulary, links)
 
@@ -123,19 +131,33 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: dict[str, str], setti
     return materialize(distinct.withColumns({"size": F.size("terms"), "example": F.monotonically_increasing_id()}))
 
 
-def _vocabulary(examples: DataFrame, rows: pa.Table, targets: Sequence[str], settings: ChainSettings) -> np.ndarray:
-    """For each category, the terms whose count in its documents most exceeds what their lengths alone would give."""
-    tallies = [F.struct(F.sum(name).alias("hits"), F.count(name).alias("seen")).alias(name) for name in targets]
-    counts = examples.select(F.explode("terms").alias("term"), *targets).groupBy("term").agg(*tallies)
-    repeated = materialize(counts.where(F.array_max(F.array(*(F.col(name)["hits"] for name in targets))) > 1))
-    chosen = []
-    for name in targets:
-        share = _positive_share(rows["size"].to_numpy(), rows[name].to_numpy())
-        hits, seen = F.col(name)["hits"], F.col(name)["seen"]
-        excess = F.try_divide(hits - share * seen, F.sqrt(seen))
-        leaning = repeated.where((hits > 1) & (excess > 0)).orderBy(excess.desc(), "term")
-        chosen.append(leaning.limit(settings.terms_per_category).select("term"))
-    return np.unique(reduce(DataFrame.union, chosen).toArrow()["term"].to_numpy())
+def _telling_terms(
+    examples: DataFrame, sizes: np.ndarray, visible: dict[tuple[str, int], np.ndarray], settings: ChainSettings
+) -> dict[tuple[str, int], np.ndarray]:
+    """For each target and held-out fold, the terms that lean most clearly to the positives among the other folds."""
+    evidence = []
+    for (target, fold), labels in visible.items():
+        # Long documents hold more terms, so this is how often a term that tells nothing lands in a positive one.
+        chance = float(sizes[labels == 1].sum() + 1) / float(sizes[~np.isnan(labels)].sum() + 2)
+        hits, misses = (F.count_if((F.col(target) == label) & (F.col("fold") != fold)) for label in (1, 0))
+        ratio = sum(
+            F.when(count > 0, count * F.log(count / (share * (hits + misses)))).otherwise(0)
+            for count, share in ((hits, chance), (misses, 1 - chance))
+        )
+        evidence.append(F.when(hits > chance * (hits + misses), ratio))
+    targets = dict.fromkeys(target for target, _ in visible)
+    place = F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("evidence"), "term"))
+    chosen = (
+        examples.select(F.explode("terms").alias("term"), F.pmod("family", settings.folds).alias("fold"), *targets)
+        .groupBy("term")
+        .agg(F.array(*evidence).alias("evidence"))
+        .select("term", F.posexplode("evidence").alias("fit", "evidence"))
+        .where(F.col("evidence") >= settings.min_evidence)
+        .withColumn("place", place)
+        .where(F.col("place") <= settings.terms_per_category)
+        .toArrow()
+    )
+    return {fit: chosen["term"].to_numpy()[chosen["fit"].to_numpy() == number] for number, fit in enumerate(visible)}
 
 
 def _term_matrix(examples: DataFrame, example_ids: np.ndarray, vocabulary: np.ndarray) -> SparseRows:
@@ -152,21 +174,3 @@ def _term_matrix(examples: DataFrame, example_ids: np.ndarray, vocabulary: np.nd
     rows = by_id[np.searchsorted(example_ids, ids, sorter=by_id)]
     order = np.lexsort((columns, rows))
     return SparseRows(rows[order], columns[order], np.log1p(counts[order]), len(example_ids), len(vocabulary))
-
-
-def _positive_share(sizes: np.ndarray, labels: np.ndarray) -> float:
-    """The chance that a term which has nothing to do with a category turns up in one of its documents."""
-    return float(sizes[labels == 1].sum() + 1) / float(sizes[~np.isnan(labels)].sum() + 2)
-
-
-def _fit_link(
-    terms: SparseRows, dense: np.ndarray, sizes: np.ndarray, labels: np.ndarray, settings: ChainSettings
-) -> LogisticModel:
-    """One link's model, from the rows whose label is not NaN and the terms for which those rows hold evidence."""
-    share = _positive_share(sizes, labels)
-    hits, misses = (np.bincount(terms.columns, labels[terms.rows] == value, terms.width) for value in (1, 0))
-    seen = np.maximum(hits + misses, 1)
-    evidence = hits * np.log(np.maximum(hits, 1) / (share * seen))
-    evidence += misses * np.log(np.maximum(misses, 1) / ((1 - share) * seen))
-    telling = (hits > share * seen) & (evidence >= settings.min_evidence)
-    return fit_logistic(terms.only(telling[terms.columns]).beside(dense), labels, settings.penalty)
