@@ -42,8 +42,8 @@ class PieceCounter(dict):
         self._letters = {piece for piece in scores if len(piece) == 1}
         self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, False)
         self._byte_fallback = byte_fallback
-        # If no piece reaches into the next word, every path passes each word's start, and words count on their own.
-        self._by_word = not any(map(_CROSSES_WORDS.search, scores))
+        # Unless a piece or a run of unknowns can reach into the next word, each word has a best path of its own.
+        self._by_word = "▁" in scores and not any(map(_CROSSES_WORDS.search, scores))
 
     def count(self, text: str) -> int:
         """The number of pieces on the best path through ``text``."""
