@@ -42,7 +42,8 @@ SELECT *, CASE WHEN len(string_split(line, '"')) % 2 = 0 THEN 'open_quote'
 FROM typed"""
 
 
-_NAMES = f"""list_transform({_cells("header")}, lambda name: replace(name, '"', ''))"""
+_HEADER_CELLS = """regexp_extract_all(header || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)"""
+_NAMES = f"""list_transform({_HEADER_CELLS}, lambda name: replace(name, '"', ''))"""
 
 _USABLE_FILE_LINES = f"""
 SELECT *, list_position({_NAMES}, 'Data') AS date_at, list_position({_NAMES}, 'Último') AS price_at
@@ -125,3 +126,5 @@ SELECT DISTINCT request_id, series_id, ts, last_ts,
         ELSE 'superseded' END AS status
 FROM manual_quotes
 LEFT JOIN (SELECT series_id, max(ts) AS last_ts FROM ({HISTORY}) GROUP BY series_id) USING (series_id)"""
+
+HISTORY_COMPACTION = f"SELECT series_id, ts, close, 1::BIGINT AS stored_copies FROM ({QUOTE_UPSERT})"
