@@ -5,7 +5,10 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees under log loss, on features that are cut into at most ``bins`` ranges."""
+    """Gradient-boosted trees under log loss, on features that are cut into at most ``bins`` ranges.
+
+    Spark ML, which fits the pooled model, has no penalty on leaf values; ``min_leaf_rows`` restrains it instead.
+    """
 
     trees: int = 600
     depth: int = 4
@@ -14,6 +17,7 @@ class BoostingSettings:
     feature_sample: float = 0.9
     seed: int = 42
     bins: int = 32
+    min_leaf_rows: int = 20
 
 
 FULL_MODEL = BoostingSettings()
