@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.functions import stability
@@ -18,27 +18,72 @@ from tickvane.functions.values import finite_sql
 from tickvane.operators.joins import attach
 from tickvane.operators.layout import BLOCK, MAX_LONG_KEY_ROWS, task_count
 from tickvane.operators.timeline import Running, Timeline
-from tickvane.session import materialize
+from tickvane.session import materialize, overridden
 
 RUN_ROWS = MAX_LONG_KEY_ROWS
 
 # A large sample is narrowed by this many pivots, which are drawn from every so many values of each run.
 _PIVOTS = 256
 _PIVOT_STRIDE = 32
-_PIVOT_BYTES = 8 * _PIVOTS + 128
+PIVOT_BYTES = 8 * _PIVOTS + 128
 # Consecutive rows of a series that join the same pooled run.
 _POOLED_STRETCH = 1024
 
+# Spark's usual way to collect lists keeps this many groups in memory at once, and cannot spill them.
+_HASHED_GROUPS = 128
+_SORT_BASED_AGGREGATION = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
-def _sorted_values(column: str, condition: str) -> str:
+
+def sorted_values(column: str, condition: str) -> str:
+    """SQL that gathers the finite values of the rows which meet ``condition`` into a run."""
     return f"sort_array(collect_list(`{column}`) FILTER (WHERE {condition} AND {finite_sql(column)}))"
 
 
+def pivots(runs: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+    """Per group, ``edges`` from minus to plus infinity that cut the values of ``side`` into about equal parts."""
+    thinned = f"transform(sequence(0, size({side}) - 1, {_PIVOT_STRIDE}), place -> {side}[place])"
+    grid = ", ".join(f"{step / _PIVOTS}D" for step in range(1, _PIVOTS))
+    inner = f"percentile_approx(value, array({grid}), {4 * _PIVOTS})"
+    return (
+        runs.where(f"size({side}) > 0")
+        .selectExpr(*keys, f"explode({thinned}) AS value")
+        .groupBy(*keys)
+        .agg(F.expr(f"array_distinct(array(double('-inf')) || {inner} || array(double('inf'))) AS edges"))
+    )
+
+
+def bracket_values(side: str) -> str:
+    """SQL for the cut and rank of a ``bracket``, and the values of a run that lie ``inside`` it."""
+    first, end = (stability.count_below(side, f"bracket.{limit}") for limit in ("low", "high"))
+    # slice() would unpack the whole run for each bracket.
+    values = f"transform(if({first} < {end}, sequence({first}, {end} - 1), NULL), place -> {side}[place])"
+    return f"bracket.cut, bracket.rank, {values} AS inside"
+
+
+def packed_per_key(
+    timeline: Timeline, pack: Callable[[DataFrame, list[str]], DataFrame]
+) -> tuple[DataFrame, DataFrame | None]:
+    """By ``pack(rows, group)``: the runs of the keys that have one, and those of the others if there can be any."""
+    runs = timeline.per_block(lambda rows, group: pack(_with_runs(rows, group), [*group, "_run", "_whole"]))
+    layout = timeline.layout
+    if timeline.long is None and layout.longest_key <= RUN_ROWS:
+        rows_in_memory = min(layout.total_rows, _HASHED_GROUPS * layout.longest_key)
+        return runs if rows_in_memory <= 4 * RUN_ROWS else _one_at_a_time(runs), None
+    runs = _one_at_a_time(runs)
+    return runs.where("_whole"), runs.where("NOT _whole")
+
+
+def _one_at_a_time(runs: DataFrame) -> DataFrame:
+    """Compute runs by sorting, which spills, so that a task holds one run in memory however many it has."""
+    with overridden(runs.sparkSession, _SORT_BASED_AGGREGATION):
+        return materialize(runs)
+
+
 def _pack(rows: DataFrame, group: Sequence[str], columns: Sequence[str], current: str) -> DataFrame:
     """One run for each group and column, with the column's name as ``feature``."""
     runs = [
-        f"struct('{column}' AS feature, {_sorted_values(column, f'NOT ({current})')} AS baseline, "
-        f"{_sorted_values(column, f'({current})')} AS current)"
+        f"struct('{column}' AS feature, {sorted_values(column, f'NOT ({current})')} AS baseline, "
+        f"{sorted_values(column, f'({current})')} AS current)"
         for column in columns
     ]
     return rows.groupBy(*group).agg(F.expr(f"array({', '.join(runs)}) AS _runs")).select(*group, F.inline("_runs"))
@@ -51,14 +96,6 @@ def _with_runs(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", run, f"{not cut} AND series_rows <= {RUN_ROWS} AS _whole")
 
 
-def _divide(runs: DataFrame, timeline: Timeline) -> tuple[DataFrame, DataFrame | None]:
-    """The runs of the keys that have one, and those of the others if there can be any."""
-    if timeline.long is None and timeline.layout.longest_key <= RUN_ROWS:
-        return runs, None
-    runs = materialize(runs)
-    return runs.where("_whole"), runs.where("NOT _whole")
-
-
 @dataclass(frozen=True)
 class Samples:
     """For each group in ``keys``, a baseline and a current sample of finite numbers.
@@ -76,10 +113,7 @@ class Samples:
     @classmethod
     def per_key(cls, timeline: Timeline, columns: Sequence[str], current: str) -> "Samples":
         """A group for each key and column. Rows that meet the SQL condition ``current`` form the current sample."""
-        runs = timeline.per_block(
-            lambda rows, group: _pack(_with_runs(rows, group), [*group, "_run", "_whole"], columns, current)
-        )
-        whole, split = _divide(runs, timeline)
+        whole, split = packed_per_key(timeline, lambda rows, group: _pack(rows, group, columns, current))
         layout = timeline.layout
         split_keys = layout.total_rows // RUN_ROWS + (layout.cuts.block_count if layout.cuts else 0)
         return cls((*timeline.keys, "feature"), whole, split, min(split_keys, layout.key_count) * len(columns))
@@ -88,42 +122,15 @@ class Samples:
     def pooled(cls, timeline: Timeline, columns: Sequence[str], current: str) -> "Samples":
         """A group for each column, over all keys together."""
         rows, total = timeline.rows, timeline.layout.total_rows
-        run_count = max(task_count(rows.sparkSession, total), math.ceil(total / RUN_ROWS))
+        tasks = task_count(rows.sparkSession, total)
+        run_count = tasks * max(1, math.ceil(total / tasks / RUN_ROWS))
         run = F.pmod(F.xxhash64(*timeline.keys, F.expr(f"row_no div {_POOLED_STRETCH}")), F.lit(run_count))
-        runs = _pack(rows.withColumn("_run", run), ["_run"], columns, current)
-        return cls(("feature",), None, materialize(runs), len(columns))
-
-    @classmethod
-    def expanding(cls, timeline: Timeline, column: str, period: str) -> "Samples":
-        """A group for each key and period, whose own values are current and whose baseline is all earlier ones."""
-        keys = list(timeline.keys)
-        own = F.expr(_sorted_values(column, "true")).alias("current")
-        runs = timeline.per_block(
-            lambda rows, group: _with_runs(rows, group).groupBy(*group, "_run", "_whole", period).agg(own)
-        )
-        whole, split = _divide(runs, timeline)
-        earlier = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
-        whole = whole.withColumn("baseline", F.sort_array(F.flatten(F.collect_list("current").over(earlier))))
-        if split is None:
-            return cls((*keys, period), whole, None, 0)
-
-        periods = split.select(*keys, period).distinct()
-        group_count = periods.count()
-        dated = split.withColumnRenamed(period, "_own")
-        lent = attach(dated, periods, keys, fact_count=group_count, spread_by="_run").where(f"_own <= `{period}`")
-        sides = [
-            f"if(_own < `{period}`, current, array()) AS baseline",
-            f"if(_own = `{period}`, current, array()) AS current",
-        ]
-        return cls((*keys, period), whole, lent.selectExpr(*keys, period, "_run", *sides), group_count)
-
-    def baseline_values(self) -> DataFrame:
-        """One row for each baseline ``value`` of each group."""
-        return self._runs().select(*self.keys, F.explode("baseline").alias("value"))
+        dealt = rows.withColumn("_run", run.cast("int")).repartitionById(tasks, "_run")
+        return cls(("feature",), None, _one_at_a_time(_pack(dealt, ["_run"], columns, current)), len(columns))
 
     def edges(self, bins: int = stability.BINS) -> DataFrame:
-        """Per group, ``baseline_rows`` and ``edges``: the baseline's distinct quantiles from minimum to maximum."""
-        columns = [*self.keys, "baseline_rows", "edges"]
+        """Per group: ``baseline_rows``, ``quantiles`` from minimum to maximum, and the distinct ones as ``edges``."""
+        columns = [*self.keys, "baseline_rows", "quantiles", "edges"]
         return self._united(
             lambda: self._whole_edges(bins).select(columns), lambda: self._split_edges(bins).select(columns)
         )
@@ -132,22 +139,14 @@ class Samples:
         """Per group, the ``edges`` and how many values of each sample lie between them."""
         return self._united(
             lambda: self._binned(self._below(self._whole_edges(bins), stability.bin_bounds())),
-            lambda: self._histograms_of(self.split, self._split_edges(bins), self.split_groups),
+            lambda: self._binned(self._summed(self._run_counts(self._split_edges(bins).select(*self.keys, "edges")))),
         )
 
-    def histograms_on(self, edges: DataFrame, group_count: int) -> DataFrame:
-        """Like ``histograms``, for given ``edges`` of ``group_count`` groups."""
-        return self._histograms_of(self._runs(), edges, group_count)
-
     def _united(self, of_whole: Callable[[], DataFrame], of_split: Callable[[], DataFrame]) -> DataFrame:
         """Unite the results for the kinds of groups that exist."""
         kinds = ((self.whole, of_whole), (self.split, of_split))
         return reduce(DataFrame.unionByName, [result() for runs, result in kinds if runs is not None])
 
-    def _runs(self) -> DataFrame:
-        columns = [*self.keys, "_run", "baseline", "current"]
-        return self._united(lambda: self.whole.select(columns), lambda: self.split.select(columns))
-
     def _whole_edges(self, bins: int) -> DataFrame:
         rank = f"int({stability.quantile_rank('size(baseline)', 'cut', bins)})"
         quantile = stability.interpolate(
@@ -161,14 +160,9 @@ class Samples:
 
     def _split_edges(self, bins: int) -> DataFrame:
         """Rank only the values in each quantile's bracket, whose own rank in the sample is known."""
-        first, end = (stability.count_below("baseline", f"bracket.{side}") for side in ("low", "high"))
-        # slice() would unpack the whole run for each bracket.
-        values = f"transform(if({first} < {end}, sequence({first}, {end} - 1), NULL), place -> baseline[place])"
-        inside = f"struct(bracket.cut, bracket.rank, {values} AS inside)"
         bracket = [*self.keys, "cut"]
         candidates = (
-            self._attach(self.split, self._brackets(bins), self.split_groups)
-            .selectExpr(*self.keys, "baseline_rows", f"inline(transform(brackets, bracket -> {inside}))")
+            self._inside(self._brackets(bins))
             .withColumn("value", F.explode("inside"))
             .groupBy(*bracket, "rank", "baseline_rows", "value")
             .count()
@@ -189,33 +183,30 @@ class Samples:
 
         The pivots are approximate, but the counts below them are exact, so only the brackets' widths can vary.
         """
-        thinned = f"transform(sequence(0, size(baseline) - 1, {_PIVOT_STRIDE}), place -> baseline[place])"
-        grid = ", ".join(f"{step / _PIVOTS}D" for step in range(1, _PIVOTS))
-        pivots = f"percentile_approx(value, array({grid}), {4 * _PIVOTS})"
-        drawn = (
-            self.split.where("size(baseline) > 0")
-            .selectExpr(*self.keys, f"explode({thinned}) AS value")
-            .groupBy(*self.keys)
-            .agg(F.expr(f"array_distinct(array(double('-inf')) || {pivots} || array(double('inf'))) AS edges"))
-        )
-        counted = self._summed(self._below(self._attach(self.split, drawn, self.split_groups), F.col("edges")))
-
         rank = stability.quantile_rank("baseline_rows", "cut", bins)
         low = f"{stability.count_below('baseline_below', f'{rank} + 1')} - 1"
         high = stability.count_below("baseline_below", f"least({rank} + 2, baseline_rows)")
         bracket = f"struct(cut, {rank} - baseline_below[{low}] AS rank, edges[{low}] AS low, edges[{high}] AS high)"
         brackets = f"transform(sequence(0, {bins}), cut -> {bracket}) AS brackets"
-        return counted.selectExpr(*self.keys, "baseline_rows", brackets)
+        return self._pivot_counts().selectExpr(*self.keys, "baseline_rows", brackets)
 
-    def _attach(self, runs: DataFrame, facts: DataFrame, group_count: int, how: str = "inner") -> DataFrame:
-        return attach(
-            runs, facts, self.keys, fact_count=group_count, fact_bytes=_PIVOT_BYTES, spread_by="_run", how=how
-        )
+    def _pivot_counts(self) -> DataFrame:
+        """Per group, its pivots as ``edges``, with ``baseline_rows`` and the counts ``baseline_below`` each."""
+        return self._summed(self._below(self._attach(pivots(self.split, self.keys, "baseline")), F.col("edges")))
+
+    def _inside(self, brackets: DataFrame) -> DataFrame:
+        """For each run and bracket, the baseline values ``inside`` it."""
+        each = f"inline(transform(brackets, bracket -> struct({bracket_values('baseline')})))"
+        return self._attach(brackets).selectExpr(*self.keys, "baseline_rows", each)
+
+    def _run_counts(self, edges: DataFrame) -> DataFrame:
+        """What ``_below`` gives for each run and the bins between its group's ``edges``."""
+        edged = self._attach(edges, "left").withColumn("edges", F.expr("coalesce(edges, array())"))
+        return self._below(edged, stability.bin_bounds())
 
-    def _histograms_of(self, runs: DataFrame, edges: DataFrame, group_count: int) -> DataFrame:
-        edged = self._attach(runs, edges.select(*self.keys, "edges"), group_count, "left")
-        edged = edged.withColumn("edges", F.expr("coalesce(edges, array())"))
-        return self._binned(self._summed(self._below(edged, stability.bin_bounds())))
+    def _attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        size = {"fact_count": self.split_groups, "fact_bytes": PIVOT_BYTES}
+        return attach(self.split, facts, self.keys, spread_by="_run", how=how, **size)
 
     def _below(self, runs: DataFrame, bounds: Column) -> DataFrame:
         """Reduce each run to its sizes and its counts below each bound."""
