@@ -8,7 +8,6 @@ from tickvane.functions.values import is_probability, month_of, nan_to_null
 from tickvane.operators.as_of import as_of
 from tickvane.operators.drift import recent_drift
 from tickvane.operators.history import SERIES, is_usable
-from tickvane.operators.selection import last_rows
 from tickvane.operators.timeline import Reach, Timeline
 
 TAIL_RECORDS = 100
@@ -32,7 +31,10 @@ def united(log: DataFrame, file_records: DataFrame) -> DataFrame:
 def tail(log: DataFrame, count: int = TAIL_RECORDS) -> DataFrame:
     """The last records of each series, numbered in append order. Those without a series form one group."""
     tail_no = F.row_number().over(Window.partitionBy(*SERIES).orderBy("log_id")).alias("tail_no")
-    return last_rows(distinct_records(log), SERIES, "log_id", count).select("log_id", *SERIES, tail_no, *RECORD_COLUMNS)
+    # Copies share a dense rank, so each task cuts the log to its tails before anything is shuffled.
+    age = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("log_id")))
+    tails = distinct_records(log.withColumn("_age", age).where(F.col("_age") <= count))
+    return tails.select("log_id", *SERIES, tail_no, *RECORD_COLUMNS)
 
 
 def record_counts(log: DataFrame) -> DataFrame:
