@@ -9,25 +9,30 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvane.errors import TickvaneError
+from tickvane.errors import MissingInputError, TickvaneError
 from tickvane.functions.classification import DEFAULT_THRESHOLD
+from tickvane.functions.indicators import FEATURES
 from tickvane.jobs import exports, monitoring, prediction, training
+from tickvane.jobs.daily_update import DailyUpdate
 from tickvane.jobs.feature_store import FeatureStore
 from tickvane.jobs.history_updates import StoredHistory
 from tickvane.jobs.ingest import ingest_history, ingested_quotes
+from tickvane.jobs.log_archive import LogArchive
 from tickvane.models.settings import FULL_MODEL
+from tickvane.operators.features import CHART_INDICATORS, REGIMES, FeatureSet
 from tickvane.operators.history import price_history
-from tickvane.operators.timeline import Timeline
 from tickvane.session import build_session
 from tickvane.sources.formats import PARQUET
 from tickvane.sources.metrics_documents import headline_figures
 from tickvane.sources.prediction_log import PredictionLog
-from tickvane.sources.store import DEFAULT_PERIOD, PERIODS, Store, export
+from tickvane.sources.store import Store
+from tickvane.sources.stored_tables import DEFAULT_BUCKETS, export
 from tickvane.sources.tables import SCHEMAS, read_table_at
 from tickvane.sources.text_files import read_uploads
 from tickvane.streaming.batches import StreamJob, read_landing
 from tickvane.streaming.counts import ClassCountStream, ConfusionStream
 from tickvane.streaming.drift import DriftStream
+from tickvane.streaming.ordered import OrderedStreamJob
 from tickvane.streaming.quotes import FeatureStream, HistoryStream, PredictionStream, QuoteScreen
 from tickvane.streaming.uploads import UploadStream
 
@@ -44,7 +49,7 @@ _PLAIN_STREAMS = {
 
 _OPTIONS = {
     "files": {"required": True, "help": "a folder of CSV files, or a Parquet table of them ending in .parquet"},
-    "quotes": {"required": True, "help": "the Parquet table of the quote feed, or the output of ingest"},
+    "quotes": {"required": True, "help": "the Parquet table of the quote feed, or a stored history or feature table"},
     "requests": {"required": True, "help": "the Parquet table of typed-in quotes"},
     "model": {"required": True, "help": "the location of the model, its metrics and its hold-out predictions"},
     "log": {"required": True, "help": "the location of the prediction log"},
@@ -52,23 +57,42 @@ _OPTIONS = {
     "landing": {"required": True, "help": "the folder in which new Parquet files appear"},
     "job": {"required": True, "choices": _PLAIN_STREAMS, "help": "what to keep current"},
     "frozen-at": {"required": True, "type": date.fromisoformat, "help": "the first day after the baseline"},
+    "run-id": {"required": True, "type": int, "help": "the number of the run that the scores are stored as"},
     "every": {"help": "keep polling at this interval, such as '1 minute', instead of ending"},
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "the least probability that predicts a rise"},
     "trees": {"type": int, "default": FULL_MODEL.trees, "help": "the number of boosted trees"},
     "thousands": {"action": "store_true", "help": "read dots in prices as thousands separators where they can be"},
     "strict": {"action": "store_true", "help": "fail on an unreadable file or line instead of setting it aside"},
-    "period": {"choices": PERIODS, "default": DEFAULT_PERIOD, "help": "the calendar period that the table is kept by"},
+    "buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "the number of parts that series' state is kept in"},
+    "first-day": {"type": date.fromisoformat, "help": "the first day of the chart"},
+    "last-day": {"type": date.fromisoformat, "help": "the last day of the chart"},
+    "regimes": {"nargs": "+", "choices": REGIMES, "default": REGIMES, "help": "the RSI regimes to chart"},
+    "indicators": {"nargs": "*", "choices": FEATURES, "default": CHART_INDICATORS, "help": "the lines to chart"},
     "upsert": {"action": "store_true", "help": "let typed-in quotes also replace or precede stored ones"},
 }
 
 
 def _quotes(spark: SparkSession, args: Arguments) -> DataFrame:
+    if (history := StoredHistory(spark, args.quotes)).table.exists():
+        return history.as_quotes()
+    if (features := FeatureStore(spark, args.quotes)).table.exists():
+        return features.as_quotes()
     ingested = ingested_quotes(spark, args.quotes)
     return read_table_at(spark, args.quotes, "quotes") if ingested is None else ingested
 
 
-def _history(spark: SparkSession, args: Arguments) -> Timeline:
-    return price_history(_quotes(spark, args))
+def _features(spark: SparkSession, args: Arguments) -> FeatureSet:
+    stored = FeatureStore(spark, args.quotes)
+    return stored.feature_set() if stored.table.exists() else FeatureSet.of(price_history(_quotes(spark, args)))
+
+
+def _chart(args: Arguments) -> monitoring.Chart:
+    return monitoring.Chart(args.first_day, args.last_day, args.regimes, args.indicators)
+
+
+def _list_unused(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(f"(unused)\t{folder}")
 
 
 def _run_stream(job: StreamJob, args: Arguments) -> None:
@@ -89,13 +113,13 @@ def train(spark: SparkSession, args: Arguments) -> None:
 
 def retrain(spark: SparkSession, args: Arguments) -> None:
     """Train a model from quotes and replace the stored one."""
-    training.retrain(_history(spark, args), args.model, replace(FULL_MODEL, trees=args.trees)).show()
+    training.retrain(_features(spark, args), args.model, replace(FULL_MODEL, trees=args.trees)).show()
 
 
 def predict(spark: SparkSession, args: Arguments) -> None:
     """Log a prediction of every series' next move."""
     log = PredictionLog(spark, args.log)
-    prediction.predict_latest(_history(spark, args), args.model, log, threshold=args.threshold)
+    prediction.predict_latest(_features(spark, args), args.model, log, threshold=args.threshold)
 
 
 def what_if(spark: SparkSession, args: Arguments) -> None:
@@ -113,29 +137,44 @@ def predict_files(spark: SparkSession, args: Arguments) -> None:
 
 def evaluate(spark: SparkSession, args: Arguments) -> None:
     """Measure the stored model on every series' hold-out."""
-    monitoring.evaluate_holdout(_history(spark, args), args.model, args.output, threshold=args.threshold)
+    monitoring.evaluate_holdout(_features(spark, args), args.model, args.output, threshold=args.threshold)
 
 
 def drift(spark: SparkSession, args: Arguments) -> None:
     """Report the drift of every feature and series."""
-    monitoring.report_drift(_history(spark, args), args.output)
+    monitoring.report_drift(_features(spark, args), args.output)
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Refresh all monitoring tables."""
-    log = PredictionLog(spark, args.log).read()
-    monitoring.refresh_dashboard(_history(spark, args), args.model, args.output, log, threshold=args.threshold)
+    features, log = _features(spark, args), PredictionLog(spark, args.log).read()
+    monitoring.refresh_dashboard(features, args.model, args.output, log, threshold=args.threshold, chart=_chart(args))
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Score the whole history with the stored model, and store the scores as one run."""
+    prediction.backfill_scores(_features(spark, args), args.model, args.output, args.run_id)
+
+
+def update_all(spark: SparkSession, args: Arguments) -> None:
+    """Merge files, feed and typed-in quotes into one history, then retrain, predict and refresh the dashboard."""
+    feed, requests = read_table_at(spark, args.quotes, "quotes"), read_table_at(spark, args.requests, "manual_quotes")
+    DailyUpdate(spark, args.output).run(args.files, feed, requests, replace(FULL_MODEL, trees=args.trees), _chart(args))
 
 
 def update_features(spark: SparkSession, args: Arguments) -> None:
-    """Merge quotes into a stored feature table, creating it on first use."""
-    FeatureStore(spark, args.output, args.period).update(_quotes(spark, args))
+    """Merge quotes, or the latest changes of a stored history, into a feature table, creating it on first use."""
+    features, history = FeatureStore(spark, args.output), StoredHistory(spark, args.quotes)
+    if history.table.exists():
+        features.follow(history)
+    else:
+        features.update(_quotes(spark, args))
 
 
 def update_history(spark: SparkSession, args: Arguments) -> None:
     """Apply typed-in quotes to a stored copy of the history, creating it on first use."""
     requests = read_table_at(spark, args.requests, "manual_quotes")
-    stored = StoredHistory(spark, args.output, args.period)
+    stored = StoredHistory(spark, args.output)
     stored.initialize(_quotes(spark, args))
     if args.upsert:
         stored.upsert(requests)
@@ -143,34 +182,56 @@ def update_history(spark: SparkSession, args: Arguments) -> None:
         stored.extend(requests).groupBy("status").count().show()
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold the pending changes of a stored history or feature table in, and list the folders that can now go."""
+    tables = [kind(spark, args.output).table for kind in (StoredHistory, FeatureStore)]
+    if not any(table.exists() for table in tables):
+        raise MissingInputError(f"There is no stored history or feature table at {args.output}.")
+    for table in tables:
+        _list_unused(table.compact())
+
+
 def export_log(spark: SparkSession, args: Arguments) -> None:
-    """Export the prediction log as CSV."""
-    exports.export_log(PredictionLog(spark, args.log), args.output)
+    """Export the prediction log as log files, and print their folder."""
+    print(exports.export_log_as_files(PredictionLog(spark, args.log), args.output))
+
+
+def import_log(spark: SparkSession, args: Arguments) -> None:
+    """Add the records of log files to the prediction log."""
+    exports.import_log_files(spark, args.files, PredictionLog(spark, args.log))
+
+
+def archive_log(spark: SparkSession, args: Arguments) -> None:
+    """Move the prediction log's records to an archive of log files, and list the log's folders that can now go."""
+    _list_unused(LogArchive(spark, args.output).take(PredictionLog(spark, args.log)))
 
 
 def clear_log(spark: SparkSession, args: Arguments) -> None:
-    """Empty the prediction log."""
-    PredictionLog(spark, args.log).clear()
+    """Empty the prediction log, and list its folders that can now go."""
+    _list_unused(PredictionLog(spark, args.log).erase())
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the files that land in a folder."""
-    _run_stream(_PLAIN_STREAMS[args.job](spark, args.output), args)
+    kind = _PLAIN_STREAMS[args.job]
+    options = {"buckets": args.buckets} if issubclass(kind, OrderedStreamJob) else {}
+    _run_stream(kind(spark, args.output, **options), args)
 
 
 def stream_history(spark: SparkSession, args: Arguments) -> None:
     """Merge the quotes that land in a folder into a history table."""
-    _run_stream(HistoryStream(spark, args.output, args.period), args)
+    _run_stream(HistoryStream(spark, args.output), args)
 
 
 def stream_predictions(spark: SparkSession, args: Arguments) -> None:
     """Log a prediction for each quote that lands in a folder."""
-    _run_stream(PredictionStream(spark, args.output, args.model, PredictionLog(spark, args.log), args.threshold), args)
+    log = PredictionLog(spark, args.log)
+    _run_stream(PredictionStream(spark, args.output, args.model, log, args.threshold, args.buckets), args)
 
 
 def stream_drift(spark: SparkSession, args: Arguments) -> None:
     """Watch the returns of landing quotes for drift."""
-    _run_stream(DriftStream(spark, args.output, args.frozen_at), args)
+    _run_stream(DriftStream(spark, args.output, args.frozen_at, args.buckets), args)
 
 
 def locate(spark: SparkSession, args: Arguments) -> None:
@@ -179,8 +240,7 @@ def locate(spark: SparkSession, args: Arguments) -> None:
     release = store.current()
     for name in release.parts:
         print(f"{name}\t{release.path(name)}")
-    for folder in store.unused_folders():
-        print(f"(unused)\t{folder}")
+    _list_unused(store.unused_folders())
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
@@ -192,15 +252,20 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     predict_files: "files model log output threshold",
     evaluate: "quotes model output threshold",
     drift: "quotes output",
-    dashboard: "quotes model log output threshold",
-    update_features: "quotes output period",
-    update_history: "quotes requests output upsert period",
+    dashboard: "quotes model log output threshold first-day last-day regimes indicators",
+    backfill: "quotes model output run-id",
+    update_all: "files quotes requests output trees first-day last-day regimes indicators",
+    update_features: "quotes output",
+    update_history: "quotes requests output upsert",
+    compact: "output",
     export_log: "log output",
+    import_log: "files log",
+    archive_log: "log output",
     clear_log: "log",
-    stream: "job landing output every",
-    stream_history: "landing output period every",
-    stream_predictions: "landing model log output threshold every",
-    stream_drift: "landing output frozen-at every",
+    stream: "job landing output every buckets",
+    stream_history: "landing output every",
+    stream_predictions: "landing model log output threshold every buckets",
+    stream_drift: "landing output frozen-at every buckets",
     locate: "output",
 }
 

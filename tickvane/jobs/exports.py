@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvane.functions.classification import DEFAULT_THRESHOLD
+from tickvane.operators.log_reports import RECORD_COLUMNS
 from tickvane.operators.scores import recent_scored_features, score_history
 from tickvane.sources.formats import CSV, JSON
-from tickvane.sources.log_files import parse_log_files
+from tickvane.sources.log_files import LOG_FILE_FORMAT, as_log_lines, parse_log_files, parse_whole_records
 from tickvane.sources.metrics_documents import build_documents
 from tickvane.sources.prediction_log import PredictionLog, log_records
-from tickvane.sources.store import Table, export
+from tickvane.sources.stored_tables import Table, export
 from tickvane.sources.text_files import read_files
 
 
@@ -21,10 +23,23 @@ def export_log_files(spark: SparkSession, source: str, output: str) -> Table:
 
 
 def export_log(log: PredictionLog, output: str) -> Table:
-    """Export the stored prediction log as CSV."""
+    """Export the stored prediction log as CSV, with its own columns."""
     return export(log.read(), output, CSV)
 
 
+def export_log_as_files(log: PredictionLog, output: str) -> str:
+    """Export the stored prediction log as log files, and return their folder."""
+    [folder] = export(as_log_lines(log.read()), output, LOG_FILE_FORMAT).folders()
+    return folder
+
+
+def import_log_files(spark: SparkSession, source: str, log: PredictionLog) -> None:
+    """Append the records of the log files at ``source``. Those imported before, by place and content, are skipped."""
+    records = parse_whole_records(read_files(spark, source, "log_files"))
+    identity = F.xxhash64("series_id", "line_no", *RECORD_COLUMNS)
+    log.append_new(records.withColumn("origin_id", identity), "file")
+
+
 def export_predictions(model_scores: DataFrame, quotes: DataFrame, output: str) -> Table:
     """Export each run's last scored rows per series as CSV, with their features, for inspection."""
     return export(recent_scored_features(model_scores, quotes), output, CSV)

@@ -1,9 +1,10 @@
 """The model's feature table, its split in time, and the views that are read off it."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.functions.classification import rise_label
@@ -27,6 +28,8 @@ CHART_INDICATORS = ("sma_5", "sma_21", "rsi_14")
 CLOSES = recent_closes(LONG_AVERAGE_ROWS)
 TRENDS = list(trend_columns().values())
 
+_MODEL_COLUMNS = (*FEATURES, "label", "split", "row_no", "from_end", "series_rows")
+
 
 def _with_neighbours(history: Timeline) -> Timeline:
     return with_recent_closes(history, len(CLOSES), next_close=("close", 1), next_ts=("ts", 1))
@@ -56,13 +59,17 @@ def split_feature_rows(
     wanted = is_complete(CLOSES) + (" AND next_ts IS NOT NULL" if resolved_only else "")
     held_out = F.col("from_end") <= holdout_rows if cutoff is None else F.col("ts") >= wall_clock(cutoff)
     rows = with_features(_with_neighbours(history).numbered(among=wanted)).where(wanted)
-    return rows.with_columns(split=F.when(held_out, "holdout").otherwise("train"))
+    return rows.with_columns(split=_split(held_out))
+
+
+def _split(held_out: Column) -> Column:
+    return F.when(held_out, "holdout").otherwise("train")
 
 
 def training_table(history: Timeline, *, cutoff: date | None = None) -> Timeline:
     """The ``split_feature_rows``, computed once for the many passes that fitting and evaluating make."""
     split = split_feature_rows(history, cutoff=cutoff)
-    return split.keep(*FEATURES, "label", "split", "row_no", "from_end", "series_rows").materialized()
+    return split.keep(*_MODEL_COLUMNS).materialized()
 
 
 def latest_features(history: Timeline) -> DataFrame:
@@ -76,22 +83,68 @@ def latest_features(history: Timeline) -> DataFrame:
 
 def series_overview(history: Timeline) -> DataFrame:
     """Per series: its extent, last close and next date, and whether it is long enough for evaluation and drift."""
+    return _overview(with_recent_closes(history, len(CLOSES)).with_columns(complete=is_complete(CLOSES)))
+
+
+def _overview(flagged: Timeline, *further: Column) -> DataFrame:
     return (
-        with_recent_closes(history, len(CLOSES))
-        .rows.groupBy(*history.keys)
+        flagged.rows.groupBy(*flagged.keys)
         .agg(
             F.count("*").alias("history_rows"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.max_by("close", "ts").alias("last_close"),
             F.date_add(F.max("ts").cast("date"), 1).alias("next_date"),
-            F.count_if(F.expr(is_complete(CLOSES))).alias("complete_rows"),
+            F.count_if("complete").alias("complete_rows"),
+            *further,
         )
         .withColumn("can_evaluate", F.col("complete_rows") > EVALUATION_GATE)
         .withColumn("can_drift", F.col("complete_rows") > DRIFT_GATE)
     )
 
 
+@dataclass(frozen=True)
+class FeatureSet:
+    """Every row of a ``history`` with its features: the one pass that training, prediction and monitoring share."""
+
+    history: Timeline
+    is_materialized: bool = False
+
+    @classmethod
+    def of(cls, history: Timeline) -> "FeatureSet":
+        """Compute the features of a price history."""
+        return cls._split(with_features(_with_neighbours(history).numbered(among=is_complete(CLOSES))))
+
+    @classmethod
+    def of_computed(cls, rows: Timeline) -> "FeatureSet":
+        """Take rows that already have what ``with_features`` adds."""
+        return cls._split(rows.numbered(among="complete"))
+
+    @classmethod
+    def _split(cls, numbered: Timeline) -> "FeatureSet":
+        rows = numbered.with_columns(split=_split(F.col("from_end") <= HOLDOUT_ROWS))
+        return cls(rows.keep(*_MODEL_COLUMNS, "complete"))
+
+    def materialized(self) -> "FeatureSet":
+        """The same rows, computed once however many jobs ask for it."""
+        return self if self.is_materialized else FeatureSet(self.history.materialized(), is_materialized=True)
+
+    @property
+    def table(self) -> Timeline:
+        """The rows of ``training_table``."""
+        return self.history.where("complete")
+
+    def overview(self) -> DataFrame:
+        """The rows of ``series_overview``."""
+        return _overview(self.history)
+
+    def latest(self) -> DataFrame:
+        """The rows of ``latest_features``."""
+        last = [F.expr(f"max({name}) FILTER (WHERE complete AND from_end = 1) AS {name}") for name in ("ts", *FEATURES)]
+        latest = _overview(self.history, *last).where("complete_rows > 0")
+        return latest.select(*self.history.keys, "ts", "last_ts", "last_close", *FEATURES)
+
+
 def too_short(overview: DataFrame, gate: int) -> DataFrame:
     """The series of an overview that have no more than ``gate`` complete rows, and how many they lack."""
     short = overview.where(F.col("complete_rows") <= gate)

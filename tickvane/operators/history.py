@@ -11,6 +11,12 @@ from tickvane.operators.timeline import Running, Timeline
 SERIES = ("series_id",)
 QUOTE_KEY = ("series_id", "ts")
 
+# A stored row knows its latest quote and request, and whether the feed or a file has ``delivered`` its time at all.
+STORED_SCHEMA = (
+    "series_id string, ts timestamp_ntz, close double, quote_id bigint, received_at timestamp_ntz, request_id bigint, "
+    "delivered boolean"
+)
+
 
 def is_usable() -> Column:
     """Whether a quote has a series, a time and a finite close. Zero is a close like any other."""
@@ -53,15 +59,14 @@ def winning_requests(requests: DataFrame) -> DataFrame:
     return latest(requests.where(is_valid_request()).select(*QUOTE_KEY, "close", "request_id"), QUOTE_KEY, "request_id")
 
 
-def upsert(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """Let ``winning_requests`` overwrite or join a history whose rows carry ``quote_id`` and ``request_id``."""
-    changes = requests.select(*QUOTE_KEY, F.struct("close", "request_id").alias("change"))
-    return history.join(changes, list(QUOTE_KEY), "full").select(
-        *QUOTE_KEY,
-        F.coalesce("change.close", "close").alias("close"),
-        "quote_id",
-        F.coalesce("change.request_id", "request_id").alias("request_id"),
-    )
+def combined(rows: DataFrame) -> DataFrame:
+    """One of the stored rows for each series and time: requests override the feed, and the feed overrides files.
+
+    Among requests and among quotes the highest id wins, and among files the latest ``revision``.
+    """
+    close = F.max_by("close", F.struct("request_id", "quote_id", "revision")).alias("close")
+    highest = [F.max(name).alias(name) for name in ("quote_id", "request_id", "delivered", "revision")]
+    return rows.groupBy(*QUOTE_KEY).agg(close, F.max_by("received_at", "quote_id").alias("received_at"), *highest)
 
 
 def screen_additions(history: DataFrame, requests: DataFrame) -> DataFrame:

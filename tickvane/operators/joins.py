@@ -31,7 +31,7 @@ def attach(
     how: str = "inner",
     fact_bytes: int = _NARROW_ROW_BYTES,
 ) -> DataFrame:
-    """Join ``facts`` to ``rows`` ('inner', 'left' or 'left_semi') without sending a busy key to one task.
+    """Join ``facts`` to ``rows`` (inner, or any left join) without sending a busy key to one task.
 
     ``fact_count`` is a measured upper bound on the rows of ``facts``, of about ``fact_bytes`` each. If they
     are small they are broadcast. Otherwise the busiest keys are spread over lanes by the column

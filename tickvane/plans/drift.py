@@ -6,7 +6,7 @@ from tickvane.jobs.monitoring import report_drift
 from tickvane.operators import drift
 from tickvane.operators.features import split_feature_rows
 from tickvane.operators.timeline import Timeline
-from tickvane.plans.inputs import read_history
+from tickvane.plans.inputs import read_features, read_history
 from tickvane.session import fresh_location
 
 
@@ -16,7 +16,7 @@ def _features(spark: SparkSession, data_dir: str) -> Timeline:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability index of each feature per series, recent against earlier rows, graded and ranked."""
-    return report_drift(read_history(spark, data_dir), fresh_location(spark, "drift"))
+    return report_drift(read_features(spark, data_dir), fresh_location(spark, "drift"))
 
 
 def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pooled_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market-wide stability index of each feature on approximate edges."""
-    return drift.approximate_pooled_drift(_features(spark, data_dir))
+    return drift.approximate_pooled_drift(read_features(spark, data_dir).table)
 
 
 def monthly_return_drift(spark: SparkSession, data_dir: str) -> DataFrame:

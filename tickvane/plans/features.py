@@ -1,6 +1,6 @@
 """The model's features, and the views, splits and variations of them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tickvane.functions.values import wall_clock
 from tickvane.jobs.feature_store import FeatureStore
 from tickvane.models.inputs import Scaling, align_with_runs
 from tickvane.operators import features
-from tickvane.operators.history import QUOTE_KEY
+from tickvane.operators.history import QUOTE_KEY, price_history
 from tickvane.operators.what_if import edited_features
 from tickvane.plans.inputs import read_history
 from tickvane.session import fresh_location
@@ -45,7 +45,11 @@ def indicator_view(
     last_day: date | None = date(2024, 11, 29),
 ) -> DataFrame:
     """Chart data for a range of days: close, moving averages and RSI, under each RSI regime filter."""
-    rows = features.feature_rows(read_history(spark, data_dir)).rows
+    quotes = read_table(spark, data_dir, "quotes")
+    # The indicators look only backwards, so later quotes need not be read.
+    if last_day:
+        quotes = quotes.where(F.col("ts") < wall_clock(last_day + timedelta(days=1)))
+    rows = features.feature_rows(price_history(quotes)).rows
     return features.indicator_view(rows, first_day=first_day, last_day=last_day, regimes=features.REGIMES)
 
 

@@ -1,8 +1,12 @@
 """Price files, uploads and typed-in quotes on their way into the history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvane.functions.indicators import FEATURES
+from tickvane.functions.values import wall_clock
 from tickvane.jobs.history_updates import StoredHistory
 from tickvane.jobs.ingest import Ingested, ingest_history
 from tickvane.operators.features import feature_rows
@@ -68,3 +72,17 @@ def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each typed-in quote when a stored copy of the history takes only later ones."""
     return _stored_history(spark, data_dir).extend(read_table(spark, data_dir, "manual_quotes")).drop("close")
+
+
+def history_compaction(spark: SparkSession, data_dir: str, first_merged_on: date = date(2024, 12, 1)) -> DataFrame:
+    """The history after three merges and two compactions, with the ``stored_copies`` of each row left on storage."""
+    quotes, stored = read_table(spark, data_dir, "quotes"), StoredHistory(spark, fresh_location(spark, "history"))
+    known = F.col("received_at") < wall_clock(first_merged_on)
+    stored.merge_quotes(quotes.where(known))
+    stored.merge_quotes(quotes.where(~known))
+    stored.table.compact()
+    stored.upsert(read_table(spark, data_dir, "manual_quotes"))
+    stored.table.compact()
+    on_storage = stored.table.store.all_stored_rows(stored.table.schema)
+    copies = on_storage.groupBy(*QUOTE_KEY).agg(F.count("*").alias("stored_copies"))
+    return stored.read().select(*QUOTE_KEY, "close").join(copies, list(QUOTE_KEY))

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tickvane.jobs.training import train
 from tickvane.models.settings import QUICK_MODEL
-from tickvane.operators.features import training_table
+from tickvane.operators.features import FeatureSet
 from tickvane.operators.history import price_history
 from tickvane.operators.scores import score_history
 from tickvane.operators.timeline import Timeline
@@ -18,15 +18,20 @@ def read_history(spark: SparkSession, data_dir: str) -> Timeline:
     return price_history(read_table(spark, data_dir, "quotes"))
 
 
+def read_features(spark: SparkSession, data_dir: str) -> FeatureSet:
+    """The features of that history, computed once."""
+    return FeatureSet.of(read_history(spark, data_dir)).materialized()
+
+
 def read_scores(spark: SparkSession, data_dir: str) -> Timeline:
     """The scores of earlier runs, with their classes and labels."""
     return score_history(read_table(spark, data_dir, "model_scores"))
 
 
-def quick_model(history: Timeline) -> str:
+def quick_model(features: FeatureSet) -> str:
     """Train and save a small model, since a folder of tables holds none, and return its location."""
-    location = fresh_location(history.spark, "model")
-    train(training_table(history), location, QUICK_MODEL)
+    location = fresh_location(features.history.spark, "model")
+    train(features.table, location, QUICK_MODEL)
     return location
 
 

@@ -4,8 +4,10 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvane.jobs import exports
+from tickvane.jobs.log_archive import LogArchive
 from tickvane.operators import log_reports
 from tickvane.plans.inputs import new_log
 from tickvane.session import fresh_location
@@ -75,3 +77,13 @@ def log_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
         size = ["count(*) AS records", "min(origin_id) AS first_log_id", "max(origin_id) AS last_log_id"]
         sizes.append(log.read().selectExpr(f"'{stage}' AS stage", *size))
     return reduce(DataFrame.union, sizes)
+
+
+def log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's records as read from its archive, and the ``left_records`` on the log's storage after its erasure."""
+    log, archive = new_log(spark), LogArchive(spark, fresh_location(spark, "archive"))
+    log.adopt(_given_log(spark, data_dir))
+    archive.take(log)
+    left = F.lit(log.table.store.all_stored_rows(log.table.schema).count()).cast("bigint").alias("left_records")
+    times, values = log_reports.RECORD_COLUMNS[:2], log_reports.RECORD_COLUMNS[2:]
+    return archive.read().select(F.col("origin_id").alias("log_id"), "series_id", *times, "input_date", *values, left)

@@ -77,3 +77,9 @@ SELECT unnest(['filled', 'refilled']) AS stage, * FROM (
     FROM prediction_log)
 UNION ALL
 SELECT unnest(['absent', 'cleared']), 0, NULL, NULL"""
+
+LOG_ARCHIVE = f"""
+SELECT log_id, series_id, logged_at, ts, ts::DATE AS input_date, if(isfinite(close), close, NULL) AS close, pred,
+    if(isfinite(proba_up), proba_up, NULL) AS proba_up, if(isfinite(proba_down), proba_down, NULL) AS proba_down,
+    if(isfinite(threshold), threshold, NULL) AS threshold, 0::BIGINT AS left_records
+FROM ({_RECORDS})"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvane.operators.layout import task_count
 from tickvane.operators.log_reports import RECORD_COLUMNS
-from tickvane.plans.inputs import new_log, quick_model, read_history
+from tickvane.plans.inputs import new_log, quick_model, read_features
 from tickvane.session import fresh_location
 from tickvane.sources.tables import id_column, read_table
 from tickvane.streaming.batches import StreamJob, replay
@@ -35,7 +35,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a saved model's predictions for each accepted quote."""
-    model_location = quick_model(read_history(spark, data_dir))
+    model_location = quick_model(read_features(spark, data_dir))
     job = PredictionStream(spark, fresh_location(spark, "live-predictions"), model_location, new_log(spark))
     return _replayed(job, data_dir).select("quote_id", "series_id", *RECORD_COLUMNS)
 

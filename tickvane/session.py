@@ -1,5 +1,7 @@
 """The Spark session and the services that jobs take from it: shared scratch space and parallel actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -59,6 +61,7 @@ def workspace(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise WorkspaceError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tickvane-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

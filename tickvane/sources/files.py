@@ -7,10 +7,13 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has named itself. Nothing else can be removed through this module.
+_claimed: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder that Spark can reach. It offers no way to delete anything."""
+    """A file or folder that Spark can reach."""
 
     spark: SparkSession
     path: str
@@ -36,6 +39,20 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def claim(self, prefix: str) -> str:
+        """Make up the name of a new folder inside this one, which this process is about to fill."""
+        name = prefix + uuid.uuid4().hex
+        _claimed.add((self / name).path)
+        return name
+
+    def remove_if_claimed(self) -> bool:
+        """Remove this folder if this process made it by ``claim``, and tell whether that happened."""
+        return self.path in _claimed and self._file_system.delete(self._path, True)
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)

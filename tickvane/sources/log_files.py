@@ -1,9 +1,12 @@
-"""Reads prediction logs that were kept as CSV files, in the older layout without a threshold or the newer with it."""
+"""Prediction logs as CSV files: the older layout without a threshold, the newer with it, and whole records."""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.functions import text
+from tickvane.sources.formats import CSV, Format
 from tickvane.sources.text_files import spread, with_lines
 
 
@@ -11,6 +14,15 @@ def _whole_number(cell: Column) -> Column:
     return cell.try_cast("int")
 
 
+def _encoded(name: str) -> Column:
+    """Log files have no quoting, so free text is percent-encoded. The leading mark tells an empty text from null."""
+    return F.concat(F.lit("~"), F.url_encode(name))
+
+
+def _decoded(cell: Column) -> Column:
+    return F.when(cell.startswith("~"), F.try_url_decode(F.substr(cell, F.lit(2))))
+
+
 # For each column of a record: its name in the files' header, and how its cells are read.
 FILE_COLUMNS = {
     "logged_at": ("timestamp", text.iso_timestamp),
@@ -22,6 +34,19 @@ FILE_COLUMNS = {
     "threshold": ("threshold", text.plain_number),
 }
 
+# What a stored record has beyond those. Files written here add it behind them, where other readers ignore it.
+_FURTHER_COLUMNS = {
+    "log_id": ("log_id", lambda cell: cell.try_cast("decimal(38, 0)")),
+    "own_series": ("series_code", _decoded),
+    "input_time": ("input_time", text.iso_timestamp),
+    "scored_ts": ("scored_time", text.iso_timestamp),
+    "origin": ("origin_code", _decoded),
+    "origin_id": ("origin_id", lambda cell: cell.try_cast("bigint")),
+}
+
+# A log file is read as one value, so each is kept to a few megabytes.
+LOG_FILE_FORMAT = Format("csv", {**CSV.options, "maxRecordsPerFile": "20000"})
+
 RECORD_SCHEMA = (
     "log_file_id bigint, line_no bigint, series_id string, logged_at timestamp_ntz, ts date, close double, "
     "pred int, proba_up double, proba_down double, threshold double"
@@ -30,10 +55,34 @@ RECORD_SCHEMA = (
 
 def parse_log_files(files: DataFrame) -> DataFrame:
     """Rows of ``RECORD_SCHEMA``, one per non-empty line. Columns match by name, and what is unreadable is null."""
-    places = {
-        f"{column}_at": F.array_position("names", name).cast("int") - 1 for column, (name, _) in FILE_COLUMNS.items()
+    return _parse(files, FILE_COLUMNS)
+
+
+def parse_whole_records(files: DataFrame) -> DataFrame:
+    """Like ``parse_log_files``, with all columns of the stored log. A line without a series has that of its file."""
+    records = _parse(files, FILE_COLUMNS | _FURTHER_COLUMNS)
+    exact = {
+        "series_id": F.when(F.isnotnull("log_id"), F.col("own_series")).otherwise(F.col("series_id")),
+        "ts": F.coalesce("input_time", F.col("ts").cast("timestamp_ntz")),
     }
-    values = [read(F.get("cells", f"{column}_at")).alias(column) for column, (_, read) in FILE_COLUMNS.items()]
+    return records.withColumn("input_date", F.col("ts")).withColumns(exact).drop("own_series", "input_time")
+
+
+def as_log_lines(records: DataFrame) -> DataFrame:
+    """Stored records in the columns of a log file, to be written in ``LOG_FILE_FORMAT``."""
+    cells = {
+        "ts": F.col("ts").cast("date"),
+        "input_time": F.col("ts"),
+        "own_series": _encoded("series_id"),
+        "origin": _encoded("origin"),
+    }
+    layout = FILE_COLUMNS | _FURTHER_COLUMNS
+    return records.select(*(cells.get(column, F.col(column)).alias(name) for column, (name, _) in layout.items()))
+
+
+def _parse(files: DataFrame, columns: Mapping[str, tuple[str, Callable[[Column], Column]]]) -> DataFrame:
+    places = {f"{column}_at": F.array_position("names", name).cast("int") - 1 for column, (name, _) in columns.items()}
+    values = [read(F.get("cells", f"{column}_at")).alias(column) for column, (_, read) in columns.items()]
     return (
         with_lines(spread(files))
         .withColumn("names", F.split("header", ","))

@@ -2,38 +2,42 @@
 
 Spark writes each result to a new folder under ``data/``. A small numbered file under ``releases/`` then
 names the folders that are current, and readers follow the highest number. A job that stops early
-leaves the earlier release in force, a DataFrame that was read earlier stays valid, and nothing is ever
-overwritten or deleted. A location takes one writer at a time.
+leaves the earlier release in force, and a DataFrame that was read earlier stays valid until
+``remove_unused`` is called. A location takes one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickvane.errors import ConcurrentWriteError, MissingInputError
 from tickvane.session import concurrently
 from tickvane.sources.files import Location
 from tickvane.sources.formats import PARQUET, Format
-from tickvane.sources.tables import no_rows
 
-PERIODS = ("year", "quarter", "month", "week", "day")
-DEFAULT_PERIOD = "quarter"
+# How many writes back a repeated token is recognised.
+REMEMBERED_TOKENS = 256
+
+_TOKENS_ENTRY = "_tokens"
 
 
 @dataclass
 class Release:
-    """A set of named parts, each a folder relative to ``root``. Number 0 stands for a location without any."""
+    """Named parts, each a folder relative to ``root``, and the ``tokens`` of the latest writes that led to them.
+
+    Number 0 stands for a location without any release.
+    """
 
     root: Location
     number: int
-    parts: dict[str, str]
+    parts: dict[str, str] = field(default_factory=dict)
+    tokens: list[str] = field(default_factory=list)
 
     def path(self, name: str) -> str:
         """The folder of a part."""
@@ -43,7 +47,7 @@ class Release:
 
     def new_folder(self) -> str:
         """An unused folder, relative to ``root``."""
-        return f"data/{self.number}-{uuid.uuid4().hex}"
+        return f"data/{(self.root / 'data').claim(f'{self.number}-')}"
 
     def add(self, name: str) -> str:
         """Name a new part and return the folder to fill."""
@@ -62,6 +66,15 @@ class Release:
         """Read a part."""
         return file_format.read(self.root.spark, [self.path(name)], schema)
 
+    def names(self, kind: str) -> list[str]:
+        """The parts that were named by ``new_part_name(kind)``."""
+        return [name for name in self.parts if name.startswith(f"{kind}-")]
+
+
+def new_part_name(kind: str) -> str:
+    """A name for one of several parts of a kind."""
+    return f"{kind}-{uuid.uuid4().hex}"
+
 
 class Store:
     """A location that holds releases."""
@@ -76,131 +89,38 @@ class Store:
         while self._listing(beyond).exists():
             beyond *= 2
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._listing(n).exists()) - 1
-        return Release(self.root, number, json.loads(self._listing(number).read_text()) if number else {})
+        parts = json.loads(self._listing(number).read_text()) if number else {}
+        return Release(self.root, number, parts, parts.pop(_TOKENS_ENTRY, []))
 
     @contextmanager
-    def releasing(self, after: Release | None = None) -> Iterator[Release]:
+    def releasing(self, after: Release | None = None, token: str | None = None) -> Iterator[Release]:
         """Collect the next release, which becomes current if the block ends without an error.
 
-        It starts empty or, to build on what was read from the release ``after``, with that one's parts.
+        It starts empty or, to build on what was read from the release ``after``, with that one's parts and tokens.
         """
-        release = Release(self.root, (after or self.current()).number + 1, dict(after.parts) if after else {})
+        release = Release(self.root, (after or self.current()).number + 1)
+        if after:
+            release.parts, release.tokens = dict(after.parts), list(after.tokens)
+        if token:
+            release.tokens = [*release.tokens, token][-REMEMBERED_TOKENS:]
         yield release
-        if not self._listing(release.number).publish_text(json.dumps(release.parts, indent=2)):
+        listing = json.dumps({**release.parts, _TOKENS_ENTRY: release.tokens}, indent=2)
+        if not self._listing(release.number).publish_text(listing):
             raise ConcurrentWriteError(f"Another writer published release {release.number} at {self.root.path}.")
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the current release does not need, for a retention job to remove."""
+        """The data folders of earlier releases and unfinished writes that the current release does not need."""
         used = {folder.split("/")[1] for folder in self.current().parts.values()}
         return [(self.root / "data" / name).path for name in (self.root / "data").names() if name not in used]
 
-    def _listing(self, number: int) -> Location:
-        return self._releases / f"{number:010d}.json"
-
-
-class StoredRows:
-    """Rows of one declared schema in a ``Store``. A location that was never written reads as empty."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: Format = PARQUET) -> None:
-        self.spark = spark
-        self.store = Store(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.file_format = file_format
-
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return self.store.current().number > 0
-
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table do not affect the returned DataFrame."""
-        release = self.store.current()
-        return self._read(release, release.parts)
-
-    def folders(self) -> list[str]:
-        """Where the current files lie, for tools that read them directly."""
-        release = self.store.current()
-        return [release.path(name) for name in release.parts]
+    def remove_unused(self) -> list[str]:
+        """Remove those ``unused_folders`` that this process made, and return the others for their owner to remove."""
+        return [path for path in self.unused_folders() if not Location(self.root.spark, path).remove_if_claimed()]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+    def all_stored_rows(self, schema: StructType | str) -> DataFrame:
+        """The rows of all Parquet files under ``data/``, current or not: what an audit of the storage would find."""
+        reader = self.root.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*((self.root / "data" / name).path for name in (self.root / "data").names()))
 
-    def _read(self, release: Release, names: Iterable[str]) -> DataFrame:
-        paths = [release.path(name) for name in names if name in release.parts]
-        return self.file_format.read(self.spark, paths, self.schema) if paths else no_rows(self.spark, self.schema)
-
-
-class Table(StoredRows):
-    """Stored rows that are replaced as a whole or appended to."""
-
-    def has(self, token: str) -> bool:
-        """Whether the rows that were written under ``token`` are part of the table."""
-        return token in self.store.current().parts
-
-    def replace(self, rows: DataFrame, token: str = "rows") -> None:
-        """Make ``rows`` the table's whole content."""
-        with self.store.releasing() as release:
-            release.write(token, self._conform(rows), self.file_format)
-
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add ``rows`` without touching the others. Repeating a ``token`` adds nothing, which makes retries safe."""
-        current = self.store.current()
-        if token not in current.parts:
-            with self.store.releasing(current) as release:
-                release.write(token or uuid.uuid4().hex, self._conform(rows), self.file_format)
-
-    def clear(self) -> None:
-        """Leave the table without rows."""
-        if self.store.current().parts:
-            with self.store.releasing():
-                pass
-
-
-class PeriodTable(StoredRows):
-    """Stored rows with a ``ts`` column, kept in one part per calendar period so that a change rewrites few.
-
-    ``period`` is one of ``PERIODS``: the larger the table, the shorter. Only ``replace`` can change it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, period: str = DEFAULT_PERIOD) -> None:
-        if period not in PERIODS:
-            raise ValueError(f"Unknown period: {period}")
-        super().__init__(spark, path, schema)
-        self.period = period
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        with self.store.releasing() as release:
-            self._write(release, rows)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the periods that ``changes`` fall into by ``combine`` of their stored rows."""
-        current = self.store.current()
-        if not all(self._is_period(name) for name in current.parts):
-            raise ValueError(f"The table at {self.store.root.path} is not kept by {self.period}.")
-        touched = [f"{self.period}={start}" for (start,) in changes.select(self._start()).distinct().collect()]
-        if touched:
-            with self.store.releasing(current) as release:
-                for name in touched:
-                    release.parts.pop(name, None)
-                self._write(release, combine(self._read(current, touched)))
-
-    def _is_period(self, name: str) -> bool:
-        return name.startswith(f"{self.period}=")
-
-    def _start(self) -> Column:
-        day = F.col("ts").cast("date")
-        return (day if self.period == "day" else F.trunc(day, self.period)).cast("string")
-
-    def _write(self, release: Release, rows: DataFrame) -> None:
-        # Rebalancing gathers each period into few files, yet splits one that is too large for a task.
-        dated = self._conform(rows).withColumn(self.period, self._start()).hint("rebalance", self.period)
-        folder = release.new_folder()
-        self.file_format.write(dated, (release.root / folder).path, [self.period])
-        release.parts |= {name: f"{folder}/{name}" for name in (release.root / folder).names() if self._is_period(name)}
-
-
-def export(rows: DataFrame, path: str, file_format: Format) -> Table:
-    """Replace the export at ``path`` by ``rows``, and return it for reading with their schema."""
-    table = Table(rows.sparkSession, path, rows.schema.toNullable(), file_format)
-    table.replace(rows)
-    return table
+    def _listing(self, number: int) -> Location:
+        return self._releases / f"{number:010d}.json"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickvane.errors import MissingInputError
-from tickvane.sources.files import Location
+from tickvane.sources.store import Store
 
 SCHEMAS = {
     "quotes": "quote_id bigint, series_id string, ts timestamp_ntz, close double, received_at timestamp_ntz",
@@ -53,9 +53,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table_at(spark: SparkSession, path: str, name: str, *, required: bool = True) -> DataFrame:
-    """Read ``path`` as the table ``name``. An absent one is an error, or has no rows if it is not ``required``."""
-    if Location(spark, path).exists():
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read ``path``, plain Parquet or a ``Store`` of it, as the table ``name``.
+
+    An absent table is an error, or has no rows if it is not ``required``.
+    """
+    if (store := Store(spark, path)).root.exists():
+        release = store.current()
+        paths = map(release.path, release.parts) if release.number else [path]
+        return spark.read.schema(SCHEMAS[name]).parquet(*paths)
     if required:
         raise MissingInputError(f"The table {name} is not at {path}.")
     return no_rows(spark, SCHEMAS[name])

@@ -15,6 +15,14 @@ from tickvane.sources.formats import PARQUET
 
 REPLAY_BATCHES = 3
 
+# State that no watermark limits must not live in the executors' heaps. Only each batch's changes are checkpointed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under ``folder``."""
@@ -61,7 +69,8 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
             .trigger(**trigger)
         )
-        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with overridden(self.spark, _STATE_ON_DISK | sizing):
             return writer.start()
 
 

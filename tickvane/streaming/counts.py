@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickvane.functions.classification import CELLS, accuracy, classify, direction_name, rise_label
 from tickvane.operators.log_reports import HAS_CLASS
 from tickvane.operators.scores import RUN_SERIES, is_usable_score
-from tickvane.sources.store import Table
+from tickvane.sources.stored_tables import Table
 from tickvane.streaming.batches import StreamJob
 from tickvane.streaming.ordered import OrderedStreamJob
 
@@ -24,8 +24,8 @@ class ConfusionStream(OrderedStreamJob):
         "tn bigint, fp bigint, fn bigint, tp bigint"
     )
 
-    def advance(self, batch: DataFrame, token: str) -> DataFrame:
-        kept = self.screened(batch.where(is_usable_score())).where("accepted").shift(next_close=("close", 1))
+    def advance(self, batch: DataFrame, buckets: list[str], token: str) -> DataFrame:
+        kept = self.screened(batch.where(is_usable_score()), buckets).where("accepted").shift(next_close=("close", 1))
         scores = kept.with_columns(label=F.when(F.isnotnull("next_close"), rise_label()), pred=classify()).rows
         pending = [F.max_by(name, "ts").alias(name) for name in ("score_id", "ts", "close", "proba_up")]
         counts = [
@@ -43,7 +43,7 @@ class ClassCountStream(StreamJob):
     """Keeps the number of up and down predictions per day.
 
     A record counts however late it comes and never twice, so no watermark limits the remembered ids. They
-    are spread evenly over Spark's state store.
+    are spread evenly over Spark's state store, which keeps them on disk.
     """
 
     source = "prediction_log"
@@ -59,7 +59,7 @@ class ClassCountStream(StreamJob):
         return records.distinct().groupBy("day", "pred").agg(F.count("*").alias("records"))
 
     def process(self, batch: DataFrame, token: str) -> None:
-        self.counts.replace(batch.withColumn("direction", direction_name()), token)
+        self.counts.replace(batch.withColumn("direction", direction_name()))
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -14,7 +14,7 @@ from tickvane.operators.joins import attach
 from tickvane.operators.samples import Samples
 from tickvane.operators.timeline import Reach, Running, Timeline
 from tickvane.session import materialize
-from tickvane.sources.store import Table
+from tickvane.sources.stored_tables import DEFAULT_BUCKETS, BucketedTable, Table
 from tickvane.streaming.ordered import CARRIED_QUOTE, OrderedStreamJob
 
 _BASELINE_SCHEMA = "series_id string, ts timestamp_ntz, return_1 double"
@@ -33,17 +33,17 @@ class DriftStream(OrderedStreamJob):
 
     carried_schema = f"{CARRIED_QUOTE}, return_1 double"
 
-    def __init__(self, spark: SparkSession, location: str, frozen_at: date) -> None:
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, frozen_at: date, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(spark, location, buckets)
         self.frozen_at = frozen_at
         self.baselines = Table(spark, f"{location}/baselines", _BASELINE_SCHEMA)
-        self.profiles = Table(spark, f"{location}/profiles", _PROFILE_SCHEMA)
-        self.report = Table(spark, f"{location}/report", _REPORT_SCHEMA)
+        self.profiles = BucketedTable(spark, f"{location}/profiles", _PROFILE_SCHEMA, SERIES, buckets)
+        self.report = BucketedTable(spark, f"{location}/report", _REPORT_SCHEMA, SERIES, buckets)
 
-    def advance(self, batch: DataFrame, token: str) -> DataFrame:
+    def advance(self, batch: DataFrame, buckets: list[str], token: str) -> DataFrame:
         frozen_at = wall_clock(self.frozen_at)
         returns = (
-            self.screened(batch.where(is_usable()))
+            self.screened(batch.where(is_usable()), buckets)
             .where("accepted")
             .shift(earlier=("close", -1))
             .with_columns(return_1=f"if(is_new, {simple_return('close', 'earlier')}, return_1)")
@@ -62,7 +62,7 @@ class DriftStream(OrderedStreamJob):
         self.baselines.append(arrived.where((F.col("ts") < frozen_at) & F.isnotnull("return_1")), token)
         passing = arrived.where((F.col("previous_ts") < frozen_at) & (F.col("ts") >= frozen_at))
         self._freeze(passing.select(*SERIES), token)
-        self.report.replace(self._compare(rows.where("is_recent")))
+        self.report.replace_buckets(buckets, self._compare(rows.where("is_recent"), buckets))
         return rows.where("is_recent OR ts = last_ts")
 
     def result(self) -> DataFrame:
@@ -70,19 +70,21 @@ class DriftStream(OrderedStreamJob):
 
     def _freeze(self, series: DataFrame, token: str) -> None:
         """Store the baseline profile of the series that have just passed the day."""
-        if count := series.count():
+        if not self.profiles.has(token) and (count := series.count()):
             returns = attach(self.baselines.read(), series, SERIES, fact_count=count, spread_by="ts", how="left_semi")
             samples = Samples.per_key(Timeline.of(returns, SERIES, "ts").numbered(), ["return_1"], current="false")
-            self.profiles.append(samples.histograms(), token)
+            buckets = self.profiles.buckets_of(series)
+            profiles = self.profiles.read_buckets(buckets).unionByName(samples.histograms(), allowMissingColumns=True)
+            self.profiles.replace_buckets(buckets, profiles, token)
 
-    def _compare(self, recent: DataFrame) -> DataFrame:
+    def _compare(self, recent: DataFrame, buckets: list[str]) -> DataFrame:
         current = recent.groupBy(*SERIES).agg(
             F.max("ts").alias("last_ts"),
             F.count("*").alias("current_rows"),
             F.sort_array(F.collect_list("return_1")).alias("current"),
         )
         histograms = (
-            current.join(self.profiles.read(), list(SERIES), "left")
+            current.join(self.profiles.read_buckets(buckets), list(SERIES), "left")
             .fillna(0, ["baseline_rows"])
             .withColumn("bounds", stability.bin_bounds())
             .withColumn("current_below", stability.counts_below("current", "bounds"))

@@ -3,6 +3,7 @@
 A keyed state function would pass all of a busy series through one task. Here the state is instead a few
 carried rows per series, kept in a table. Each micro-batch is appended to them and goes through the batch
 operators, which cut a busy series into blocks and make live and stored results agree by construction.
+The table is kept in buckets of series, and a batch reads and rewrites only the buckets of its own series.
 """
 
 from abc import abstractmethod
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickvane.operators.history import SERIES
 from tickvane.operators.timeline import Reach, Running, Timeline
-from tickvane.sources.store import Table
+from tickvane.sources.stored_tables import DEFAULT_BUCKETS, BucketedTable
 from tickvane.sources.tables import id_column
 from tickvane.streaming.batches import StreamJob
 
@@ -20,30 +21,33 @@ CARRIED_QUOTE = "series_id string, quote_id bigint, ts timestamp_ntz, close doub
 
 
 class OrderedStreamJob(StreamJob):
-    """A job over rows that arrive in the order of their ids and belong to the series ``keys``."""
+    """A job over rows that arrive in the order of their ids and belong to the series ``keys``.
+
+    The number of ``buckets`` is fixed at the first start. The more series, the more it should have.
+    """
 
     keys: tuple[str, ...] = SERIES
     carried_schema = CARRIED_QUOTE
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(spark, location)
-        self.carried = Table(spark, f"{location}/carried", self.carried_schema)
+        self.carried = BucketedTable(spark, f"{location}/carried", self.carried_schema, self.keys, buckets)
 
     @abstractmethod
-    def advance(self, batch: DataFrame, token: str) -> DataFrame:
-        """Write the batch's results, and return the rows to carry, among them each series' last accepted one."""
+    def advance(self, batch: DataFrame, buckets: list[str], token: str) -> DataFrame:
+        """Write the batch's results, and return the rows for its ``buckets`` to carry, such as each series' last."""
 
     def process(self, batch: DataFrame, token: str) -> None:
         """The carried rows are written last, so a repeated batch either is done or starts from the same state."""
-        if not self.carried.has(token):
-            self.carried.replace(self.advance(batch, token), token)
+        if not self.carried.has(token) and (buckets := self.carried.buckets_of(batch)):
+            self.carried.replace_buckets(buckets, self.advance(batch, buckets, token), token)
 
-    def screened(self, arrivals: DataFrame) -> Timeline:
-        """The carried rows followed by the distinct arrivals, which are flagged ``is_new``.
+    def screened(self, arrivals: DataFrame, buckets: list[str]) -> Timeline:
+        """The rows carried in ``buckets``, followed by the distinct arrivals, which are flagged ``is_new``.
 
         ``previous_ts`` is the series' last accepted time before a row, and ``accepted`` tells that the row is later.
         """
-        carried = self.carried.read().withColumn("is_new", F.lit(False))
+        carried = self.carried.read_buckets(buckets).withColumn("is_new", F.lit(False))
         rows = carried.unionByName(arrivals.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         queued = rows.withColumn("arrival", F.struct("is_new", id_column(self.source)))
         # A refused row is never later than all before it, so the highest earlier time is an accepted one.

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tickvane.functions.classification import DEFAULT_THRESHOLD
 from tickvane.functions.indicators import FEATURES, WARMUP_ROWS
+from tickvane.jobs.history_updates import StoredHistory
 from tickvane.models.artifacts import Artifacts
 from tickvane.models.pooled import DirectionModel
 from tickvane.operators.features import TRENDS, with_features
-from tickvane.operators.history import is_usable, winning_quotes
+from tickvane.operators.history import is_usable
 from tickvane.operators.joins import not_yet_in
 from tickvane.sources.files import Location
 from tickvane.sources.prediction_log import PredictionLog, log_records
-from tickvane.sources.store import DEFAULT_PERIOD, PeriodTable, Table
-from tickvane.sources.tables import SCHEMAS, double_fields
+from tickvane.sources.stored_tables import DEFAULT_BUCKETS, Table
+from tickvane.sources.tables import double_fields
 from tickvane.streaming.batches import StreamJob
 from tickvane.streaming.ordered import CARRIED_QUOTE, OrderedStreamJob
 
@@ -21,13 +22,13 @@ from tickvane.streaming.ordered import CARRIED_QUOTE, OrderedStreamJob
 class QuoteScreen(OrderedStreamJob):
     """Gives every quote one verdict, however often it comes: 'accepted', 'late' (revisions included) or 'invalid'."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(spark, location, buckets)
         schema = "quote_id bigint, series_id string, ts timestamp_ntz, status string, previous_ts timestamp_ntz"
         self.verdicts = Table(spark, f"{location}/verdicts", schema)
 
-    def advance(self, batch: DataFrame, token: str) -> DataFrame:
-        usable = self.screened(batch.where(is_usable())).materialized()
+    def advance(self, batch: DataFrame, buckets: list[str], token: str) -> DataFrame:
+        usable = self.screened(batch.where(is_usable()), buckets).materialized()
         status = F.when(F.col("accepted"), "accepted").otherwise("late")
         invalid = batch.where(~is_usable()).distinct().withColumn("status", F.lit("invalid"))
         judged = usable.rows.where("is_new").withColumn("status", status)
@@ -44,13 +45,13 @@ class FeatureStream(OrderedStreamJob):
 
     carried_schema = f"{CARRIED_QUOTE}, {double_fields(TRENDS)}"
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(spark, location, buckets)
         schema = f"series_id string, ts timestamp_ntz, quote_id bigint, {double_fields(FEATURES)}"
         self.features = Table(spark, f"{location}/features", schema)
 
-    def advance(self, batch: DataFrame, token: str) -> DataFrame:
-        accepted = with_features(self.screened(batch.where(is_usable())).where("accepted").numbered())
+    def advance(self, batch: DataFrame, buckets: list[str], token: str) -> DataFrame:
+        accepted = with_features(self.screened(batch.where(is_usable()), buckets).where("accepted").numbered())
         kept = accepted.keep("quote_id", "ts", *FEATURES, *TRENDS, "is_new", "complete", "from_end")
         rows = kept.materialized().rows
         self.emit(rows.where("is_new AND complete"), token)
@@ -77,8 +78,9 @@ class PredictionStream(FeatureStream):
         model_location: str,
         log: PredictionLog,
         threshold: float = DEFAULT_THRESHOLD,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, location, buckets)
         pinned = Location(spark, f"{location}/model-folder.txt")
         if not pinned.exists():
             pinned.publish_text(Artifacts(spark, model_location).model_folder())
@@ -97,17 +99,14 @@ class PredictionStream(FeatureStream):
 
 
 class HistoryStream(StreamJob):
-    """Merges quotes of any order into a history table: late ones fill gaps, and the highest ``quote_id`` wins."""
+    """Merges quotes of any order into the ``StoredHistory`` at its location."""
 
-    def __init__(self, spark: SparkSession, location: str, period: str = DEFAULT_PERIOD) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.history = PeriodTable(spark, f"{location}/history", SCHEMAS["quotes"], period)
-        self.unusable = Table(spark, f"{location}/unusable", SCHEMAS["quotes"])
+        self.history = StoredHistory(spark, location)
 
     def process(self, batch: DataFrame, token: str) -> None:
-        self.unusable.append(batch.where(~is_usable()).distinct(), token)
-        usable = batch.where(is_usable())
-        self.history.merge(usable, lambda stored: winning_quotes(stored.unionByName(usable)))
+        self.history.merge_quotes(batch, token)
 
     def result(self) -> DataFrame:
         return self.history.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvane.session import materialize
 from tickvane.sources import price_files
-from tickvane.sources.store import Table
+from tickvane.sources.stored_tables import Table
 from tickvane.streaming.batches import StreamJob
 
 
