@@ -3,15 +3,18 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickvane.models.settings import BoostingSettings
+from tickvane.operators.features import FeatureSet
 from tickvane.operators.history import price_history
 from tickvane.operators.timeline import Timeline
 from tickvane.sources.files import Location
@@ -43,6 +46,21 @@ def history_of(spark: SparkSession, **closes: Sequence[float]) -> Timeline:
     return price_history(quotes_of(spark, **closes))
 
 
+def features_of(spark: SparkSession, **closes: Sequence[float]) -> FeatureSet:
+    """The features of ``history_of``."""
+    return FeatureSet.of(history_of(spark, **closes))
+
+
+def rows_by_file(folder: Path) -> dict[Path, int]:
+    """The row count of every Parquet file under a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
+def rows_written_since(before: dict[Path, int], folder: Path) -> int:
+    """The rows in the files that a folder has gained."""
+    return sum(rows for file, rows in rows_by_file(folder).items() if file not in before)
+
+
 def random_walk(length: int, seed: int = 0) -> list[float]:
     """Made-up closes that wander around 100."""
     return (100 * np.exp(np.random.default_rng(seed).normal(0, 0.02, length).cumsum())).tolist()

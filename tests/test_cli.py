@@ -2,11 +2,14 @@
 
 import pytest
 
-from tests.helpers import day, quotes_of, random_walk
+from tests.comparison import assert_same_rows
+from tests.helpers import column, day, frame, quotes_of, random_walk
 from tickvane.cli import main
+from tickvane.jobs.log_archive import LogArchive
+from tickvane.operators.log_reports import RECORD_COLUMNS
 from tickvane.sources.prediction_log import PredictionLog
 from tickvane.sources.store import Store
-from tickvane.sources.tables import table_path
+from tickvane.sources.tables import SCHEMAS, table_path
 
 
 def run(command: str, **options) -> None:
@@ -36,9 +39,10 @@ def test_the_way_from_price_files_to_the_dashboard(spark, tmp_path, capsys):
 @pytest.mark.parametrize(
     ("command", "inputs", "table"),
     [
-        ("update-features --period=day", ["quotes"], ""),
+        ("update-features", ["quotes"], "features"),
         ("update-history --upsert", ["quotes", "requests"], "history"),
         ("what-if", ["quotes", "requests", "model", "log"], ""),
+        ("backfill --run-id=7", ["quotes", "model"], ""),
         ("stream --job=screen", ["landing"], "verdicts"),
         ("stream-history", ["landing"], "history"),
         ("stream-drift --frozen-at=2024-01-15", ["landing"], "report"),
@@ -54,6 +58,38 @@ def test_commands_publish_their_tables(spark, awkward_dir, model_location, tmp_p
     assert not release.read(min(release.parts)).isEmpty()
 
 
+def test_a_correction_reaches_predictions_and_a_chosen_chart(spark, model_location, tmp_path):
+    feed, requests, history, features, log, tables = (str(tmp_path / name) for name in "abcdef")
+    quotes_of(spark, A=random_walk(40)).write.parquet(feed)
+    frame(spark, [(1, "A", day(39), 55.5, day(40), None)], SCHEMAS["manual_quotes"]).write.parquet(requests)
+    run("update-history --upsert", quotes=feed, requests=requests, output=history)
+    run("predict", quotes=history, model=model_location, log=log)
+    run("compact", output=history)
+    run("update-features", quotes=history, output=features)
+    run("predict", quotes=features, model=model_location, log=log)
+    from_history, from_features = PredictionLog(spark, log).read().select("ts", "close", "proba_up").collect()
+    assert from_history == from_features == (day(39), 55.5, from_history.proba_up)
+
+    options = "--first-day=2024-01-25 --last-day=2024-01-27 --regimes all --indicators macd"
+    run(f"dashboard {options}", quotes=features, model=model_location, log=log, output=tables)
+    chart = Store(spark, tables).current().read("chart")
+    assert (chart.columns[3:], column(chart, "ts")) == (["close", "macd"], [day(24), day(25), day(26)])
+
+
+def test_an_exported_log_reads_back_and_can_be_archived(spark, awkward_dir, tmp_path, capsys):
+    first, second, archive = (str(tmp_path / name) for name in ("first", "second", "archive"))
+    run("import-log", files=table_path(awkward_dir, "log_files"), log=first)
+    run("export-log", log=first, output=tmp_path / "export")
+    exported = capsys.readouterr().out.strip()
+    for _ in range(2):
+        run("import-log", files=exported, log=second)
+    run("archive-log", log=second, output=archive)
+    original, copy = PredictionLog(spark, first).read(), LogArchive(spark, archive).read()
+    as_text = [f"string({name}) AS {name}" for name in ("series_id", *RECORD_COLUMNS)]
+    assert_same_rows(copy.selectExpr(*as_text), original.selectExpr(*as_text))
+    assert (original.isEmpty(), PredictionLog(spark, second).read().isEmpty()) == (False, True)
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["drift", f"--quotes={tmp_path}/absent", f"--output={tmp_path}/drift"]) == 1
     assert f"The table quotes is not at {tmp_path}/absent." in capsys.readouterr().err

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.comparison import assert_same_rows, run_sql, sql_frame
-from tests.helpers import FEW_TREES, history_of, random_walk, stopped_before_publishing
+from tests.helpers import FEW_TREES, features_of, history_of, random_walk, stopped_before_publishing
 from tickvane.errors import MissingFeaturesError, MissingInputError, NoTrainingRowsError
 from tickvane.functions.indicators import FEATURES
 from tickvane.jobs import training
-from tickvane.models import small_trees
+from tickvane.models import long_series, series_trees
 from tickvane.models.artifacts import Artifacts
 from tickvane.models.inputs import available_features
 from tickvane.models.per_series import SeriesModels
@@ -25,9 +25,11 @@ from tickvane.models.pooled import DirectionModel
 from tickvane.models.settings import FULL_MODEL
 from tickvane.operators.curves import ranking_metrics, small_group_cutoffs
 from tickvane.operators.features import IS_HOLDOUT, IS_TRAINING, training_table
+from tickvane.operators.layout import LONG_KEY_SETTING
 from tickvane.plans import features, models
 from tickvane.plans.features_sql import FEATURE_LIST, FEATURE_ROWS, complete_rows
 from tickvane.plans.files_sql import HISTORY_INGEST
+from tickvane.session import overridden
 from tickvane.sources.store import Store
 
 
@@ -50,6 +52,12 @@ def test_a_planted_signal_is_learned_and_its_feature_ranks_first(spark):
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.input_no))
 
 
+def test_a_feature_that_decides_a_rare_label_ranks_first(spark):
+    noise = [f"rand({seed}) AS {name}" for seed, name in enumerate(FEATURES) if name != "macd"]
+    rows = spark.range(4000).selectExpr(*noise, "double(id % 25 = 0) AS macd", "int(id % 25 = 0) AS label")
+    assert DirectionModel.fit(rows, FEW_TREES).importances(spark).where("importance_rank = 1").first().feature == "macd"
+
+
 def test_a_model_without_splits_has_no_importances(spark):
     rows = training_table(history_of(spark, flat=[5] * 51)).rows
     model = DirectionModel.fit(rows.where(IS_TRAINING), FEW_TREES)
@@ -135,8 +143,8 @@ def test_retraining_serves_the_new_generation(spark, sample_dir):
 
 def test_a_stopped_retraining_leaves_the_earlier_artifacts_usable(spark, tmp_path):
     location = str(tmp_path / "served")
-    longer = history_of(spark, A=random_walk(90), B=random_walk(90, 1))
-    training.retrain(history_of(spark, A=random_walk(80)), location, FEW_TREES)
+    longer = features_of(spark, A=random_walk(90), B=random_walk(90, 1))
+    training.retrain(features_of(spark, A=random_walk(80)), location, FEW_TREES)
     with stopped_before_publishing("served"):
         training.retrain(longer, location, FEW_TREES)
     served = Artifacts(spark, location)
@@ -166,20 +174,20 @@ def test_a_replayed_model_knows_nothing_from_its_cutoff_on(spark):
     assert [(row.cutoff, row.train_rows) for row in first.collect()] == [(cutoffs[1], 2 * (before_april - 21))] * 91
 
 
-def test_small_trees_learn_an_interaction_that_holds_on_unseen_rows():
+def test_series_trees_learn_an_interaction_that_holds_on_unseen_rows():
     inputs = np.random.default_rng(0).normal(size=(6000, 4))
     inputs[:, 3] = 7
     labels = ((inputs[:, 0] > 0) != (inputs[:, 1] > 0.5)).astype(int)
-    model = small_trees.fit(inputs[:1000], labels[:1000], FULL_MODEL)
+    model = series_trees.fit(inputs[:1000], labels[:1000], np.arange(1000), FULL_MODEL)
     assert len(model["leaves"]) == 600 * 16
-    assert np.mean((small_trees.predict(model, inputs[1000:]) >= 0.5) == labels[1000:]) > 0.95
+    assert np.mean((series_trees.predict(model, inputs[1000:]) >= 0.5) == labels[1000:]) > 0.95
 
 
-def test_one_small_tree_takes_a_newton_step():
+def test_one_series_tree_takes_a_newton_step():
     inputs, labels = np.repeat([[0.0], [1.0]], 8, axis=0), np.repeat([0, 1], 8)
-    model = small_trees.fit(inputs, labels, replace(FULL_MODEL, trees=1, row_sample=1))
+    model = series_trees.fit(inputs, labels, np.arange(16), replace(FULL_MODEL, trees=1, row_sample=1))
     step = 0.03 * (8 * 0.5) / (8 * 0.25 + 1)
-    assert small_trees.predict(model, inputs[[0, -1]]) == approx(1 / (1 + np.exp([step, -step])))
+    assert series_trees.predict(model, inputs[[0, -1]]) == approx(1 / (1 + np.exp([step, -step])))
 
 
 def test_series_models_do_not_affect_each_other_and_short_series_are_reported(spark, tmp_path):
@@ -193,12 +201,18 @@ def test_series_models_do_not_affect_each_other_and_short_series_are_reported(sp
     assert [row.series_id for row in reported.collect()] == ["short"]
 
 
-def test_a_series_too_large_for_a_task_is_fitted_across_the_cluster(spark, tmp_path):
-    rows = training_table(history_of(spark, large=zigzag(400), rising=range(1, 300), small=zigzag(150, 1))).rows
-    SeriesModels.fit(rows.where(IS_TRAINING), str(tmp_path), FEW_TREES, task_rows=200)
-    loaded = SeriesModels.load(spark, str(tmp_path))
-    assert [row.series_id for row in loaded.release.read("small").collect()] == ["small"]
-    scored = loaded.score(rows.union(rows.limit(5).withColumn("series_id", F.lit("unknown"))))
+def test_a_series_gets_the_same_model_in_one_task_and_across_the_cluster(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(long_series, "SERIES_AT_ONCE", 2)
+    monkeypatch.setattr(long_series, "_TREES_PER_CHECKPOINT", 3)
+    closes = {"large": zigzag(400), "noise": random_walk(430), "rising": range(1, 300), "small": zigzag(150, 1)}
+    rows, settings = training_table(history_of(spark, **closes)).rows, replace(FULL_MODEL, trees=5)
+    in_tasks = SeriesModels.fit(rows.where(IS_TRAINING), f"{tmp_path}/whole", settings)
+    with overridden(spark, {LONG_KEY_SETTING: "200"}):
+        SeriesModels.fit(rows.where(IS_TRAINING), f"{tmp_path}/cut", settings, task_rows=200)
+    assert [row.series_id for row in Store(spark, f"{tmp_path}/cut").current().read("short").collect()] == ["small"]
+    asked = rows.union(rows.limit(5).withColumn("series_id", F.lit("unknown")))
+    scored = SeriesModels.load(spark, f"{tmp_path}/cut").score(asked, task_rows=200)
+    assert_same_rows(scored, in_tasks.score(rows), tolerance=0)
     assert scored.count() == rows.count()
-    assert accuracy_of(scored.where(IS_HOLDOUT)) > 0.9
+    assert accuracy_of(scored.where(f"{IS_HOLDOUT} AND series_id != 'noise'")) > 0.9
     assert {row.proba_up for row in scored.where("series_id = 'rising'").collect()} == {1}

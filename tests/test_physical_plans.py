@@ -2,7 +2,9 @@
 
 import pytest
 
+from tickvane.operators import samples
 from tickvane.plans import drift, features, files, indicators, logs, metrics
+from tickvane.session import materialize, overridden
 
 
 @pytest.fixture
@@ -45,8 +47,30 @@ def test_python_runs_only_where_macd_is_asked_for(explained):
     assert "Python" not in explained(features.indicator_view) + explained(features.temporal_split)
 
 
-def test_the_log_is_cut_to_its_tails_before_it_is_shuffled_by_series(explained):
-    assert "row_number(), 100, Partial" in explained(logs.log_tail)
+def test_the_log_is_cut_to_its_tails_before_its_only_shuffle(explained):
+    _, before_shuffle = explained(logs.log_tail).split("Exchange ")
+    assert "100, Partial" in before_shuffle
+
+
+def test_the_last_day_of_a_chart_reaches_the_scan(spark, explained):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThan(ts,2024-11-30T00:00)" in explained(features.indicator_view)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("plan", [drift.pooled_feature_drift, drift.quantile_edges])
+def test_large_samples_are_packed_one_run_at_a_time(spark, awkward_dir, monkeypatch, capsys, plan):
+    monkeypatch.setattr(samples, "materialize", lambda rows: rows.explain() or materialize(rows))
+    plan(spark, awkward_dir)
+    packing = capsys.readouterr().out.split("== Physical Plan ==")[1].splitlines()
+    runs = [step for step in packing if "Aggregate" in step and "_run#" in step]
+    assert runs and all("SortAggregate" in step for step in runs)
+    if plan is drift.pooled_feature_drift:
+        assert "_run#" in next(step for step in packing[packing.index(runs[-1]) :] if "Exchange" in step)
+
+
+def test_approximate_drift_gathers_no_values(explained):
+    assert "collect_list" not in explained(drift.approx_pooled_drift)
 
 
 @pytest.mark.parametrize("plan", [features.feature_alignment, features.what_if_features, metrics.run_comparison])

@@ -47,6 +47,7 @@ WITH_LARGE_PATHS = [
     features.feature_alignment,
     features.feature_refresh,
     features.what_if_features,
+    files.history_compaction,
     files.history_rejects,
     files.quote_append_only,
     metrics.cumulative_growth,

@@ -1,16 +1,18 @@
 """Stored results change all at once or not at all, and scratch data stays in the shared folder."""
 
-import os
 from types import SimpleNamespace
 
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.helpers import column, day, frame, stopped_before_publishing
+from tests.helpers import column, day, frame, rows_by_file, rows_written_since, stopped_before_publishing
 from tickvane.errors import ConcurrentWriteError, WorkspaceError
+from tickvane.operators.selection import latest
 from tickvane.session import CHECKPOINT_SETTING, fresh_location, workspace
+from tickvane.sources import stored_tables
 from tickvane.sources.formats import CSV, JSON
-from tickvane.sources.store import PeriodTable, Store, Table, export
+from tickvane.sources.store import Store
+from tickvane.sources.stored_tables import BucketedTable, KeyedTable, Table, export
 
 
 @pytest.fixture
@@ -48,15 +50,57 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     assert list(store.current().parts) == ["rows"]
 
 
-def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
-    table = PeriodTable(spark, str(tmp_path), "ts timestamp_ntz", "month")
-    table.replace(frame(spark, [(day(0),), (day(40),)], "ts timestamp_ntz"))
-    before, change = table.folders(), frame(spark, [(day(41),), (day(70),)], "ts timestamp_ntz")
-    table.merge(change, change.union)
-    assert column(table.read(), "ts") == [day(0), day(40), day(41), day(70)]
-    assert [os.path.basename(folder) for folder in table.folders() if folder in before] == ["month=2024-01-01"]
-    with pytest.raises(ValueError, match="not kept by day"):
-        PeriodTable(spark, str(tmp_path), "ts timestamp_ntz", "day").merge(change, change.union)
+def test_small_appended_parts_are_united_and_their_tokens_remembered(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_LOOSE_PARTS", 3)
+    for number in [*range(7), 0, 5]:
+        table.append(spark.range(number, number + 1), f"batch-{number}")
+        assert len(table.folders()) < 3
+    assert column(table.read(), "id", "id") == list(range(7))
+
+
+@pytest.fixture
+def keyed(spark, tmp_path) -> KeyedTable:
+    table = KeyedTable(spark, f"{tmp_path}/keyed", "id bigint", ["id"], lambda rows: latest(rows, ["id"], "revision"))
+    table.merge(spark.range(20))
+    return table
+
+
+def test_merges_write_their_own_rows_until_they_outgrow_the_base(spark, keyed, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_LOOSE_PARTS", 3)
+    before, [base] = rows_by_file(tmp_path), keyed.folders()
+    keyed.merge(spark.range(0, 1))
+    keyed.merge(spark.range(19, 21))
+    assert rows_written_since(before, tmp_path) == 3
+    keyed.merge(spark.range(20, 21))
+    assert (len(keyed.folders()), keyed.folders()[0]) == (2, base)
+    assert column(keyed.read(), "revision", "id") == [2, *[1] * 18, 3, 4]
+    keyed.merge(spark.range(1, 10))
+    keyed.merge(spark.range(1, 2))
+    assert len(keyed.folders()) == 1
+    assert column(keyed.read(), "revision", "id") == [2, 6, *[5] * 8, *[1] * 9, 3, 4]
+
+
+def test_compaction_survives_a_stop_and_removes_only_what_this_process_wrote(spark, keyed, tmp_path):
+    foreign = tmp_path / "keyed" / "data" / "1-from-another-run"
+    foreign.mkdir()
+    keyed.merge(spark.range(15, 25))
+    wanted = keyed.read().toArrow()
+    with stopped_before_publishing("keyed"):
+        keyed.compact()
+    assert_same_rows(keyed.read(), wanted)
+    assert keyed.compact() == [str(foreign)]
+    files = rows_by_file(tmp_path)
+    assert_same_rows(keyed.read(), wanted)
+    assert (sum(files.values()), foreign.exists()) == (25, True)
+    keyed.compact()
+    assert rows_by_file(tmp_path) == files
+
+
+def test_the_number_of_buckets_cannot_change(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id bigint", ["id"], 4)
+    table.replace_buckets(table.buckets_of(spark.range(9)), spark.range(9))
+    with pytest.raises(ValueError, match="not kept in 5 buckets"):
+        BucketedTable(spark, str(tmp_path), "id bigint", ["id"], 5).read_buckets([])
 
 
 @pytest.mark.parametrize("file_format", [CSV, JSON], ids=["csv", "json"])

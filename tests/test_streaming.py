@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.comparison import assert_same_rows, run_sql, sql_frame
-from tests.helpers import column, day, frame, stopped_before_publishing
+from tests.helpers import column, day, frame, rows_by_file, rows_written_since, stopped_before_publishing
 from tickvane.models.artifacts import Artifacts
 from tickvane.plans import streams_sql
 from tickvane.sources.prediction_log import PredictionLog
@@ -72,6 +72,16 @@ def test_a_batch_that_was_fully_written_is_not_applied_again(spark, awkward_dir,
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_CONFUSION_COUNTS, awkward_dir))
 
 
+def test_a_batch_of_one_quote_leaves_the_other_buckets_alone(spark, tmp_path):
+    feed = [(100 * at + series, f"S{series}", day(at), 1.0 + at, day(at)) for at in range(21) for series in range(64)]
+    job = FeatureStream(spark, str(tmp_path), buckets=8)
+    deliver(job, feed)
+    files, folders = rows_by_file(tmp_path / "carried"), set(job.carried.folders())
+    assert deliver(job, [(9000, "S0", day(21), 5.0, day(21))]).count() == 64 + 1
+    assert len(folders) - 1 == len(folders & set(job.carried.folders())) == 7
+    assert rows_written_since(files, tmp_path / "carried") < sum(files.values()) / 4
+
+
 def test_a_redelivered_quote_keeps_its_first_verdict(spark, tmp_path):
     first, second, revision = [(number, "A", day(at), 1.0, day(9)) for number, at in enumerate([1, 2, 2])]
     verdicts = deliver(QuoteScreen(spark, str(tmp_path)), [first, second], [first, revision], [second])
@@ -81,6 +91,7 @@ def test_a_redelivered_quote_keeps_its_first_verdict(spark, tmp_path):
 def test_a_redelivered_record_counts_once_and_a_late_one_on_its_own_day(spark, tmp_path):
     recent, late = [(number, "A", day(at), None, None, 1, None, None, None) for number, at in enumerate([300, 1])]
     assert column(deliver(ClassCountStream(spark, str(tmp_path)), [recent], [late, recent]), "records", "day") == [1, 1]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_redelivered_upload_is_stored_once(spark, tmp_path):
