@@ -45,6 +45,17 @@ def nested_page(texts: list[str], number: int) -> str:
     return f"<div><ul><li><a href=/x>{prose(4, number)}</a></ul>{content}<div>{comments}</div></div>"
 
 
+def page_with_teasers(texts: list[str], number: int) -> str:
+    teasers = "".join(f"<article><p>{prose(20, 8000 + 10 * number + n)}</p></article>" for n in range(3))
+    return f"<div><div class=post-header><h1>{texts[0]}</h1></div>{paragraphs(texts[1:])}</div>{teasers}"
+
+
+def page_inside_a_form(texts: list[str], number: int) -> str:
+    reply, aside = prose(500, 6000 + number), prose(20, 6500 + number)
+    story = f"<article><h1>{texts[0]}</h1>{paragraphs(texts[1:])}<article><p>{reply}</p></article></article>"
+    return f"<form><div class='layout sidebar-left'>{story}<aside>{aside}</aside></div></form>"
+
+
 def extracted(spark, rows: list[tuple], **options) -> list[tuple]:
     result = extract_main_text(with_clashes(frame(spark, rows, PAGES), "host", "text"), ExtractionSettings(**options))
     return sorted(((row.page_id, row.text) for row in result.collect()), key=str)
@@ -106,7 +117,7 @@ def test_copies_and_shared_passages_are_not_taken_for_template(spark):
     assert extracted(spark, rows) == expected(articles)
 
 
-@pytest.mark.parametrize("layout", [marked_page, nested_page])
+@pytest.mark.parametrize("layout", [marked_page, nested_page, page_with_teasers, page_inside_a_form])
 def test_furniture_that_never_repeats_is_told_by_its_markup(spark, layout):
     articles = {number: article(number) for number in range(8)}
     rows = [(n, f"http://host{min(n, 1)}.test", layout(texts, n)) for n, texts in articles.items()]

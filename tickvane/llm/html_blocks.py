@@ -5,9 +5,6 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-# What the markup says that an element is: furniture such as a menu, nothing, the main part, or an article.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
-
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <[!?][^>]*>?
@@ -33,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# Words that make a header the article's own, as in "post-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes that describe an element without saying what it is, such as "has-sidebar".
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -43,7 +42,11 @@ class Block(NamedTuple):
     text: str
     # The tags since the previous block, separated by spaces.
     tags: str
-    region: int
+    # How many enclosing elements look like furniture, such as menus; whether one is the page's main part; and the
+    # number of the enclosing article element, or 0.
+    furniture: int
+    in_main: bool
+    article: int
     # The element that holds the text, and a name for its place that is equal on all pages of one layout.
     element: str
     slot: str
@@ -59,10 +62,12 @@ class _Element(NamedTuple):
     name: str
     token: str
     number: int
-    region: int
-    in_link: bool
     # The depth of the nearest block-level element, which may be this one.
     block_depth: int
+    in_link: bool
+    furniture: int
+    in_main: bool
+    article: int
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -86,7 +91,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [_Element("", "", 0, UNMARKED, False, 0)]
+        self._stack = [_Element("", "", 0, 0, in_link=False, furniture=0, in_main=False, article=0)]
         self._open_names: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags: list[str] = []
@@ -94,7 +99,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         inner = self._stack[-1]
-        if inner.region != FURNITURE or self._stack[inner.block_depth].region == FURNITURE:
+        if inner.furniture <= self._stack[inner.block_depth].furniture:
             self._pieces.append(text := html.unescape(text))
             if inner.in_link:
                 self._link_size += len(text.strip())
@@ -115,9 +120,18 @@ class _Reader:
         if name not in _VOID_TAGS and not (name == "svg" and attributes.endswith("/")):
             self._elements += 1
             self._open_names[name] += 1
-            block_depth = outer.block_depth if name in _INLINE_TAGS else len(self._stack)
-            region, in_link = _region(name, values, outer.region), outer.in_link or "href" in values
-            self._stack.append(_Element(name, token, self._elements, region, in_link, block_depth))
+            is_main = "main" in (name, values.get("role"))
+            element = _Element(
+                name,
+                token,
+                self._elements,
+                block_depth=outer.block_depth if name in _INLINE_TAGS else len(self._stack),
+                in_link=outer.in_link or "href" in values,
+                furniture=0 if is_main else outer.furniture + _is_furniture(name, values, outer),
+                in_main=is_main or outer.in_main,
+                article=self._elements if name == "article" else outer.article,
+            )
+            self._stack.append(element)
 
     def close(self, name: str) -> None:
         if name not in _INLINE_TAGS:
@@ -142,7 +156,9 @@ class _Reader:
                 Block(
                     text=text,
                     tags=" ".join(self._tags),
-                    region=own.region,
+                    furniture=own.furniture,
+                    in_main=own.in_main,
+                    article=own.article,
                     element=own.name,
                     slot=f"{depth}{parent.token}{own.token}",
                     link_share=self._link_size / len(text),
@@ -155,20 +171,14 @@ class _Reader:
         self._pieces, self._link_size = [], 0
 
 
-def _region(name: str, attributes: dict[str, str], outer: int) -> int:
-    """What an element is, by its own markup and by that of the elements around it."""
-    if name == "main" or attributes.get("role") == "main":
-        return max(outer, MAIN)
-    if outer == FURNITURE or name in _FURNITURE_TAGS:
-        return FURNITURE
+def _is_furniture(name: str, attributes: dict[str, str], outer: _Element) -> bool:
+    """Whether an element's tag or attributes say that it is no part of an article."""
     words = {name}
     if attributes and name not in ("html", "body"):
         if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-            return FURNITURE
+            return True
         labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
         names = " ".join(label for label in labels if not label.startswith(_DESCRIPTIVE_PREFIXES))
         words.update(part.lower() for part in _NAME_PARTS.findall(names))
-    # A header inside the content holds the article's own title.
-    if not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and outer == UNMARKED):
-        return FURNITURE
-    return ARTICLE if name == "article" else outer
+    is_site_header = "header" in words and words.isdisjoint(_ARTICLE_WORDS) and not (outer.in_main or outer.article)
+    return is_site_header or name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)

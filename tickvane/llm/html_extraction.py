@@ -10,7 +10,7 @@ which still shows the host's template.
 """
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.llm.frames import map_texts
-from tickvane.llm.html_blocks import ARTICLE, UNMARKED, Block, blocks_of
+from tickvane.llm.html_blocks import Block, blocks_of
 from tickvane.llm.suffix_array import SharedRuns
 from tickvane.llm.url_filter import host_of
 from tickvane.operators.joins import attach
@@ -74,7 +74,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
             yield pa.record_batch(columns, names=[field.split()[0] for field in _RESULT.split(", ")])
 
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html", F.xxhash64(host_of("url")).alias("host"))
-    rows = rows.withColumn("draw", F.xxhash64("page_id", "url"))
+    rows = rows.withColumn("draw", F.xxhash64("page_id", "url", "html"))
     groups = F.ceil(F.count("*") / settings.group_pages).alias("groups")
     large_hosts = materialize(rows.groupBy("host").agg(groups).where("groups > 1"))
     return (
@@ -116,28 +116,37 @@ def template_blocks(pages: list[list[Block]], settings: ExtractionSettings) -> l
     evidence = repeated & witnesses[page_of]
     in_slot = np.bincount(slots, sizes * witnesses[page_of])
     template_slots = np.bincount(slots, sizes * evidence) >= settings.template_share * in_slot
-    needed = np.array([_BEYOND_CHANCE if block.region == ARTICLE else 1 for block in blocks])
+    needed = np.array([_BEYOND_CHANCE if block.article else 1 for block in blocks])
     rotating = repeated & template_slots[slots] & (np.bincount(slots, evidence)[slots] >= needed)
     return np.split(everywhere | rotating, np.cumsum([len(page) for page in pages])[:-1])
 
 
 def _article(blocks: list[Block], unique: list[int]) -> list[int]:
-    """Those of the ``unique`` blocks that the markup does not place outside the article."""
-    prose = [at for at in unique if blocks[at].link_share < _MOSTLY or blocks[at].element == "h1"]
-    best_region = max([UNMARKED, *(blocks[at].region for at in prose)])
-    prose = [at for at in prose if blocks[at].region == best_region]
+    """Those of the ``unique`` blocks that the markup does not place outside the article.
+
+    The article is the article element that holds the title or the largest body of text. Failing that, it is the
+    smallest element that holds both.
+    """
+    prose = _prose(blocks, unique)
     titles = [at for at in prose if blocks[at].element == "h1"]
-    if best_region == ARTICLE or not titles:
+    bodies = defaultdict(list)
+    for at in prose:
+        if blocks[at].element != "h1":
+            bodies[blocks[at].parent, blocks[at].slot].append(at)
+    if not bodies:
         return prose
+    body = blocks[max(bodies.values(), key=lambda members: sum(len(blocks[at].text) for at in members))[0]]
 
-    # No element is declared the article, so it is the smallest that holds the title and the largest body of text.
-    bodies: Counter[tuple[int, str]] = Counter()
-    for at in prose:
-        bodies[blocks[at].parent, blocks[at].slot] += len(blocks[at].text) * (blocks[at].element != "h1")
-    _, slot = max(bodies, key=bodies.__getitem__)
-    body = [at for at in prose if blocks[at].slot == slot]
-    first, last = min(titles[0], body[0]), max(titles[0], body[-1])
-    depth = min([blocks[body[0]].parent_depth, *(block.shared_depth for block in blocks[first + 1 : last + 1])])
+    titled = [blocks[at].article for at in titles if blocks[at].article]
+    if article := titled[0] if titled and body.article not in titled else body.article:
+        inside = [at for at in prose if blocks[at].article == article]
+        return inside if titled else [at for at in titles if at < inside[0]][-1:] + inside
+    if not titles:
+        return prose
+
+    held = [titles[0], *(at for at in prose if blocks[at].slot == body.slot)]
+    first, last = min(held), max(held)
+    depth = min(body.parent_depth, *(block.shared_depth for block in blocks[first + 1 : last + 1]))
     while first > 0 and blocks[first].shared_depth >= depth:
         first -= 1
     while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
@@ -145,6 +154,18 @@ def _article(blocks: list[Block], unique: list[int]) -> list[int]:
     return [at for at in prose if first <= at <= last]
 
 
+def _prose(blocks: list[Block], unique: list[int]) -> list[int]:
+    """Those of the ``unique`` blocks that are neither links nor furniture, nor outside a declared main part.
+
+    If a page seems to be all furniture, title included, that only describes its wrapper, such as a page-wide form.
+    """
+    texts = [at for at in unique if blocks[at].link_share < _MOSTLY or blocks[at].element == "h1"]
+    levels = (blocks[at].furniture for at in texts if blocks[at].element == "h1" or not blocks[at].furniture)
+    wrappers = min(levels, default=0)
+    texts = [at for at in texts if blocks[at].furniture == wrappers]
+    return [at for at in texts if blocks[at].in_main] or texts
+
+
 def _parse(pages: list[bytes]) -> list[bytes]:
     """The blocks of each page, compressed for the shuffle."""
     compress = zstandard.ZstdCompressor(level=1).compress
