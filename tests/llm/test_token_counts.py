@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -49,3 +50,17 @@ def test_a_public_vocabulary_on_odd_rows(spark, model_path):
     counts = [row["n_tokens"] for row in records(count_tokens(docs, model_path))]
     assert counts == [len(unigram.tokenize(model.normalize(text))) if text else 0 for text in texts]
     assert count_tokens(documents(spark, []), model_path).collect() == []
+
+
+def test_a_unigram_model_file_gives_the_counts_of_its_own_encoder(spark, model_path, tmp_path):
+    proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    proto.ParseFromString(Path(model_path).read_bytes())
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    # Few distinct scores make ties common.
+    for number, piece in enumerate(proto.pieces):
+        piece.score = -len(piece.piece) - number % 3
+    (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
+    texts = [prose(300, seed).replace(" ", "", 200) + " together 𓀀𓀀  é" for seed in range(100)]
+    encoded = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString()).encode(texts)
+    counted = count_tokens(documents(spark, list(enumerate(texts))), tmp_path / "unigram.model")
+    assert [row.n_tokens for row in counted.collect()] == list(map(len, encoded))
