@@ -17,8 +17,6 @@ ALPHABET = string.ascii_letters + string.digits + "+/_.=-"
 _END = len(ALPHABET)
 _CODES = {letter: code for code, letter in enumerate(ALPHABET)}
 _EDGES = {letter: "a" if letter.isalnum() else letter for letter in ALPHABET}
-# Added to every count, so that a character which a state never saw is unlikely but possible.
-_PSEUDO_COUNT = 0.05
 
 
 class FormatAutomaton(NamedTuple):
@@ -62,7 +60,9 @@ def infer_format(examples: Iterable[str], significance: float = 0.01) -> FormatA
             _fold(partner, state)
         else:
             numbers[state] = len(numbers)
-    counts = np.array([state.counts for state in numbers]) + _PSEUDO_COUNT
+    counts = np.array([state.counts for state in numbers])
+    # Witten-Bell smoothing: the more different characters a state has seen, the likelier is one that it has not.
+    counts += (counts > 0).mean(axis=1, keepdims=True)
     moves = [{edge: numbers[child] for edge, child in state.moves.items()} for state in numbers]
     return FormatAutomaton(moves, np.log(counts / counts.sum(axis=1, keepdims=True)).tolist())
 
