@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.functions.classification import rise_label
-from tickvane.functions.indicators import FEATURES, LONG_AVERAGE_ROWS, feature_formulas, is_complete, rsi_zone
+from tickvane.functions.indicators import FEATURES, LONG_AVERAGE_ROWS, decay, feature_formulas, is_complete, rsi_zone
 from tickvane.functions.values import wall_clock
 from tickvane.operators.indicators import gaps, recent_closes, trend_columns, with_recent_closes, with_trends
 from tickvane.operators.timeline import Reach, Running, Timeline
@@ -73,12 +73,25 @@ def training_table(history: Timeline, *, cutoff: date | None = None) -> Timeline
 
 
 def latest_features(history: Timeline) -> DataFrame:
-    """Each series' last complete row, with the ``last_ts`` and ``last_close`` of its history."""
-    ended = _with_neighbours(history).accumulate(
-        last_ts=Running.max("ts", Reach.ALL), last_close=Running.max(F.expr("nvl2(next_ts, NULL, close)"), Reach.ALL)
+    """Each series' last complete row, with the ``last_ts`` and ``last_close`` of its history.
+
+    A single row's trend is a weighted sum of the moves up to it, so this needs no recurrence and no Python.
+    """
+    rows = (
+        with_recent_closes(history, len(CLOSES))
+        .accumulate(row_no=Running.count())
+        .accumulate(wanted=Running.max(F.expr(f"if({is_complete(CLOSES)}, row_no, NULL)"), Reach.ALL))
+        .rows.where("wanted IS NOT NULL")
     )
-    latest = split_feature_rows(ended).where("from_end = 1")
-    return latest.rows.select(*history.keys, "ts", "last_ts", "last_close", *FEATURES)
+    figures = ["max(ts) AS last_ts", "max_by(close, ts) AS last_close"]
+    figures += [f"max({name}) FILTER (WHERE row_no = wanted) AS {name}" for name in ("ts", *CLOSES)]
+    figures += [
+        f"sum((close - close_1) * pow({decay(span)!r}D, wanted - row_no)) FILTER (WHERE row_no <= wanted) AS {name}"
+        for span, name in trend_columns().items()
+    ]
+    features = [f"{formula} AS {name}" for name, formula in feature_formulas(CLOSES, gaps()).items()]
+    latest = rows.groupBy(*history.keys).agg(*map(F.expr, figures))
+    return latest.selectExpr(*history.keys, "ts", "last_ts", "last_close", *features)
 
 
 def series_overview(history: Timeline) -> DataFrame:
