@@ -9,16 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickvane.sources.tables import SCHEMAS, table_path
-
 
 @cache
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a query over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql).arrow())
 
 
