@@ -6,13 +6,11 @@ import re
 import zlib
 from collections import Counter
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.test_neighbours import brute_force, matches
 from tests.llm.test_simhash import plain_fingerprint
 from tickvane.llm import plans, plans_sql
@@ -51,10 +49,7 @@ def test_similar_vectors_reach_their_recall(spark, sample_dir):
 
 
 def test_benchmark_overlap_matches_its_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(table_path(sample_dir, name)).create_view(name)
-        wanted = pa.table(connection.sql(plans_sql.BENCHMARK_OVERLAP).arrow())
+    wanted = run_sql(plans_sql.BENCHMARK_OVERLAP, sample_dir)
     assert any(wanted["contaminated"].to_pylist())
     assert_same_rows(plans.benchmark_overlap(spark, sample_dir), wanted)
 
