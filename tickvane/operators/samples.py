@@ -126,7 +126,8 @@ class Samples:
         run_count = tasks * max(1, math.ceil(total / tasks / RUN_ROWS))
         run = F.pmod(F.xxhash64(*timeline.keys, F.expr(f"row_no div {_POOLED_STRETCH}")), F.lit(run_count))
         dealt = rows.withColumn("_run", run.cast("int")).repartitionById(tasks, "_run")
-        return cls(("feature",), None, _one_at_a_time(_pack(dealt, ["_run"], columns, current)), len(columns))
+        runs = _pack(dealt, ["_run"], columns, current)
+        return cls(("feature",), None, materialize(runs) if run_count == tasks else _one_at_a_time(runs), len(columns))
 
     def edges(self, bins: int = stability.BINS) -> DataFrame:
         """Per group: ``baseline_rows``, ``quantiles`` from minimum to maximum, and the distinct ones as ``edges``."""
