@@ -116,8 +116,9 @@ class VectorIndex:
         block_rows = self.settings.block_rows
         # Neighbouring leaves form a cell, so that a query is sent to their rows once.
         cell_of = ((np.cumsum(self.leaf_rows) - self.leaf_rows) // block_rows).astype(np.int32)
-        routes = self._routes(cell_of.tolist(), k, leaf_visits)
-        routed = materialize(_distinct(queries, self.dimensions).withColumn("routes", routes))
+        # Traversal costs far more than the bytes of a query suggest, so adaptive execution must not merge these tasks.
+        spread = _distinct(queries, self.dimensions).repartition(queries.sparkSession.sparkContext.defaultParallelism)
+        routed = materialize(spread.withColumn("routes", self._routes(cell_of.tolist(), k, leaf_visits)))
         visits = routed.select("vec_id", "vector", F.inline("routes"))
 
         # A crowded cell splits its rows into parts and a popular one its queries into lanes; each part meets each lane.
