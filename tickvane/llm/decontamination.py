@@ -54,7 +54,8 @@ def find_contamination(
     shared with any item. Null texts have no words, on either side. An item without an id is matched but not listed.
     Repeated documents stay repeated, and an empty benchmark hits nothing.
     """
-    return unpacked(_scanned(docs, benchmark, settings), **{name: F.col("found")[name] for name in _FINDINGS})
+    scanned = _scanned(docs, benchmark, settings, cut=False)
+    return unpacked(scanned, **{name: F.col("found")[name] for name in _FINDINGS})
 
 
 def decontaminate(
@@ -64,29 +65,28 @@ def decontaminate(
 
     Rows without a hit stay exactly as they are. If there is a column ``n_chars``, it follows a changed text.
     """
-    found, text = F.col("found"), F.col("row.text")
-    kept = _scanned(docs, benchmark, settings).where(found["n_hit"] <= settings.max_coverage * found["n_words"])
-    is_hit = found["n_hit"] > 0
-    cut = map_texts(lambda *lists: list(map(_without, *lists)), "binary", F.when(is_hit, text), found["spans"])
-    kept = kept.withColumn("cut", cut.cast("string"))
-    changes = {"text": F.when(is_hit, F.col("cut")).otherwise(text)}
+    found = F.col("found")
+    scanned = _scanned(docs, benchmark, settings, cut=True)
+    kept = scanned.where(found["n_hit"] <= settings.max_coverage * found["n_words"])
+    rest = found["rest"].cast("string")
+    changes = {"text": F.coalesce(rest, "row.text")}
     if "n_chars" in docs.columns:
-        size = F.length("cut").cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(is_hit, size).otherwise(F.col("row.n_chars"))
+        changes["n_chars"] = F.coalesce(F.length(rest).cast(docs.schema["n_chars"].dataType), "row.n_chars")
     return unpacked(kept, **changes)
 
 
-def _scanned(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
-    """The packed documents with the struct ``found``."""
+def _scanned(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings, *, cut: bool) -> DataFrame:
+    """The packed documents with the struct ``found``. If ``cut``, its ``rest`` is what remains of a text with hits."""
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     [(size,)] = items.agg(F.sum(F.length("text") + 1)).collect()
     parts = (size or 0) // settings.part_bytes + 1
     fields = ", ".join(f"{name}: {kind}" for name, kind in _FINDINGS.items())
-    rows = packed(docs, found=F.lit(None).cast(f"struct<{fields}>"))
+    found_type = f"struct<{fields}, rest: binary>"
+    rows = packed(docs, found=F.lit(None).cast(found_type))
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         automaton = SuffixAutomaton([(item_id, _words(bytes(text))) for item_id, text in own], settings.window)
-        found = map_texts(partial(_scan, automaton), f"struct<{fields}>", "row.text", F.col("found"))
+        found = map_texts(partial(_scan, automaton, cut and part == parts - 1), found_type, "row.text", F.col("found"))
         rows = (materialize(rows) if part else rows).withColumn("found", found)
     return rows
 
@@ -95,8 +95,8 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISE).split()
 
 
-def _scan(automaton: SuffixAutomaton, texts: list[bytes], earlier: list[dict | None]) -> list[tuple]:
-    """The ``_FINDINGS`` of each text, united with those from earlier parts of the benchmark."""
+def _scan(automaton: SuffixAutomaton, cut: bool, texts: list[bytes], earlier: list[dict | None]) -> list[tuple]:
+    """The fields of ``found`` for each text, united with those from earlier parts of the benchmark."""
     results = []
     for text, before in zip(texts, earlier, strict=True):
         words = _words(text)
@@ -106,7 +106,8 @@ def _scan(automaton: SuffixAutomaton, texts: list[bytes], earlier: list[dict | N
             spans += [(span["start"], span["end"]) for span in before["spans"]]
             item_ids.update(before["item_ids"])
         spans = _merged(spans)
-        results.append((len(words), sum(end - start for start, end in spans), longest, sorted(item_ids), spans))
+        hit, rest = sum(end - start for start, end in spans), _without(text, spans) if cut and spans else None
+        results.append((len(words), hit, longest, sorted(item_ids), spans, rest))
     return results
 
 
@@ -120,8 +121,8 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _without(text: bytes, spans: list[dict]) -> bytes:
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     places = [word.span() for word in _WORD.finditer(text)]
-    starts = [0, *(places[span["end"] - 1][1] for span in spans)]
-    ends = [*(places[span["start"]][0] for span in spans), len(text)]
+    starts = [0, *(places[end - 1][1] for _, end in spans)]
+    ends = [*(places[start][0] for start, _ in spans), len(text)]
     return GAP.encode().join(text[start:end] for start, end in zip(starts, ends, strict=True))
