@@ -94,6 +94,7 @@ def test_support_counts_the_distinct_pages_that_share_a_run(pages, length):
     [
         ("<p>a<b>b</b>\n\t c<br>d<p>e", ["ab c d", "e"]),
         ("<P title='1>2'>&lt;b&gt; &amp;amp; &#233;&#x1F600;</P>", ["<b> &amp; é😀"]),
+        pytest.param(f"&#{'9' * 5000};", ["\ufffd"], id="overlong reference"),
         ("1 < 2<!-- <p>no -->!<STYLE>p{}</style ><script>never closed<p>no", ["1 < 2!"]),
         ("</div>a<span hidden>no</span><hr>b<table><tr><td>c<td>d</table><a href='", ["a", "b", "c", "d"]),
     ],
@@ -110,6 +111,13 @@ def test_repetition_alone_reveals_the_template_of_each_host(spark, group_pages):
     assert extracted(spark, rows, group_pages=group_pages) == expected(articles)
 
 
+def test_a_margin_that_only_two_pages_share_goes_but_a_quotation_stays(spark):
+    articles = {n: article(n) + [prose(30, 1)] * (n < 2) for n in range(9)}
+    margins = {n: f"<div class=m>{prose(9, 2)}</div>" * (n < 2) for n in articles}
+    rows = [(n, "http://small.test/", bare_page(texts, n) + margins[n]) for n, texts in articles.items()]
+    assert extracted(spark, rows) == expected(articles)
+
+
 def test_copies_and_shared_passages_are_not_taken_for_template(spark):
     articles = {n: article(n) + [prose(30, 1)] * (n % 4 == 0) for n in range(12)}
     articles |= {n: article(99) for n in range(12, 60)} | {n: [*article(99), f"edit{n}"] for n in range(60, 120)}

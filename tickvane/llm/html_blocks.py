@@ -13,6 +13,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Numeric references so long that Python refuses to read them.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -73,7 +75,7 @@ class _Element(NamedTuple):
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a whole page, in order. Any text is accepted: stray end tags are ignored, missing ones implied."""
     reader = _Reader()
-    parts = _MARKUP.split(page)
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", page))
     reader.add_text(parts[0])
     for closes, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
         if closes:

@@ -32,7 +32,8 @@ from tickvane.session import materialize
 _RESULT = "page_id bigint, url string, text string, repeated_blocks bigint, marked_blocks bigint"
 # The share of a block's words that runs must cover, and the share of link text that makes a block a menu entry.
 _MOSTLY = 0.8
-# A page with a smaller share of words of its own is a copy of others, and says nothing about the template.
+# A page with a smaller share of unique words is a copy of others, and says nothing about the template. A slot with a
+# smaller share of all unique words is not where the articles stand.
 _OWN_WORDS = 0.1
 # Fewer pages than this may share a sentence of their articles by chance.
 _BEYOND_CHANCE = 4
@@ -42,9 +43,11 @@ _BEYOND_CHANCE = 4
 class ExtractionSettings:
     """What counts as boilerplate, and how much of a host is compared at once.
 
-    A run must have ``run_tokens`` tokens. A block that such runs cover is template if ``template_share`` of the pages
-    have it, or if that share of all text in its slot of the layout is repeated, as with rotating adverts. A group holds
-    about ``group_pages`` pages, and is closed early once it has ``group_bytes`` of text.
+    A run must have ``run_tokens`` tokens. Articles share passages too, so a block that runs cover is kept if it stands
+    where the host's articles do: in a declared article, or in a slot of the layout with much unique text. Even there it
+    goes if ``template_share`` of the pages have it, or that share of its slot is repeated, as with rotating adverts.
+
+    A group holds about ``group_pages`` pages, and is closed early once it has ``group_bytes`` of text.
     """
 
     run_tokens: int = 8
@@ -116,9 +119,11 @@ def template_blocks(pages: list[list[Block]], settings: ExtractionSettings) -> l
     evidence = repeated & witnesses[page_of]
     in_slot = np.bincount(slots, sizes * witnesses[page_of])
     template_slots = np.bincount(slots, sizes * evidence) >= settings.template_share * in_slot
-    needed = np.array([_BEYOND_CHANCE if block.article else 1 for block in blocks])
-    rotating = repeated & template_slots[slots] & (np.bincount(slots, evidence)[slots] >= needed)
-    return np.split(everywhere | rotating, np.cumsum([len(page) for page in pages])[:-1])
+    rotating = template_slots & (np.bincount(slots, evidence) >= _BEYOND_CHANCE)
+    marginal = np.bincount(slots, unique) < _OWN_WORDS * unique.sum()
+    declared = np.array([bool(block.article) or block.element == "h1" for block in blocks], bool)
+    is_template = everywhere | repeated & (rotating[slots] | marginal[slots] & ~declared)
+    return np.split(is_template, np.cumsum([len(page) for page in pages])[:-1])
 
 
 def _article(blocks: list[Block], unique: list[int]) -> list[int]:
