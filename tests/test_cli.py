@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.helpers import column, day, frame, quotes_of, random_walk
+from tests.helpers import column, day, frame, quotes_of, random_walk, stopped_before_publishing
 from tickvane.cli import main
 from tickvane.jobs.log_archive import LogArchive
 from tickvane.operators.log_reports import RECORD_COLUMNS
@@ -76,6 +76,18 @@ def test_a_correction_reaches_predictions_and_a_chosen_chart(spark, model_locati
     assert (chart.columns[3:], column(chart, "ts")) == (["close", "macd"], [day(24), day(25), day(26)])
 
 
+def test_a_stopped_daily_update_is_completed_without_logging_twice(spark, tmp_path):
+    files, feed, requests, root = (str(tmp_path / name) for name in ("B.csv", "feed", "requests", "root"))
+    (tmp_path / "B.csv").write_text("Data,Último\n1.2.2024,7", encoding="utf-8")
+    quotes_of(spark, A=random_walk(60)).write.parquet(feed)
+    frame(spark, [(1, "A", day(60), 55.5, day(60), None)], SCHEMAS["manual_quotes"]).write.parquet(requests)
+    with stopped_before_publishing("/dashboard/"):
+        run("update-all", files=files, quotes=feed, requests=requests, output=root, trees=1)
+    run("update-all", files=files, quotes=feed, requests=requests, output=root, trees=1)
+    assert column(PredictionLog(spark, f"{root}/log").read(), "close") == [55.5]
+    assert column(Store(spark, f"{root}/dashboard").current().read("headline"), "last_close", "series_id") == [55.5, 7]
+
+
 def test_an_exported_log_reads_back_and_can_be_archived(spark, awkward_dir, tmp_path, capsys):
     first, second, archive = (str(tmp_path / name) for name in ("first", "second", "archive"))
     run("import-log", files=table_path(awkward_dir, "log_files"), log=first)

@@ -17,8 +17,9 @@ _BUSIEST_KEYS = 4096
 _LANES = 16_384
 
 
-def _can_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+def can_broadcast(spark: SparkSession, rows: int, row_bytes: int = _NARROW_ROW_BYTES) -> bool:
+    """Whether this many rows are few enough to send to every executor."""
+    return rows * row_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
 def attach(
@@ -37,7 +38,7 @@ def attach(
     are small they are broadcast. Otherwise the busiest keys are spread over lanes by the column
     ``spread_by`` of ``rows``, and only their facts are repeated for each lane.
     """
-    if _can_broadcast(rows.sparkSession, fact_count * fact_bytes):
+    if can_broadcast(rows.sparkSession, fact_count, fact_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
 
     busiest = _lanes_per_key(rows, keys)
@@ -66,7 +67,7 @@ def narrowed_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     If those keys are too many to broadcast, all rows stay: a shuffle would cost more than it saves.
     """
     wanted = others.select(*keys).distinct()
-    if _can_broadcast(rows.sparkSession, wanted.count() * _NARROW_ROW_BYTES):
+    if can_broadcast(rows.sparkSession, wanted.count()):
         return rows.join(F.broadcast(wanted), list(keys), "left_semi")
     return rows
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickvane.operators.joins import attach
+from tickvane.operators.joins import can_broadcast
 from tickvane.sources.files import Location
 from tickvane.sources.formats import PARQUET, Format
 from tickvane.sources.store import Release, Store, new_part_name
@@ -141,11 +141,10 @@ class KeyedTable(StoredRows):
         if not pending:
             return base
         changes = self._read(release, pending)
-        changed, count = changes.select(self._keys), changes.count()
-        untouched, touched = (
-            attach(base, changed, self._keys, fact_count=count, spread_by=self._keys[-1], how=how)
-            for how in ("left_anti", "left_semi")
-        )
+        if not can_broadcast(self.spark, changes.count()):
+            return self._conform(self._combine(base.unionByName(changes)))
+        changed = F.broadcast(changes.select(self._keys))
+        untouched, touched = (base.join(changed, self._keys, how) for how in ("left_anti", "left_semi"))
         return self._conform(untouched.unionByName(self._combine(touched.unionByName(changes))))
 
     def _write(self, release: Release, kind: str, rows: DataFrame, instead_of: Iterable[str] = ()) -> None:
