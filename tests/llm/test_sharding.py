@@ -61,3 +61,13 @@ def test_written_files_hold_consecutive_slots_and_all_texts(spark, tmp_path):
     assert len(files) == 8
     assert all(set(np.diff(file["slot"])) == {1} for file in files)
     assert sorted(row for file in files for row in zip(file["doc_id"], file["text"], strict=True)) == rows
+
+
+def test_numbering_reads_only_ids_and_shuffles_the_rows_once(spark, sample_dir, monkeypatch, capsys):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: rows.explain() or to_arrow(rows))
+    assign_shards(docs, 4).explain()
+    _, counting, numbering = capsys.readouterr().out.split("== Physical Plan ==")
+    assert "ReadSchema: struct<doc_id:bigint>" in counting
+    assert numbering.count("- Exchange ") == numbering.count("aggregate(") == 1

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvane.functions.values import computed_once
 from tickvane.llm.frames import content_hash, packed, unpacked
 from tickvane.llm.hashing import scramble
 
@@ -117,7 +118,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     if crowded:
         piece_bits = max(bounds.values()).bit_length()
         piece = F.when(F.col("id").isin(crowded), F.shiftright(tie_break, 64 - piece_bits)).otherwise(piece)
-    rows = rows.withColumns({"range": _bounds_up_to(F.col("id"), sorted(bounds)), "piece": piece})
+    rows = rows.select("*", computed_once(range=_bounds_up_to(F.col("id"), sorted(bounds)), piece=piece))
 
     sizes = rows.groupBy("range", "piece").count().toArrow().sort_by([("range", "ascending"), ("piece", "ascending")])
     counts = sizes["count"].to_numpy()
