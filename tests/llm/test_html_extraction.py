@@ -8,10 +8,14 @@ from hypothesis import strategies as st
 from tests.helpers import frame
 from tests.llm.corpora import prose, with_clashes
 from tickvane.llm.html_blocks import blocks_of
-from tickvane.llm.html_extraction import ExtractionSettings, extract_main_text
+from tickvane.llm.html_extraction import ExtractionSettings, article_blocks, extract_main_text, template_blocks
 from tickvane.llm.suffix_array import SharedRuns, suffix_array
 
 PAGES = "page_id bigint, url string, html string"
+SOUP = [
+    *(f"<{end}{name}>" for end in ("", "/") for name in "a article br div h1 h2 li main nav p script".split()),
+    *["<a href=x>", "<", ">", "<!--", "&#", '="', "word ", "other words"],
+]
 
 
 def article(seed: int) -> list[str]:
@@ -56,6 +60,12 @@ def page_inside_a_form(texts: list[str], number: int) -> str:
     return f"<form><div class='layout sidebar-left'>{story}<aside>{aside}</aside></div></form>"
 
 
+def table_page(texts: list[str], number: int) -> str:
+    margin, reply = prose(10, 4000 + number), prose(10, 4500 + number)
+    story = f"<h2>{texts[0]}</h2><div>{'<br><br>'.join(texts[1:])}</div>"
+    return f"<table><tr><td>{margin}<td>{story}</tr><tr><td>{reply}</table>"
+
+
 def extracted(spark, rows: list[tuple], **options) -> list[tuple]:
     result = extract_main_text(with_clashes(frame(spark, rows, PAGES), "host", "text"), ExtractionSettings(**options))
     return sorted(((row.page_id, row.text) for row in result.collect()), key=str)
@@ -93,6 +103,7 @@ def test_support_counts_the_distinct_pages_that_share_a_run(pages, length):
     ("markup", "texts"),
     [
         ("<p>a<b>b</b>\n\t c<br>d<p>e", ["ab c d", "e"]),
+        ("a<br/> <br>b<br>c<br>d", ["a", "b c d"]),
         ("<P title='1>2'>&lt;b&gt; &amp;amp; &#233;&#x1F600;</P>", ["<b> &amp; é😀"]),
         pytest.param(f"&#{'9' * 5000};", ["\ufffd"], id="overlong reference"),
         ("1 < 2<!-- <p>no -->!<STYLE>p{}</style ><script>never closed<p>no", ["1 < 2!"]),
@@ -125,13 +136,23 @@ def test_copies_and_shared_passages_are_not_taken_for_template(spark):
     assert extracted(spark, rows) == expected(articles)
 
 
-@pytest.mark.parametrize("layout", [marked_page, nested_page, page_with_teasers, page_inside_a_form])
+@pytest.mark.parametrize("layout", [marked_page, nested_page, page_with_teasers, page_inside_a_form, table_page])
 def test_furniture_that_never_repeats_is_told_by_its_markup(spark, layout):
     articles = {number: article(number) for number in range(8)}
     rows = [(n, f"http://host{min(n, 1)}.test", layout(texts, n)) for n, texts in articles.items()]
     assert extracted(spark, rows) == expected(articles)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=30).map("".join), min_size=1, max_size=4))
+def test_any_tag_soup_yields_some_of_its_blocks_in_order(pages):
+    parsed = list(map(blocks_of, pages))
+    for blocks, is_template in zip(parsed, template_blocks(parsed, ExtractionSettings()), strict=True):
+        unique = np.flatnonzero(~is_template).tolist()
+        kept = article_blocks(blocks, unique)
+        assert kept == sorted(set(kept) & set(unique))
+
+
 def test_odd_pages(spark):
     long = prose(400_000, 1)
     rows = [(1, None, None), (2, "", ""), (3, "x", "<div>" * 20_000 + long), *[(None, None, "<p>twice")] * 2]

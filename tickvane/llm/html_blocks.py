@@ -27,10 +27,10 @@ _SERIAL_TAGS = frozenset("a dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
 # Words in a class, id or role that name furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Words that make a header the article's own, as in "post-header".
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -98,17 +98,23 @@ class _Reader:
         self._pieces: list[str] = []
         self._tags: list[str] = []
         self._elements = self._link_size = self._shared_depth = 0
+        self._after_break = False
 
     def add_text(self, text: str) -> None:
         inner = self._stack[-1]
         if inner.furniture <= self._stack[inner.block_depth].furniture:
             self._pieces.append(text := html.unescape(text))
+            self._after_break = self._after_break and text.isspace()
             if inner.in_link:
                 self._link_size += len(text.strip())
 
     def open(self, name: str, attributes: str) -> None:
         if name == "br":
+            # Two line breaks in a row leave a blank line, as between paragraphs.
+            if self._after_break:
+                self.end_block()
             self._pieces.append(" ")
+            self._after_break = True
         elif name not in _INLINE_TAGS:
             self.end_block()
             if self._open_names["p"]:

@@ -69,7 +69,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
             ids, urls, parsed = zip(*group, strict=True)
             texts, repeated, marked = [], [], []
             for blocks, is_template in zip(parsed, template_blocks(parsed, settings), strict=True):
-                kept = _article(blocks, np.flatnonzero(~is_template).tolist())
+                kept = article_blocks(blocks, np.flatnonzero(~is_template).tolist())
                 texts.append("\n\n".join(blocks[at].text for at in kept))
                 repeated.append(int(is_template.sum()))
                 marked.append(len(blocks) - len(kept) - repeated[-1])
@@ -126,7 +126,7 @@ def template_blocks(pages: list[list[Block]], settings: ExtractionSettings) -> l
     return np.split(is_template, np.cumsum([len(page) for page in pages])[:-1])
 
 
-def _article(blocks: list[Block], unique: list[int]) -> list[int]:
+def article_blocks(blocks: list[Block], unique: list[int]) -> list[int]:
     """Those of the ``unique`` blocks that the markup does not place outside the article.
 
     The article is the article element that holds the title or the largest body of text. Failing that, it is the
@@ -146,12 +146,13 @@ def _article(blocks: list[Block], unique: list[int]) -> list[int]:
     if article := titled[0] if titled and body.article not in titled else body.article:
         inside = [at for at in prose if blocks[at].article == article]
         return inside if titled else [at for at in titles if at < inside[0]][-1:] + inside
+    titles = titles or [at for at in prose if blocks[at].element == "h2"]
     if not titles:
         return prose
 
     held = [titles[0], *(at for at in prose if blocks[at].slot == body.slot)]
     first, last = min(held), max(held)
-    depth = min(body.parent_depth, *(block.shared_depth for block in blocks[first + 1 : last + 1]))
+    depth = min([body.parent_depth, *(block.shared_depth for block in blocks[first + 1 : last + 1])])
     while first > 0 and blocks[first].shared_depth >= depth:
         first -= 1
     while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
