@@ -87,16 +87,14 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = DEFAULT_SEED) -> Dat
     )
 
 
-def in_shard_order(sharded: DataFrame, slots_per_file: int = SLOTS_PER_FILE) -> DataFrame:
-    """Bring each stretch of ``slots_per_file`` slots of a shard into one partition, sorted by slot."""
-    stretch = F.floor(F.col("slot") / slots_per_file)
-    return sharded.repartition("shard", stretch).sortWithinPartitions("shard", "slot")
+def in_shard_order(sharded: DataFrame) -> DataFrame:
+    """The rows sorted by shard and slot, in partitions of about equal size however few shards there are."""
+    return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str, slots_per_file: int = SLOTS_PER_FILE) -> None:
-    """Write a new folder with a subfolder per shard, in which each Parquet file holds consecutive slots in order."""
-    writer = in_shard_order(sharded, slots_per_file).write.option("maxRecordsPerFile", slots_per_file)
-    writer.partitionBy("shard").parquet(path)
+    """Write a new folder with a subfolder per shard. Each file holds up to ``slots_per_file`` consecutive slots."""
+    in_shard_order(sharded).write.option("maxRecordsPerFile", slots_per_file).partitionBy("shard").parquet(path)
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
