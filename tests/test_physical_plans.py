@@ -60,7 +60,7 @@ def test_the_last_day_of_a_chart_reaches_the_scan(spark, explained):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("plan", [drift.pooled_feature_drift, drift.quantile_edges])
 def test_large_samples_are_packed_one_run_at_a_time(spark, awkward_dir, monkeypatch, capsys, plan):
-    monkeypatch.setattr(samples, "RUN_ROWS", 100)
+    monkeypatch.setattr(samples, "_ROWS_IN_MEMORY", 100)
     monkeypatch.setattr(samples, "materialize", lambda rows: rows.explain() or materialize(rows))
     plan(spark, awkward_dir)
     packing = capsys.readouterr().out.split("== Physical Plan ==")[1].splitlines()

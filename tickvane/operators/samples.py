@@ -29,8 +29,10 @@ PIVOT_BYTES = 8 * _PIVOTS + 128
 # Consecutive rows of a series that join the same pooled run.
 _POOLED_STRETCH = 1024
 
-# Spark's usual way to collect lists keeps this many groups in memory at once, and cannot spill them.
+# Spark's usual way to collect lists keeps this many groups in memory at once, and cannot spill them. It is used only
+# where they cannot hold more than this many rows together.
 _HASHED_GROUPS = 128
+_ROWS_IN_MEMORY = 1_000_000
 _SORT_BASED_AGGREGATION = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
@@ -68,7 +70,7 @@ def packed_per_key(
     layout = timeline.layout
     if timeline.long is None and layout.longest_key <= RUN_ROWS:
         rows_in_memory = min(layout.total_rows, _HASHED_GROUPS * layout.longest_key)
-        return runs if rows_in_memory <= 4 * RUN_ROWS else _one_at_a_time(runs), None
+        return runs if rows_in_memory <= _ROWS_IN_MEMORY else _one_at_a_time(runs), None
     runs = _one_at_a_time(runs)
     return runs.where("_whole"), runs.where("NOT _whole")
 
@@ -125,9 +127,12 @@ class Samples:
         tasks = task_count(rows.sparkSession, total)
         run_count = tasks * max(1, math.ceil(total / tasks / RUN_ROWS))
         run = F.pmod(F.xxhash64(*timeline.keys, F.expr(f"row_no div {_POOLED_STRETCH}")), F.lit(run_count))
-        dealt = rows.withColumn("_run", run.cast("int")).repartitionById(tasks, "_run")
-        runs = _pack(dealt, ["_run"], columns, current)
-        return cls(("feature",), None, materialize(runs) if run_count == tasks else _one_at_a_time(runs), len(columns))
+        rows = rows.withColumn("_run", run.cast("int"))
+        if total <= _ROWS_IN_MEMORY:
+            runs = materialize(_pack(rows, ["_run"], columns, current))
+        else:
+            runs = _one_at_a_time(_pack(rows.repartitionById(tasks, "_run"), ["_run"], columns, current))
+        return cls(("feature",), None, runs, len(columns))
 
     def edges(self, bins: int = stability.BINS) -> DataFrame:
         """Per group: ``baseline_rows``, ``quantiles`` from minimum to maximum, and the distinct ones as ``edges``."""
