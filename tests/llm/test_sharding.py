@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, records, with_clashes
 from tickvane.llm.sharding import FeistelPermutation, assign_shards, write_shards
+from tickvane.session import overridden
 
 
 @settings(deadline=None, database=None)
@@ -54,6 +55,16 @@ def test_an_id_that_holds_half_the_rows_is_spread_over_tasks(spark):
     assert max(Counter(task for _, task in rows).values()) < 1500
 
 
+def test_equal_rows_that_are_half_the_table_are_spread_and_keep_their_places(spark):
+    columns = ["if(id % 4 < 3, 77, id) AS doc_id", "if(id % 4 < 2, 'the same', string(id)) AS text"]
+    docs = with_clashes(spark.range(8000).selectExpr(*columns), "tie", "lane")
+    rows = records(assign_shards(docs, 3).withColumn("worker", F.spark_partition_id()))
+    assert max(Counter(row["worker"] for row in rows).values()) < 1500
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        in_one_task = assign_shards(docs, 3).select("row_number", "doc_id", "text").collect()
+    assert sorted((row["row_number"], row["doc_id"], row["text"]) for row in rows) == sorted(in_one_task)
+
+
 def test_written_files_hold_consecutive_slots_and_all_texts(spark, tmp_path):
     rows = [(number, prose(5, number)) for number in range(203)]
     write_shards(assign_shards(documents(spark, rows), 2), str(tmp_path / "shards"), slots_per_file=30)

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from tickvane.functions.values import computed_once
 from tickvane.llm.frames import content_hash, packed, unpacked
 from tickvane.llm.hashing import scramble
+from tickvane.session import materialize
 
 DEFAULT_SEED = 42
 SLOTS_PER_FILE = 50_000
 
 _FEISTEL_STEPS = 8
 _MAX_RANGES = 65_536
-_LEAST_ID, _GREATEST_ID = -(2**63), 2**63 - 1
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
+_ORDER = ["id", "tie"]
 
 
 @dataclass(frozen=True)
@@ -100,38 +102,62 @@ def write_shards(sharded: DataFrame, path: str, slots_per_file: int = SLOTS_PER_
 def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     """The packed rows with their global ``number``, and how many there are.
 
-    Ids are cut into ranges at their quantiles. Each range is ranked by one task and starts at the count of the rows
-    before it. An id that fills more than a range is cut further, by the hash that orders its rows.
+    Each lane of each range is ranked by one task, and starts at the count of the rows before it.
     """
-    spark = docs.sparkSession
-    ranges = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
-    rows = packed(docs, id=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LEAST_ID)))
-    [(quantiles,)] = rows.agg(F.percentile_approx("id", F.lit(np.linspace(0, 1, ranges + 1)), 20 * ranges)).collect()
-    bounds = Counter(quantiles or [0])
-    crowded = [bound for bound, times in bounds.items() if times > 1]
-    bounds.update(min(bound + 1, _GREATEST_ID) for bound in crowded)
-
-    tie_break = content_hash(F.col("row"))
-    piece = F.lit(0).cast("bigint")
-    if crowded:
-        piece_bits = max(bounds.values()).bit_length()
-        piece = F.when(F.col("id").isin(crowded), F.shiftright(tie_break, 64 - piece_bits)).otherwise(piece)
-    rows = rows.select("*", computed_once(range=_bounds_up_to(F.col("id"), sorted(bounds)), piece=piece))
-
-    sizes = rows.groupBy("range", "piece").count().toArrow().sort_by([("range", "ascending"), ("piece", "ascending")])
+    rows = _in_ranges(packed(docs, id=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LEAST))))
+    sizes = rows.groupBy("range", "lane").count().toArrow().sort_by([("range", "ascending"), ("lane", "ascending")])
     counts = sizes["count"].to_numpy()
     layout = sizes.drop_columns("count").append_column("first", pa.array(np.cumsum(counts) - counts))
     layout = layout.append_column("task", pa.array(np.arange(len(counts), dtype=np.int32)))
-    placed = rows.join(F.broadcast(spark.createDataFrame(layout)), ["range", "piece"])
-    rank = F.row_number().over(Window.partitionBy("task").orderBy("id", tie_break))
+    placed = rows.join(F.broadcast(docs.sparkSession.createDataFrame(layout)), ["range", "lane"])
+    rank = F.row_number().over(Window.partitionBy("task").orderBy("id", content_hash(F.col("row"))))
     numbered = placed.repartitionById(max(len(counts), 1), "task").withColumn("number", F.col("first") + rank - 1)
     return numbered, int(counts.sum())
 
 
-def _bounds_up_to(value: Column, bounds: list[int]) -> Column:
-    """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
-    table = F.lit(np.array(bounds, np.int64))
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """Add ``range`` and ``lane``, which cut the order of the rows into stretches that each fit a task.
+
+    Ranges end at the quantiles of the ids. An id that fills a range is cut further, by the hash that orders its rows,
+    and a pile of equal rows that fills one is dealt into lanes. There are at most a few cuts per shuffle partition.
+    """
+    ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    sketch = F.percentile_approx("id", F.lit(np.linspace(0, 1, ranges + 1)), 20 * ranges)
+    [(total, quantiles)] = rows.agg(F.count("*"), sketch).collect()
+    pieces = {doc_id: 2 * times - 1 for doc_id, times in Counter(quantiles or [0]).items()}
+    bounds = {(doc_id, _LEAST + 2**64 * piece // count) for doc_id, count in pieces.items() for piece in range(count)}
+
+    if crowded := [doc_id for doc_id, count in pieces.items() if count > 1]:
+        bounds |= {(min(doc_id + 1, _GREATEST), _LEAST) for doc_id in crowded}
+        is_crowded, range_rows = F.col("id").isin(crowded), total // ranges + 1
+        rows = rows.select("*", computed_once(tie=F.when(is_crowded, content_hash(F.col("row"))).otherwise(_LEAST)))
+        lanes = F.ceil(F.count("*") / range_rows).alias("lanes")
+        piles = rows.where(is_crowded).groupBy(*_ORDER).agg(lanes).where("lanes > 1").toArrow()
+        bounds |= {(pile["id"], min(pile["tie"] + step, _GREATEST)) for pile in piles.to_pylist() for step in (0, 1)}
+        rows = _in_lanes(rows, piles)
+    else:
+        rows = rows.withColumns({"tie": F.lit(_LEAST), "lane": F.lit(0)})
+    return rows.select("*", computed_once(range=_bounds_up_to(F.struct(*_ORDER), sorted(bounds))))
+
+
+def _in_lanes(rows: DataFrame, piles: pa.Table) -> DataFrame:
+    """Spread the rows of each pile over its ``lanes``; all other rows get ``lane`` 0.
+
+    Equal rows can swap places, so any deal gives the same result. It is checkpointed so that the count, the ranking and
+    every retried task see the same one.
+    """
+    if not piles.num_rows:
+        return rows.withColumn("lane", F.lit(0))
+    wanted = F.broadcast(rows.sparkSession.createDataFrame(piles))
+    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "lanes").cast("int")
+    dealt = materialize(rows.join(wanted, _ORDER).withColumn("lane", lane).drop("lanes"))
+    return rows.join(wanted, _ORDER, "left_anti").withColumn("lane", F.lit(0)).unionByName(dealt)
+
+
+def _bounds_up_to(pair: Column, bounds: list[tuple[int, int]]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``pair``, by binary search."""
+    table = F.arrays_zip(*(F.lit(values).alias(name) for name, values in zip(_ORDER, np.array(bounds, np.int64).T)))
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
     return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(table, at + step) <= value, at + step).otherwise(at)
+        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(table, at + step) <= pair, at + step).otherwise(at)
     )
