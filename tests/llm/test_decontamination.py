@@ -1,5 +1,8 @@
 """The suffix automaton against brute force, and the removal of what it finds."""
 
+from pathlib import Path
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -7,6 +10,8 @@ from tests.helpers import frame
 from tests.llm.corpora import documents, prose, records, with_clashes, words
 from tickvane.llm.decontamination import GAP, DecontaminationSettings, decontaminate, find_contamination
 from tickvane.llm.suffix_automaton import SuffixAutomaton
+from tickvane.operators.joins import BROADCAST_BYTES, BROADCAST_SETTING
+from tickvane.session import overridden, workspace
 
 BENCHMARK = "item_id bigint, text string"
 QUESTION = words(30, 1)
@@ -59,6 +64,22 @@ def test_spans_are_cut_mostly_leaked_documents_go_and_clean_ones_stay(spark):
     assert find_contamination(cleaned, benchmark).where("n_hit > 0").isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0], ids=["few findings", "many findings"])
+def test_a_divided_benchmark_cuts_the_same_spans_and_stores_no_text(spark, broadcast_bytes):
+    items = [(number, prose(15, 100 + number)) for number in range(8)]
+    texts = [f"{prose(20_000, n)} {items[n % 8][1]} {prose(9, n)} {items[n % 3][1]}" for n in range(12)]
+    rows = [*enumerate(texts), *[(0, texts[0])] * 6, (20, items[0][1]), (21, prose(50, 21)), (22, None), (23, "")]
+    docs, benchmark = with_clashes(documents(spark, rows), "digest", "earlier"), frame(spark, items, BENCHMARK)
+    before = set(Path(workspace(spark)).rglob("*"))
+    with overridden(spark, {BROADCAST_SETTING: str(broadcast_bytes)}):
+        divided = decontaminate(docs, benchmark, DecontaminationSettings(part_bytes=200))
+    stored = sum(path.stat().st_size for path in set(Path(workspace(spark)).rglob("*")) - before if path.is_file())
+    assert 0 < stored < len(texts[0])
+    assert sorted(records(divided), key=str) == sorted(records(decontaminate(docs, benchmark)), key=str)
+
+
 def test_empty_tables(spark):
+    divided = DecontaminationSettings(part_bytes=4)
+    assert decontaminate(documents(spark, []), frame(spark, [(1, "text")], BENCHMARK), divided).collect() == []
     assert decontaminate(documents(spark, [(1, "text")]), frame(spark, [], BENCHMARK)).count() == 1
     assert decontaminate(documents(spark, []), frame(spark, [(1, "text")], BENCHMARK)).collect() == []

@@ -1,8 +1,8 @@
 """Finds and removes passages of benchmark items in training documents.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, so case, punctuation and spacing
-cannot hide a passage. A match counts if it reaches the length limit ``window`` or covers a whole item. The corpus is
-never shuffled: an automaton of the items goes to the tasks, and every document streams through it.
+cannot hide a passage. A match counts if it reaches the length limit ``window`` or covers a whole item. Matching needs
+no shuffle: an automaton of the items goes to the tasks, and every document streams through it.
 """
 
 import re
@@ -10,12 +10,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.llm.frames import map_texts, packed, unpacked, utf8
 from tickvane.llm.suffix_automaton import SuffixAutomaton
-from tickvane.session import materialize
+from tickvane.operators.joins import attach
+from tickvane.session import fresh_location, materialize
 
 # Stands in for a removed span. It is a word itself, so the words on its two sides cannot join into a new match.
 GAP = " … "
@@ -29,6 +30,8 @@ _FINDINGS = {
     "item_ids": "array<string>",
     "spans": "array<struct<start: int, end: int>>",
 }
+_FOUND = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _FINDINGS.items())}, rest: binary>"
+_MEMORY_PER_JSON_BYTE = 4
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class DecontaminationSettings:
     """``window`` is the length limit in words, ``max_coverage`` the share of hit words that a document may have.
 
     One automaton holds about ``part_bytes`` of items, and takes some hundred times that in each task's memory. A larger
-    benchmark is matched part by part, in one pass over the corpus each, with the same result.
+    benchmark is matched part by part, in one pass over the corpus each, with the same result. Between passes only
+    findings are stored, never texts; they are joined to the corpus once, for the last pass.
     """
 
     window: int = 10
@@ -80,15 +84,36 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSet
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     [(size,)] = items.agg(F.sum(F.length("text") + 1)).collect()
     parts = (size or 0) // settings.part_bytes + 1
-    fields = ", ".join(f"{name}: {kind}" for name, kind in _FINDINGS.items())
-    found_type = f"struct<{fields}, rest: binary>"
-    rows = packed(docs, found=F.lit(None).cast(found_type))
-    for part in range(parts):
+
+    def scan(part: int, earlier: Column, cut: bool = False) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         automaton = SuffixAutomaton([(item_id, _words(bytes(text))) for item_id, text in own], settings.window)
-        found = map_texts(partial(_scan, automaton, cut and part == parts - 1), found_type, "row.text", F.col("found"))
-        rows = (materialize(rows) if part else rows).withColumn("found", found)
-    return rows
+        return map_texts(partial(_scan, automaton, cut), _FOUND, "row.text", earlier)
+
+    nothing = F.lit(None).cast(_FOUND)
+    if parts == 1:
+        return packed(docs).withColumn("found", scan(0, nothing, cut))
+
+    rows = packed(docs, digest=F.unhex(F.sha2(utf8("text"), 256)))
+    folder = fresh_location(docs.sparkSession, "findings")
+    for part in range(1, parts):
+        found = rows.withColumn("found", scan(part, nothing)).select("digest", "found.*")
+        found = found.where("n_hit > 0" if cut else "longest_match > 0").drop("n_words", "n_hit", "rest")
+        found.write.parquet(f"{folder}/part={part}")
+    informed = _with_earlier(rows, docs.sparkSession.read.schema(found.schema).parquet(folder))
+    return informed.withColumn("found", scan(0, F.col("earlier"), cut))
+
+
+def _with_earlier(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add ``earlier``: what all parts so far found in the text with the row's ``digest``, or null."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
+    united = F.struct(F.max("longest_match").alias("longest_match"), *lists).alias("earlier")
+    # Copies of a text have equal findings, so a group holds one row per part at most.
+    earlier = materialize(findings.distinct().groupBy("digest").agg(united))
+    [(count, width)] = earlier.agg(F.count("*"), F.ceil(F.avg(F.octet_length(F.to_json("earlier"))))).collect()
+    size = {"fact_count": count, "fact_bytes": _MEMORY_PER_JSON_BYTE * (width or 0)}
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    return attach(rows, earlier, ["digest"], spread_by="origin", how="left", **size)
 
 
 def _words(text: bytes) -> list[bytes]:
