@@ -75,6 +75,14 @@ def test_a_query_gets_all_its_neighbours_even_from_a_small_leaf(indexed):
     assert index.search(vectors.where("vec_id < 10"), 100, leaf_visits=1).count() == 1000
 
 
+def test_a_saved_index_finds_the_same_neighbours(spark, indexed, tmp_path):
+    vectors, index = indexed
+    index.save(str(tmp_path / "index"))
+    loaded, queries = VectorIndex.load(spark, str(tmp_path / "index")), vectors.where("vec_id < 40")
+    assert loaded.settings == SMALL
+    assert matches(loaded.search(queries, 5, leaf_visits=3)) == matches(index.search(queries, 5, leaf_visits=3))
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(10, [1e200, 0.0]), (10, [1e200, 0.0]), (11, [1e-200, 1e-200]), (12, [-2.0, 0.0]), (None, [1.0, 0.0])]

@@ -9,9 +9,10 @@ or its vector is null, zero, holds a null or non-finite component, or is not of
 with the same id, that with the least vector counts.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby, islice
 from typing import NamedTuple
@@ -19,12 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvane.llm.frames import bounded_sample
 from tickvane.llm.kmeans_tree import KMeansTree, fit_tree
 from tickvane.session import materialize
+from tickvane.sources.files import Location
 
 _MATCHES = "query_id bigint, vec_id bigint, leaf int, score double"
 _BLOCK = ["cell", "part", "lane"]
@@ -84,6 +86,26 @@ class VectorIndex:
         leaves, counts = (column.to_numpy() for column in rows.groupBy("leaf").count().toArrow())
         return cls(tree, rows, np.bincount(leaves, counts, len(tree.children)).astype(np.int64), dimensions, settings)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """Open what ``save`` wrote. The rows stay on storage until they are searched."""
+        saved = json.loads(Location(spark, f"{path}/tree.json").read_text())
+        tree = KMeansTree(saved["children"], [np.array(centres) for centres in saved["centres"]])
+        rows, leaf_rows = spark.read.parquet(f"{path}/rows"), np.array(saved["leaf_rows"], np.int64)
+        return cls(tree, rows, leaf_rows, saved["dimensions"], IndexSettings(**saved["settings"]))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The tree comes last, so a stopped write leaves nothing that loads."""
+        self.rows.write.parquet(f"{path}/rows")
+        saved = {
+            "children": self.tree.children,
+            "centres": [centres.tolist() for centres in self.tree.centres],
+            "leaf_rows": self.leaf_rows.tolist(),
+            "dimensions": self.dimensions,
+            "settings": asdict(self.settings),
+        }
+        Location(self.rows.sparkSession, f"{path}/tree.json").write_text(json.dumps(saved))
+
     def calibrate(self, queries: DataFrame, k: int, target_recall: float) -> Calibration:
         """Widen the visits until recall on a sample of ``queries``, less two standard errors, reaches the target."""
         usable, dimensions = _distinct(queries, self.dimensions), self.dimensions
