@@ -5,6 +5,9 @@ every remaining row gets a shard and a slot. Each stage is written as Parquet an
 executor costs only tasks of the stage that is running.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvane.llm.decontamination import decontaminate
@@ -13,7 +16,7 @@ from tickvane.llm.plans import SHARDS, moderation_chain, read_corpus_table
 from tickvane.llm.sharding import assign_shards, in_shard_order
 from tickvane.llm.simhash import drop_near_duplicates
 from tickvane.llm.toxicity import drop_toxic
-from tickvane.session import fresh_location
+from tickvane.session import build_session, fresh_location
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,13 +54,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the documents in ``sf_dir``, keeping each stage's table in the session's shared folder.
+    """The last table of ``write_stages``, with all of them kept in the session's shared folder."""
+    return write_stages(spark, sf_dir, fresh_location(spark, "corpus"))
+
 
-    Extra columns pass through all stages, and an empty table gives an empty one.
+def write_stages(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Apply ``STAGES`` to the documents in ``sf_dir``, write each result under its name, and return the last.
+
+    Extra columns pass through all stages, and an empty table gives an empty one. Nothing in ``folder`` is overwritten.
     """
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), fresh_location(spark, "corpus")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the table of each stage")
+    args, spark = parser.parse_args(argv), build_session()
+    write_stages(spark, args.tables, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
