@@ -66,3 +66,11 @@ def test_every_mixed_row_gets_a_place(tables):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, [])))
     assert (result.columns[-2:], result.count()) == (["shard", "slot"], 0)
+
+
+def test_the_command_keeps_and_counts_the_table_of_each_stage(spark, tmp_path, capsys):
+    tables = write_tables(spark, tmp_path, documents(spark, CLEAN + TOXIC + COPIES + LEAKS))
+    corpus_pipeline.main([f"--tables={tables}", f"--output={tmp_path}/out"])
+    counts = capsys.readouterr().out.splitlines()
+    assert counts[:3] == ["toxicity: 305 rows", "near_dedup: 303 rows", "decontamination: 302 rows"]
+    assert spark.read.parquet(f"{tmp_path}/out/sharding").select("shard").distinct().count() == 40
