@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
 from tests.llm.corpora import documents, prose, records, with_clashes
-from tickvane.llm.plans import TOKENIZER_FILE
+from tickvane.llm.plans import TOKENIZER_FILE, read_corpus_table
 from tickvane.llm.token_counts import PieceCounter, count_tokens, piece_scores
 
 
@@ -52,6 +52,15 @@ def test_a_public_vocabulary_on_odd_rows(spark, model_path):
     assert count_tokens(documents(spark, []), model_path).collect() == []
 
 
+def test_a_merged_vocabulary_comes_close_to_its_own_encoder(spark, model_path, sample_dir):
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    english_and_code = documents(spark, [(1, Path(random.__file__).read_text())])
+    for docs in (read_corpus_table(spark, sample_dir, "documents"), english_and_code):
+        rows = count_tokens(docs, model_path).collect()
+        encoded = sum(len(model.encode(row.text or "")) for row in rows)
+        assert sum(row.n_tokens for row in rows) == pytest.approx(encoded, rel=0.03)
+
+
 def test_a_unigram_model_file_gives_the_counts_of_its_own_encoder(spark, model_path, tmp_path):
     proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
     proto.ParseFromString(Path(model_path).read_bytes())

@@ -18,6 +18,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -80,10 +81,26 @@ class PieceCounter(dict):
 
 
 def piece_scores(model: sentencepiece.SentencePieceProcessor) -> dict[str, float]:
-    """The pieces that text can match, with their scores. Control, unknown and byte pieces are not among them."""
+    """The pieces that text can match, with their log-probabilities. Control, unknown and byte pieces are left out.
+
+    A model that was trained by merging stores only the rank of each piece. Zipf's law turns rank r of n into the
+    probability 1 / (r * H(n)), under which the best paths have about as many pieces as the merges would give.
+    """
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     ordinary = (number for number in range(len(model)) if not any(test(number) for test in special))
-    return {model.id_to_piece(number): model.get_score(number) for number in ordinary}
+    scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
+    if _is_unigram(model):
+        return scores
+    weights = 1 / np.arange(1, len(scores) + 1)
+    return dict(zip(scores, np.log(weights / weights.sum()).astype(np.float32).tolist(), strict=True))
+
+
+def _is_unigram(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank the segmentations of a text."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False
 
 
 class _TextCounter:
@@ -103,7 +120,7 @@ def count_tokens(docs: DataFrame, model_path: str | os.PathLike) -> DataFrame:
     """Add ``n_tokens`` for each whole ``text``: 0 if it is null or empty. Rows are neither merged nor dropped.
 
     ``model_path`` is a SentencePiece model on the machine that submits the job; its normaliser, pieces and scores are
-    used. The names of special tokens count as ordinary text. A model that was trained by merging is read as a unigram
-    vocabulary too, so its counts are those of the best-scoring paths and not those of its merges.
+    used. The names of special tokens count as ordinary text. Counts are exact for a unigram model. For one that was
+    trained by merging they are a close estimate, see ``piece_scores``.
     """
     return docs.withColumn("n_tokens", map_texts(_TextCounter(Path(model_path).read_bytes()), "bigint", "text"))
