@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,16 @@ def test_a_tie_goes_to_the_longer_last_piece_and_not_to_the_fewer_pieces():
     assert PieceCounter(scores, byte_fallback=False).count("abcd") == 3
 
 
+def test_a_long_unbroken_text_needs_no_table_of_paths():
+    counter, text = PieceCounter({"a": -1.0, "ab": -1.5, "b": -1.0}, byte_fallback=False), "abab??" * 20_000
+    tracemalloc.start()
+    pieces, (_, peak_bytes) = counter.count(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pieces == 3 * 20_000
+    # The matcher keeps a copy of the text, at four bytes a character.
+    assert peak_bytes < 5 * len(text)
+
+
 def test_a_public_vocabulary_on_odd_rows(spark, model_path):
     chance = random.Random(0)
     mixed = ["".join(chance.choices("the réunion  \n\t1,🙂𓀀中文▁ß", k=200)) for _ in range(40)]

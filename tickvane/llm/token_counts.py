@@ -10,7 +10,7 @@ of the path behind it. The rules are those of the unigram tokenizer (Kudo, "Subw
 Scores add up in double precision, in which sums of a model file's single-precision scores are exact.
 """
 
-import math
+import heapq
 import os
 import re
 from collections.abc import Mapping
@@ -43,6 +43,7 @@ class PieceCounter(dict):
         self._letters = {piece for piece in scores if len(piece) == 1}
         self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, False)
         self._byte_fallback = byte_fallback
+        self._reach = max(map(len, scores)) + 1
         # Unless a piece or a run of unknowns can reach into the next word, each word has a best path of its own.
         self._by_word = "▁" in scores and not any(map(_CROSSES_WORDS.search, scores))
 
@@ -62,22 +63,24 @@ class PieceCounter(dict):
         # Matches come by their last character and then longest first, so a strict comparison settles ties.
         matches = self._pieces.iter(text)
         if not self._letters.issuperset(text):
-            unknowns = [(at, self._unknown) for at, letter in enumerate(text) if letter not in self._letters]
-            matches = sorted([*matches, *unknowns], key=itemgetter(0))
-        scores, counts, after_unknown = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1), set()
+            unknowns = ((at, self._unknown) for at, letter in enumerate(text) if letter not in self._letters)
+            matches = heapq.merge(matches, unknowns, key=itemgetter(0))
+        # No piece looks back further than its length, so the paths fit a ring however long the text is.
+        reach, reached, last_unknown = self._reach, -1, None
+        scores, counts = [0.0] * reach, [0] * reach
         for last, (length, score, known) in matches:
-            end = last + 1
+            end = (last + 1) % reach
             score += scores[end - length]
-            if score > scores[end]:
-                scores[end] = score
+            if last > reached or score > scores[end]:
+                reached, scores[end] = last, score
                 if known:
                     counts[end] = counts[end - length] + 1
                 elif self._byte_fallback:
-                    counts[end] = counts[last] + len(text[last].encode())
+                    counts[end] = counts[end - 1] + len(text[last].encode())
                 else:
-                    counts[end] = counts[last] + (last not in after_unknown)
-                    after_unknown.add(end)
-        return counts[-1]
+                    counts[end] = counts[end - 1] + (last_unknown != last - 1)
+                    last_unknown = last
+        return counts[len(text) % reach]
 
 
 def piece_scores(model: sentencepiece.SentencePieceProcessor) -> dict[str, float]:
