@@ -1,15 +1,19 @@
 """The suffix automaton against brute force, and the removal of what it finds."""
 
+import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from tests.llm.corpora import documents, prose, records, with_clashes, words
 from tickvane.llm.decontamination import GAP, DecontaminationSettings, decontaminate, find_contamination
 from tickvane.llm.suffix_automaton import SuffixAutomaton
+from tickvane.llm.window_filter import WindowFilter
 from tickvane.operators.joins import BROADCAST_BYTES, BROADCAST_SETTING
 from tickvane.session import overridden, workspace
 
@@ -78,6 +82,42 @@ def test_a_divided_benchmark_cuts_the_same_spans_and_stores_no_text(spark, broad
     assert sorted(records(divided), key=str) == sorted(records(decontaminate(docs, benchmark)), key=str)
 
 
+@pytest.mark.parametrize("filter_bytes", [8, 1_000_000], ids=["overfull filter", "roomy filter"])
+def test_overlapping_items_of_every_length_give_the_same_findings_in_parts(spark, filter_bytes):
+    chance = random.Random(0)
+    items = [(number, " ".join(chance.choices("abc", k=2 + number % 9))) for number in range(18)]
+    texts = [" ".join(chance.choices("abcd", [5, 5, 5, 1], k=number % 40)) for number in range(300)]
+    docs, benchmark = documents(spark, list(enumerate(texts))), frame(spark, items, BENCHMARK)
+    whole, divided = (
+        sorted(records(find_contamination(docs, benchmark, DecontaminationSettings(window=5, **sizes))), key=str)
+        for sizes in ({}, {"part_bytes": 80, "filter_bytes": filter_bytes})
+    )
+    assert divided == whole
+    assert {0, 2, 5, 6} <= {row["longest_match"] for row in whole}
+
+
+def test_the_corpus_is_read_twice_however_many_parts_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        reads.add(len(texts))
+        return texts
+
+    items = [(number, prose(15, number)) for number in range(12)]
+    docs = documents(spark, items).withColumn("text", counted.asNondeterministic()("text"))
+    found = find_contamination(docs, frame(spark, items, BENCHMARK), DecontaminationSettings(part_bytes=150))
+    assert [row.n_hit for row in found.collect()] == [15] * len(items)
+    assert reads.value == 2 * len(items)
+
+
+def test_the_filter_misses_no_window_and_suspects_little_else(spark):
+    items = [(number, prose(50, number)) for number in range(200)]
+    windows = WindowFilter.of(frame(spark, items, BENCHMARK), bytes.split, window=10, cells=41 * len(items))
+    assert all(len(list(windows.suspects(text.encode().split()))) == 41 for _, text in items)
+    assert len(list(windows.suspects(prose(100_000, 1000).encode().split()))) < 20
+
+
 def test_empty_tables(spark):
     divided = DecontaminationSettings(part_bytes=4)
     assert decontaminate(documents(spark, []), frame(spark, [(1, "text")], BENCHMARK), divided).collect() == []

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickvane.llm.frames import map_texts, packed, unpacked, utf8
 from tickvane.llm.suffix_automaton import SuffixAutomaton
+from tickvane.llm.window_filter import CELL_BYTES, WindowFilter
 from tickvane.operators.joins import attach
 from tickvane.session import fresh_location, materialize
 
@@ -31,6 +32,7 @@ _FINDINGS = {
     "spans": "array<struct<start: int, end: int>>",
 }
 _FOUND = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _FINDINGS.items())}, rest: binary>"
+_EXCERPTS = "array<struct<first: int, excerpt: binary>>"
 _MEMORY_PER_JSON_BYTE = 4
 
 
@@ -39,13 +41,14 @@ class DecontaminationSettings:
     """``window`` is the length limit in words, ``max_coverage`` the share of hit words that a document may have.
 
     One automaton holds about ``part_bytes`` of items, and takes some hundred times that in each task's memory. A larger
-    benchmark is matched part by part, in one pass over the corpus each, with the same result. Between passes only
-    findings are stored, never texts; they are joined to the corpus once, for the last pass.
+    benchmark is matched part by part, with the same result and only one more read of the corpus: that read stores the
+    excerpts in which a filter of at most ``filter_bytes`` suspects a window, and the further parts scan just those.
     """
 
     window: int = 10
     max_coverage: float = 0.5
     part_bytes: int = 2 * 1024 * 1024
+    filter_bytes: int = 64 * 1024 * 1024
 
 
 def find_contamination(
@@ -54,8 +57,8 @@ def find_contamination(
     """Add what each whole ``text`` shares with ``benchmark`` (``item_id``, ``text``).
 
     ``n_words`` counts its words, ``spans`` are the disjoint ranges of hit words (from 0, end excluded), ``n_hit`` is
-    their total, ``item_ids`` the distinct items behind them, sorted as strings, and ``longest_match`` the longest run
-    shared with any item. Null texts have no words, on either side. An item without an id is matched but not listed.
+    their total, ``item_ids`` the distinct items behind them, sorted as strings, and ``longest_match`` the longest match
+    that counts, or 0. Null texts have no words, on either side. An item without an id is matched but not listed.
     Repeated documents stay repeated, and an empty benchmark hits nothing.
     """
     scanned = _scanned(docs, benchmark, settings, cut=False)
@@ -84,31 +87,46 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSet
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     [(size,)] = items.agg(F.sum(F.length("text") + 1)).collect()
     parts = (size or 0) // settings.part_bytes + 1
+    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
 
-    def scan(part: int, earlier: Column, cut: bool = False) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+    def scan(part: int, text: str, earlier: Column, cut: bool = False) -> Column:
+        own = items.where(part_of_item == part).collect()
         automaton = SuffixAutomaton([(item_id, _words(bytes(text))) for item_id, text in own], settings.window)
-        return map_texts(partial(_scan, automaton, cut), _FOUND, "row.text", earlier)
+        return map_texts(partial(_scan, automaton, cut), _FOUND, text, earlier)
 
     nothing = F.lit(None).cast(_FOUND)
     if parts == 1:
-        return packed(docs).withColumn("found", scan(0, nothing, cut))
+        return packed(docs).withColumn("found", scan(0, "row.text", nothing, cut))
 
-    rows = packed(docs, digest=F.unhex(F.sha2(utf8("text"), 256)))
+    items, rows = materialize(items), packed(docs, digest=F.unhex(F.sha2(utf8("text"), 256)))
+    cells = min(size, settings.filter_bytes // CELL_BYTES)
+    excerpts = _excerpts(rows, WindowFilter.of(items.where(part_of_item > 0), _words, settings.window, cells))
+    spans = F.expr("transform(found.spans, span -> struct(span.start + first AS start, span.end + first AS end))")
     folder = fresh_location(docs.sparkSession, "findings")
     for part in range(1, parts):
-        found = rows.withColumn("found", scan(part, nothing)).select("digest", "found.*")
-        found = found.where("n_hit > 0" if cut else "longest_match > 0").drop("n_words", "n_hit", "rest")
+        found = excerpts.withColumn("found", scan(part, "excerpt", nothing)).where("found.n_hit > 0")
+        found = found.select("digest", "found.longest_match", "found.item_ids", spans.alias("spans"))
         found.write.parquet(f"{folder}/part={part}")
     informed = _with_earlier(rows, docs.sparkSession.read.schema(found.schema).parquet(folder))
-    return informed.withColumn("found", scan(0, F.col("earlier"), cut))
+    return informed.withColumn("found", scan(0, "row.text", F.col("earlier"), cut))
+
+
+def _excerpts(rows: DataFrame, windows: WindowFilter) -> DataFrame:
+    """Each stretch of suspected words as an ``excerpt``, with its text's ``digest`` and its ``first`` word's place."""
+
+    def suspected(text: bytes) -> list[tuple[int, bytes]]:
+        words = _words(text)
+        return [(start, b" ".join(words[start:end])) for start, end in _merged(windows.suspects(words))]
+
+    found = map_texts(lambda texts: list(map(suspected, texts)), _EXCERPTS, "row.text")
+    return materialize(rows.select("digest", found.alias("found")).select("digest", F.inline("found")))
 
 
 def _with_earlier(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Add ``earlier``: what all parts so far found in the text with the row's ``digest``, or null."""
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
     united = F.struct(F.max("longest_match").alias("longest_match"), *lists).alias("earlier")
-    # Copies of a text have equal findings, so a group holds one row per part at most.
+    # Copies of a text have equal findings, so a group holds one row per part and excerpt at most.
     earlier = materialize(findings.distinct().groupBy("digest").agg(united))
     [(count, width)] = earlier.agg(F.count("*"), F.ceil(F.avg(F.octet_length(F.to_json("earlier"))))).collect()
     size = {"fact_count": count, "fact_bytes": _MEMORY_PER_JSON_BYTE * (width or 0)}
@@ -126,6 +144,8 @@ def _scan(automaton: SuffixAutomaton, cut: bool, texts: list[bytes], earlier: li
     for text, before in zip(texts, earlier, strict=True):
         words = _words(text)
         longest, spans, item_ids = automaton.scan(words)
+        if longest < automaton.window:
+            longest = max((end - start for start, end in spans), default=0)
         if before:
             longest = max(longest, before["longest_match"])
             spans += [(span["start"], span["end"]) for span in before["spans"]]

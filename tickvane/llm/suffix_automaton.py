@@ -22,7 +22,7 @@ class SuffixAutomaton:
     """Finds windows: runs of ``window`` words of an item, and the whole of a shorter item."""
 
     def __init__(self, items: Sequence[tuple[str | None, list[bytes]]], window: int) -> None:
-        self._window = window
+        self.window = window
         self._moves: list[dict[bytes, int]] = [{}]
         self._links, self._lengths = [-1], [0]
         for _, words in items:
@@ -50,7 +50,7 @@ class SuffixAutomaton:
             if matched >= needed[state]:
                 mark = self._nearest_mark[state]
                 while mark:
-                    if (size := min(lengths[mark], self._window)) <= matched:
+                    if (size := min(lengths[mark], self.window)) <= matched:
                         spans.append((end - size, end))
                         marks.add(mark)
                     mark = self._nearest_mark[links[mark]]
@@ -88,7 +88,7 @@ class SuffixAutomaton:
 
     def _mark_windows(self, items: Sequence[tuple[str | None, list[bytes]]]) -> None:
         """Mark the state of each window with its items, and tell every state which marks lie along its links."""
-        links, lengths, window = self._links, self._lengths, self._window
+        links, lengths, window = self._links, self._lengths, self.window
         parents_first = sorted(range(1, len(links)), key=lengths.__getitem__)
         last_window = list(range(len(links)))
         for state in parents_first:
