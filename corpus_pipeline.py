@@ -2,7 +2,7 @@
 
 Toxic documents go, one of each group of near copies stays, benchmark passages are cut out, sources are rebalanced, and
 every remaining row gets a shard and a slot. Each stage is written as Parquet and read back by the next, so a lost
-executor costs only tasks of the stage that is running.
+executor costs only tasks of the stage that is running, and a stopped application only that stage.
 """
 
 import argparse
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvane.errors import MissingInputError
 from tickvane.llm.decontamination import decontaminate
 from tickvane.llm.mixing import mixed_rows
 from tickvane.llm.plans import SHARDS, moderation_chain, read_corpus_table
@@ -17,6 +18,7 @@ from tickvane.llm.sharding import assign_shards, in_shard_order
 from tickvane.llm.simhash import drop_near_duplicates
 from tickvane.llm.toxicity import drop_toxic
 from tickvane.session import build_session, fresh_location
+from tickvane.sources.files import Location
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +65,23 @@ def write_stages(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
 
     Extra columns pass through all stages, and an empty table gives an empty one. Nothing in ``folder`` is overwritten.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    return _written(spark, read_corpus_table(spark, sf_dir, "documents"), STAGES, sf_dir, folder)
+
+
+def resume_stages(spark: SparkSession, sf_dir: str, folder: str, stopped_run: str) -> DataFrame:
+    """Go on after the last stage that the folder ``stopped_run`` holds whole, and write the others to ``folder``.
+
+    A half-written table is ignored and left where it is. A run that finished no stage cannot be resumed.
+    """
+    for done, (name, _) in reversed(list(enumerate(STAGES, 1))):
+        table = Location(spark, stopped_run) / name
+        if (table / "_SUCCESS").exists():
+            return _written(spark, spark.read.parquet(table.path), STAGES[done:], sf_dir, folder)
+    raise MissingInputError(f"There is no finished stage in {stopped_run}.")
+
+
+def _written(spark: SparkSession, docs: DataFrame, stages: Sequence[tuple], sf_dir: str, folder: str) -> DataFrame:
+    for name, stage in stages:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
@@ -76,10 +93,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--tables", required=True, help="the folder of the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="a new folder for the table of each stage")
+    parser.add_argument("--resume", metavar="FOLDER", help="the output of a stopped run, whose finished stages count")
     args, spark = parser.parse_args(argv), build_session()
-    write_stages(spark, args.tables, args.output)
+    if args.resume:
+        resume_stages(spark, args.tables, args.output, args.resume)
+    else:
+        write_stages(spark, args.tables, args.output)
     for name, _ in STAGES:
-        print(f"{name}: {spark.read.parquet(f'{args.output}/{name}').count()} rows")
+        if (table := Location(spark, args.output) / name).exists():
+            print(f"{name}: {spark.read.parquet(table.path).count()} rows")
 
 
 if __name__ == "__main__":
