@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.helpers import frame
 from tests.llm.corpora import documents, prose, records, with_clashes
+from tickvane.errors import MissingInputError
 
 QUESTION = prose(25, 9999)
 CLEAN = [(n, prose(60 + n % 40, n), "web" if n % 5 else "books") for n in range(300)]
@@ -74,3 +75,17 @@ def test_the_command_keeps_and_counts_the_table_of_each_stage(spark, tmp_path, c
     counts = capsys.readouterr().out.splitlines()
     assert counts[:3] == ["toxicity: 305 rows", "near_dedup: 303 rows", "decontamination: 302 rows"]
     assert spark.read.parquet(f"{tmp_path}/out/sharding").select("shard").distinct().count() == 40
+
+
+def test_a_stopped_run_is_resumed_at_its_unfinished_stage_with_the_same_result(spark, tmp_path):
+    tables = write_tables(spark, tmp_path, documents(spark, CLEAN + TOXIC + COPIES + LEAKS))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:3])
+        cleaned = corpus_pipeline.write_stages(spark, tables, f"{tmp_path}/stopped")
+    (tmp_path / "stopped" / "mixing").mkdir()
+    corpus_pipeline.main([f"--tables={tables}", f"--output={tmp_path}/rest", f"--resume={tmp_path}/stopped"])
+    expected = corpus_pipeline.deal_into_shards(spark, corpus_pipeline.balance_sources(spark, cleaned, tables), tables)
+    assert sorted(path.name for path in (tmp_path / "rest").iterdir()) == ["mixing", "sharding"]
+    assert records(spark.read.parquet(f"{tmp_path}/rest/sharding").orderBy("shard", "slot")) == records(expected)
+    with pytest.raises(MissingInputError):
+        corpus_pipeline.resume_stages(spark, tables, f"{tmp_path}/unused", f"{tmp_path}/mistyped")
