@@ -129,6 +129,26 @@ def test_a_margin_that_only_two_pages_share_goes_but_a_quotation_stays(spark):
     assert extracted(spark, rows) == expected(articles)
 
 
+@pytest.mark.parametrize("options", [{}, {"group_bytes": 20_000}], ids=["split by pages", "split by bytes"])
+def test_margins_that_two_pages_of_a_large_host_share_go(spark, options):
+    articles = {n: article(1000 + n) + [prose(30, 1)] * (n % 640 == 0) for n in range(1280)}
+    margins = {n: f"<div class=m>{prose(9, 2 + n % 640)}</div>" * (n % 640 < 10) for n in articles}
+    rows = [(n, "http://large.test/", bare_page(texts, n) + margins[n]) for n, texts in articles.items()]
+    assert extracted(spark, rows, **options) == expected(articles)
+
+
+def test_scattered_hosts_give_the_same_as_each_host_alone_in_memory(spark):
+    margins = {n: f"<div class=m>{prose(5 + n % 7, n % 23)}</div>" for n in range(90)}
+    pages = {n: bare_page(article(n % 72), n) + margin for n, margin in margins.items()}
+    wanted = {}
+    for host in range(3):
+        parsed = {n: blocks_of(page) for n, page in pages.items() if n % 3 == host}
+        for n, is_template in zip(parsed, template_blocks(list(parsed.values()), ExtractionSettings()), strict=True):
+            wanted[n] = [parsed[n][at].text for at in article_blocks(parsed[n], np.flatnonzero(~is_template).tolist())]
+    rows = [(n, f"http://host{n % 3}.test/", page) for n, page in pages.items()]
+    assert extracted(spark, rows, group_pages=2, group_bytes=5000) == expected(wanted)
+
+
 def test_copies_and_shared_passages_are_not_taken_for_template(spark):
     articles = {n: article(n) + [prose(30, 1)] * (n % 4 == 0) for n in range(12)}
     articles |= {n: article(99) for n in range(12, 60)} | {n: [*article(99), f"edit{n}"] for n in range(60, 120)}

@@ -5,55 +5,34 @@ pages share; the blocks that those runs cover as part of the site's template go,
 cannot reveal furniture that differs on every page, such as reader comments, so what is left is checked against the
 page's own markup.
 
-Pages are reduced to their blocks before the one shuffle. A large host is split into groups of bounded size, each of
-which still shows the host's template.
+Pages are parsed once, into parcels of bounded size. A sieve over all parcels sets aside the runs that occur only once.
+Suffix arrays of bounded groups count the pages of the other runs, and those counts are summed over the whole host. A
+page thus gets the same text however large its host is and wherever the other pages lie.
 """
 
-import json
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.frames import map_texts
+from tickvane.llm.frames import utf8
 from tickvane.llm.html_blocks import Block, blocks_of
-from tickvane.llm.suffix_array import SharedRuns
+from tickvane.llm.html_template import MOSTLY, TALLY_STEPS, ExtractionSettings, Outline
+from tickvane.llm.tallies import Tally, beside, map_parcels, settled, summed, totals
 from tickvane.llm.url_filter import host_of
-from tickvane.operators.joins import attach
 from tickvane.session import materialize
 
 _RESULT = "page_id bigint, url string, text string, repeated_blocks bigint, marked_blocks bigint"
-# The share of a block's words that runs must cover, and the share of link text that makes a block a menu entry.
-_MOSTLY = 0.8
-# A page with a smaller share of unique words is a copy of others, and says nothing about the template. A slot with a
-# smaller share of all unique words is not where the articles stand.
-_OWN_WORDS = 0.1
-# Fewer pages than this may share a sentence of their articles by chance.
-_BEYOND_CHANCE = 4
-
-
-@dataclass(frozen=True)
-class ExtractionSettings:
-    """What counts as boilerplate, and how much of a host is compared at once.
-
-    A run must have ``run_tokens`` tokens. Articles share passages too, so a block that runs cover is kept if it stands
-    where the host's articles do: in a declared article, or in a slot of the layout with much unique text. Even there it
-    goes if ``template_share`` of the pages have it, or that share of its slot is repeated, as with rotating adverts.
-
-    A group holds about ``group_pages`` pages, and is closed early once it has ``group_bytes`` of text.
-    """
-
-    run_tokens: int = 8
-    template_share: float = 0.8
-    group_pages: int = 128
-    group_bytes: int = 8 * 1024 * 1024
+# The sieve compares this many bits more than it takes to number all runs, so at most 1 in 32 lone runs gets through.
+_SPARE_BITS = 5
+_EMPTY_PAGE_BYTES = 64
 
 
 def extract_main_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> DataFrame:
@@ -64,66 +43,38 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     each keep their article. Other columns are ignored.
     """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, settings.group_bytes):
-            ids, urls, parsed = zip(*group, strict=True)
-            texts, repeated, marked = [], [], []
-            for blocks, is_template in zip(parsed, template_blocks(parsed, settings), strict=True):
-                kept = article_blocks(blocks, np.flatnonzero(~is_template).tolist())
-                texts.append("\n\n".join(blocks[at].text for at in kept))
-                repeated.append(int(is_template.sum()))
-                marked.append(len(blocks) - len(kept) - repeated[-1])
-            columns = [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), texts, repeated, marked]
-            yield pa.record_batch(columns, names=[field.split()[0] for field in _RESULT.split(", ")])
-
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", "html", F.xxhash64(host_of("url")).alias("host"))
-    rows = rows.withColumn("draw", F.xxhash64("page_id", "url", "html"))
-    groups = F.ceil(F.count("*") / settings.group_pages).alias("groups")
-    large_hosts = materialize(rows.groupBy("host").agg(groups).where("groups > 1"))
-    return (
-        attach(rows, large_hosts, ["host"], fact_count=large_hosts.count(), spread_by="draw", how="left")
-        .select(
-            F.xxhash64("host", F.pmod("draw", "groups")).alias("group"),
-            "page_id",
-            "url",
-            map_texts(_parse, "binary", "html").alias("blocks"),
-        )
-        .repartition("group")
-        .sortWithinPartitions("group", "page_id", "url", "blocks")
-        .mapInArrow(extract, _RESULT)
-    )
+    def judge(row: dict) -> Iterator[tuple]:
+        yield row["parcel"], _frozen(_next_step(settings, row))
+
+    def extract(row: dict) -> Iterator[tuple]:
+        ids, urls, parsed = _pages(row)
+        verdicts = _by_page(_thawed(row["template"]), parsed)
+        for page_id, url, blocks, is_template in zip(ids, urls, parsed, verdicts, strict=True):
+            unique = np.flatnonzero(~is_template).tolist()
+            kept = article_blocks(blocks, unique)
+            text = "\n\n".join(blocks[at].text for at in kept)
+            yield page_id, url, text, len(blocks) - len(unique), len(unique) - len(kept)
+
+    host = F.xxhash64(host_of("url")).alias("host")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", host, utf8("html").alias("html"))
+    parcels = rows.mapInArrow(partial(_parcels, settings), "outline binary, pages binary, tokens bigint")
+    parcels = materialize(parcels.withColumn("parcel", F.monotonically_increasing_id()))
+    outlines = _sieved_outlines(parcels.drop("pages"), settings.run_tokens)
+    token_count = _token_count(outlines)
+    for step in range(TALLY_STEPS):
+        sums = summed(outlines, partial(_next_step, settings), token_count)
+        outlines = beside(outlines, sums.withColumnRenamed("sums", f"sums_{step}"))
+    templates = settled(map_parcels(outlines, judge, "parcel bigint, template binary"))
+    return map_parcels(beside(parcels, templates), extract, _RESULT)
 
 
 def template_blocks(pages: list[list[Block]], settings: ExtractionSettings) -> list[np.ndarray]:
-    """For each page of one host, which of its blocks belong to the site's template."""
-    blocks = [block for page in pages for block in page]
-    page_of = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    # Tags and words alternate: stretch 2i holds the tags before block i, and stretch 2i + 1 its words.
-    stretches = pc.split_pattern(pa.array([part for block in blocks for part in (block.tags, block.text)], "str"), " ")
-    stretch_of = pc.list_parent_indices(stretches).to_numpy()
-    tokens = stretches.flatten().dictionary_encode().indices.to_numpy()
-    runs = SharedRuns(tokens, page_of[stretch_of // 2], settings.run_tokens)
-
-    def words_where(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(stretch_of[chosen], minlength=len(stretches))[1::2]
-
-    sizes = pc.list_value_length(stretches).to_numpy()[1::2]
-    unique = sizes - words_where(runs.support(np.ones(len(pages))) > 1)
-    witnesses = np.bincount(page_of, unique, len(pages)) > _OWN_WORDS * np.bincount(page_of, sizes, len(pages))
-    support = runs.support(witnesses)
-    repeated = words_where(support > 1) >= _MOSTLY * sizes
-    most_pages = max(_BEYOND_CHANCE, settings.template_share * witnesses.sum())
-    everywhere = words_where(support >= most_pages) >= _MOSTLY * sizes
-
-    slots = pa.array([block.slot for block in blocks], "str").dictionary_encode().indices.to_numpy()
-    evidence = repeated & witnesses[page_of]
-    in_slot = np.bincount(slots, sizes * witnesses[page_of])
-    template_slots = np.bincount(slots, sizes * evidence) >= settings.template_share * in_slot
-    rotating = template_slots & (np.bincount(slots, evidence) >= _BEYOND_CHANCE)
-    marginal = np.bincount(slots, unique) < _OWN_WORDS * unique.sum()
-    declared = np.array([bool(block.article) or block.element == "h1" for block in blocks], bool)
-    is_template = everywhere | repeated & (rotating[slots] | marginal[slots] & ~declared)
-    return np.split(is_template, np.cumsum([len(page) for page in pages])[:-1])
+    """For each page of one whole host that is held in memory, which of its blocks belong to the site's template."""
+    steps = Outline.of([0] * len(pages), pages, settings.run_tokens).judge(settings)
+    result = next(steps)
+    for _ in range(TALLY_STEPS):
+        result = steps.send(totals(result))
+    return _by_page(result, pages)
 
 
 def article_blocks(blocks: list[Block], unique: list[int]) -> list[int]:
@@ -165,31 +116,88 @@ def _prose(blocks: list[Block], unique: list[int]) -> list[int]:
 
     If a page seems to be all furniture, title included, that only describes its wrapper, such as a page-wide form.
     """
-    texts = [at for at in unique if blocks[at].link_share < _MOSTLY or blocks[at].element == "h1"]
+    texts = [at for at in unique if blocks[at].link_share < MOSTLY or blocks[at].element == "h1"]
     levels = (blocks[at].furniture for at in texts if blocks[at].element == "h1" or not blocks[at].furniture)
     wrappers = min(levels, default=0)
     texts = [at for at in texts if blocks[at].furniture == wrappers]
     return [at for at in texts if blocks[at].in_main] or texts
 
 
-def _parse(pages: list[bytes]) -> list[bytes]:
-    """The blocks of each page, compressed for the shuffle."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parsed = (blocks_of(page.decode("utf-8-sig", "replace")) for page in pages)
-    return [compress(json.dumps(blocks, ensure_ascii=False).encode()) for blocks in parsed]
-
-
-def _groups(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[tuple]]:
-    """The id, URL and blocks of the pages of each group, from rows sorted by group."""
-    rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-    expand = zstandard.ZstdDecompressor().decompress
-    for _, members in groupby(rows, key=lambda row: row[0].as_py()):
-        pages, size = [], 0
-        for _, page_id, url, blocks in members:
-            if size >= limit:
-                yield pages
-                pages, size = [], 0
-            content = expand(blocks.as_py())
-            pages.append((page_id, url, [Block(*fields) for fields in json.loads(content)]))
-            size += len(content)
-        yield pages
+def _sieved_outlines(parcels: DataFrame, run_tokens: int) -> DataFrame:
+    """The ``outline`` of each parcel, without the runs whose key begins like no other. No shared run is among those."""
+    token_count = _token_count(parcels)
+    unused_bits = max(0, 64 - token_count.bit_length() - _SPARE_BITS)
+
+    def occurrences(outline: Outline) -> list[Tally]:
+        keys = outline.run_keys(run_tokens) >> unused_bits << unused_bits
+        return [(keys, np.ones(len(keys), bool))]
+
+    def narrow(row: dict) -> Iterator[tuple]:
+        outline = _outline(row)
+        [found] = totals(occurrences(outline), row["sums"])
+        outline = outline.narrowed(found > 1, run_tokens)
+        yield row["parcel"], _frozen(tuple(outline)), len(outline.starts) + len(outline.stretch_sizes)
+
+    sums = summed(parcels, lambda row: occurrences(_outline(row)), token_count)
+    return settled(map_parcels(beside(parcels, sums), narrow, "parcel bigint, outline binary, tokens bigint"))
+
+
+def _next_step(settings: ExtractionSettings, row: dict) -> list[Tally] | np.ndarray:
+    """What ``Outline.judge`` yields after the sums that a parcel has got so far."""
+    steps = _outline(row).judge(settings)
+    result = next(steps)
+    for step in range(TALLY_STEPS):
+        if sums := row.get(f"sums_{step}"):
+            result = steps.send(totals(result, sums))
+    return result
+
+
+def _parcels(settings: ExtractionSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every ``group_bytes`` of input: the ``outline``, what it leaves out of the ``pages``, and a token count."""
+
+    def parcel() -> pa.RecordBatch:
+        ids, urls, hosts, parsed = zip(*pages, strict=True)
+        outline = Outline.of(hosts, parsed, settings.run_tokens)
+        places = list(zip(*(block for blocks in parsed for block in blocks), strict=True))[2:]
+        rest = ids, urls, list(map(len, parsed)), places
+        columns = [[_frozen(tuple(outline))], [_frozen(rest)], [len(outline.starts)]]
+        return pa.record_batch(columns, names=["outline", "pages", "tokens"])
+
+    pages, size = [], 0
+    for row in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        page_id, url, host, html = (value.as_py() for value in row)
+        pages.append((page_id, url, host, blocks_of(html.decode("utf-8-sig", "replace"))))
+        size += len(html) + len(url or "") + _EMPTY_PAGE_BYTES
+        if size >= settings.group_bytes:
+            yield parcel()
+            pages, size = [], 0
+    if pages:
+        yield parcel()
+
+
+def _outline(row: dict) -> Outline:
+    return Outline(*_thawed(row["outline"]))
+
+
+def _pages(row: dict) -> tuple:
+    """The ids, URLs and blocks of the pages of a parcel."""
+    ids, urls, sizes, places = _thawed(row["pages"])
+    stretches = _outline(row).tokens.decode().split("\n")
+    blocks = map(Block, stretches[1::2], stretches[::2], *places)
+    return ids, urls, [list(islice(blocks, size)) for size in sizes]
+
+
+def _by_page(per_block: np.ndarray, pages: list[list[Block]]) -> list[np.ndarray]:
+    return np.split(per_block, np.cumsum([len(page) for page in pages])[:-1])
+
+
+def _token_count(parcels: DataFrame) -> int:
+    return parcels.agg(F.sum("tokens")).first()[0] or 0
+
+
+def _frozen(value: object) -> bytes:
+    return zstandard.compress(pickle.dumps(value), level=5)
+
+
+def _thawed(data: bytes) -> object:
+    return pickle.loads(zstandard.decompress(data))

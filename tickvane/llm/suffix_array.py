@@ -24,21 +24,37 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 
 class SharedRuns:
-    """The runs of ``length`` tokens that occur more than once. ``pages`` gives the page of each token, ascending."""
+    """The runs of ``length`` tokens that occur more than once. ``pages`` gives the page of each token, ascending.
 
-    def __init__(self, tokens: np.ndarray, pages: np.ndarray, length: int) -> None:
+    If runs may recur beyond these tokens, ``wanted`` marks the starts of the runs to take instead. ``examples`` holds
+    one start of each distinct run.
+    """
+
+    def __init__(self, tokens: np.ndarray, pages: np.ndarray, length: int, wanted: np.ndarray | None = None) -> None:
         starts, intervals = suffix_array(tokens, length)
-        repeated = np.bincount(intervals)[intervals] > 1
+        repeated = np.bincount(intervals)[intervals] > 1 if wanted is None else wanted[starts]
         starts, intervals = starts[repeated], intervals[repeated]
         on_one_page = pages[starts] == pages[starts + length - 1]
-        self._starts, self._intervals = starts[on_one_page], intervals[on_one_page]
-        self._sightings = np.unique(self._intervals << 32 | pages[self._starts])
+        is_first = np.diff(intervals[on_one_page], prepend=0) > 0
+        self._starts, self._intervals = starts[on_one_page], np.cumsum(is_first) - 1
+        self.examples = self._starts[is_first]
+        sightings = np.sort(self._intervals << 32 | pages[self._starts])
+        self._sightings = sightings[np.diff(sightings, prepend=-1) > 0]
         self._size, self._length = len(tokens), length
 
+    def pages(self, counted: np.ndarray) -> np.ndarray:
+        """For each distinct run, how many ``counted`` pages have it."""
+        return np.bincount(self._sightings >> 32, counted[self._sightings & 0xFFFFFFFF])
+
+    def spread(self, pages: np.ndarray) -> np.ndarray:
+        """For each token, the most ``pages`` of any run through it, given a number for each distinct run."""
+        at_start = np.zeros(self._size, np.int64)
+        at_start[self._starts] = pages[self._intervals]
+        support = at_start.copy()
+        for offset in range(1, self._length):
+            np.maximum(support[offset:], at_start[:-offset], out=support[offset:])
+        return support
+
     def support(self, counted: np.ndarray) -> np.ndarray:
         """For each token, the most ``counted`` pages that share any one repeated run through it."""
-        pages = np.bincount(self._sightings >> 32, counted[self._sightings & 0xFFFFFFFF])[self._intervals]
-        support = np.zeros(self._size, np.int32)
-        for offset in range(self._length):
-            support[self._starts + offset] = np.maximum(support[self._starts + offset], pages)
-        return support
+        return self.spread(self.pages(counted))
