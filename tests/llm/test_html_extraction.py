@@ -149,6 +149,32 @@ def test_scattered_hosts_give_the_same_as_each_host_alone_in_memory(spark):
     assert extracted(spark, rows, group_pages=2, group_bytes=5000) == expected(wanted)
 
 
+def without_template(pages: list[str]) -> list[list[str]]:
+    parsed = list(map(blocks_of, pages))
+    verdicts = zip(parsed, template_blocks(parsed, ExtractionSettings()), strict=True)
+    return [[blocks[at].text for at in np.flatnonzero(~is_template)] for blocks, is_template in verdicts]
+
+
+def version(story: int, number: int) -> list[str]:
+    """The versions of a story share 85 of their 100 words."""
+    return [prose(10, 10 * story), *(prose(25, 10 * story + part) for part in (1, 2, 3)), prose(15, 900 + number)]
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_two_versions_of_one_article_keep_what_they_share(wrapper):
+    versions = [version(0, number) for number in range(2)]
+    assert without_template([f"<{wrapper}>{paragraphs(texts)}" for texts in versions]) == versions
+
+
+def test_versions_of_declared_articles_lose_only_their_rotating_adverts():
+    versions = [version(number // 2, number) for number in range(8)]
+    pages = [
+        f"<article><h1>{texts[0]}</h1>{paragraphs(texts[1:])}<div class=z>{prose(10, 800 + n % 3)}</div></article>"
+        for n, texts in enumerate(versions)
+    ]
+    assert without_template(pages) == versions
+
+
 def test_copies_and_shared_passages_are_not_taken_for_template(spark):
     articles = {n: article(n) + [prose(30, 1)] * (n % 4 == 0) for n in range(12)}
     articles |= {n: article(99) for n in range(12, 60)} | {n: [*article(99), f"edit{n}"] for n in range(60, 120)}

@@ -4,6 +4,7 @@ The pages at hand may be any part of any hosts. Each run, slot and host has a 64
 the rule uses only totals by those keys, so it does not matter how the pages are divided.
 """
 
+from collections import defaultdict
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -28,6 +29,7 @@ MOSTLY = 0.8
 _OWN_WORDS = 0.1
 # Fewer pages than this may share a sentence of their articles by chance.
 _BEYOND_CHANCE = 4
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class ExtractionSettings:
     A run must have ``run_tokens`` tokens. Articles share passages too, so a block that runs cover is kept if it stands
     where the host's articles do: in a declared article, or in a slot of the layout with much unique text. Even there it
     goes if ``template_share`` of the pages have it, or that share of its slot is repeated, as with rotating adverts.
+    The body and headings of a declared article are never taken for such adverts.
 
     A task holds about ``group_bytes`` of pages, and a suffix array ``group_pages`` of them. Neither changes the result.
     """
@@ -57,6 +60,8 @@ class Outline(NamedTuple):
     sizes: np.ndarray
     slots: np.ndarray
     declared: np.ndarray
+    # For each block, whether it is body or heading of its page's own declared article.
+    in_body: np.ndarray
     # Tags and words alternate: stretch 2i holds the tags before block i, and stretch 2i + 1 its words.
     stretch_sizes: np.ndarray
     # The tokens, a line for each stretch until narrowed, and for each whether a run that may be shared starts there.
@@ -71,11 +76,12 @@ class Outline(NamedTuple):
         page_of = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
         slots = scramble(_hashes(pa.array([block.slot for block in blocks], pa.large_binary())) ^ keys[page_of])
         declared = np.array([bool(block.article) or block.element == "h1" for block in blocks], bool)
+        in_body = np.array([flag for page in pages for flag in _in_declared_body(page)], bool)
         stretches = [part for block in blocks for part in (block.tags, block.text)]
         sizes = np.array([stretch.count(" ") + 1 for stretch in stretches], np.int32)
         token_pages = np.repeat(np.repeat(page_of, 2), sizes)
         starts = token_pages == np.append(token_pages, np.full(run_tokens - 1, -1))[run_tokens - 1 :]
-        return cls(keys, page_of, sizes[1::2], slots, declared, sizes, "\n".join(stretches).encode(), starts)
+        return cls(keys, page_of, sizes[1::2], slots, declared, in_body, sizes, "\n".join(stretches).encode(), starts)
 
     def run_keys(self, run_tokens: int) -> np.ndarray:
         """The key of the run at each of the ``starts``."""
@@ -125,16 +131,17 @@ class Outline(NamedTuple):
 
         # Each further figure of a slot is counted under the next key.
         evidence = repeated & witnesses[page_of]
-        unique_in_host, unique_in_slot, in_slot, repeated_in_slot, sightings = yield [
+        _, once_per_page = np.unique(slots[evidence] + page_of[evidence].astype(np.uint64), return_index=True)
+        unique_in_host, unique_in_slot, in_slot, repeated_in_slot, slot_pages = yield [
             (hosts[page_of], unique),
             (slots, unique),
             (slots + 1, sizes * witnesses[page_of]),
             (slots + 2, sizes * evidence),
-            (slots + 3, evidence),
+            (slots + 3, np.bincount(np.flatnonzero(evidence)[once_per_page], minlength=len(slots))),
         ]
-        rotating = (repeated_in_slot >= settings.template_share * in_slot) & (sightings >= _BEYOND_CHANCE)
+        rotating = (repeated_in_slot >= settings.template_share * in_slot) & (slot_pages >= _BEYOND_CHANCE)
         marginal = unique_in_slot < _OWN_WORDS * unique_in_host
-        yield everywhere | repeated & (rotating | marginal & ~self.declared)
+        yield everywhere | repeated & (rotating & ~self.in_body | marginal & ~self.declared)
 
     def _split(self) -> pa.Array:
         line = pa.array([self.tokens.replace(b"\n", b" ")], pa.large_binary())
@@ -149,6 +156,17 @@ class Outline(NamedTuple):
         return _hashes(self._split()) ^ self.hosts[pages], pages
 
 
+def _in_declared_body(blocks: list[Block]) -> list[bool]:
+    """The body is the slot with the most text, in an article that holds a title if there is one."""
+    titled = {block.article for block in blocks if block.article and block.element == "h1"}
+    sizes = defaultdict(int)
+    for block in blocks:
+        if block.element != "h1" and (not titled or block.article in titled):
+            sizes[block.article, block.slot] += len(block.text)
+    article, slot = max(sizes, key=sizes.get, default=(0, ""))
+    return [block.article == article > 0 and (block.slot == slot or block.element in _HEADINGS) for block in blocks]
+
+
 def _hashes(strings: pa.Array) -> np.ndarray:
     encoded = strings.dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
