@@ -58,6 +58,25 @@ def test_unseen_keys_are_found_without_a_keyword(spark, formats):
     assert sum(own == [(kind, 6, 6 + len(key))] for own, (kind, key) in zip(spans, keys, strict=True)) >= 0.97 * 300
 
 
+def learnt_spans(spark, formats, texts: list[str]) -> list[list[tuple]]:
+    found = find_secrets(documents(spark, list(enumerate(texts))), formats).collect()
+    return [[(span.kind, row.text[span.start : span.end]) for span in row.secrets] for row in found]
+
+
+def test_keys_are_found_inside_paths_and_dotted_names(spark, formats):
+    one, other = made_up_keys(2000)["prefixed"], made_up_keys(2001)["fielded"]
+    texts = [f"https://api.host.test/v1/{one}", f"settings.auth.{one}.json", "usr/share/" * 5000 + f"{one}/list"]
+    assert learnt_spans(spark, formats, texts) == [[("prefixed", one)]] * 3
+    assert learnt_spans(spark, formats, [f"a.test/{one}/{other}/x"]) == [[("prefixed", one), ("fielded", other)]]
+
+
+def test_keys_of_a_short_format_are_found(spark, formats):
+    keys = ["pin_" + made_up_keys(seed)["prefixed"][-8:] for seed in range(301)]
+    with_short = formats | {"short": infer_format(keys[1:])}
+    texts = [f"use {keys[0]}.", f"a.test/{keys[0]}/x", "ordinary well-known words like usr/share/doc"]
+    assert learnt_spans(spark, with_short, texts) == [[("short", keys[0])], [("short", keys[0])], []]
+
+
 def test_long_words_names_numbers_and_paths_fit_no_format(spark, formats):
     sources = ["donaudampfschiff" * 4, "AbstractSingletonProxyFactoryBean" * 2, "1234567890" * 6, "usr/share/doc/" * 5]
     lookalikes = [source[:size] for source in (*sources, sources[0].upper()) for size in range(16, 60)]

@@ -24,16 +24,27 @@ class FormatAutomaton(NamedTuple):
 
     moves: list[dict[str, int]]
     log_probabilities: list[list[float]]
+    # The length of the shortest example.
+    shortest: int
 
     def log_likelihood(self, candidate: str) -> float:
         """The log-probability of a string over ``ALPHABET``; minus infinity if no path spells it."""
-        state, total = 0, 0.0
-        for letter in candidate:
+        state, total = self.read(0, candidate)
+        return total if state is None else total + self.log_end(state)
+
+    def read(self, state: int, letters: str) -> tuple[int | None, float]:
+        """Where ``letters`` lead from ``state``, if anywhere, and their log-probability."""
+        total = 0.0
+        for letter in letters:
             total += self.log_probabilities[state][_CODES[letter]]
             state = self.moves[state].get(_EDGES[letter])
             if state is None:
-                return -math.inf
-        return total + self.log_probabilities[state][_END]
+                return None, -math.inf
+        return state, total
+
+    def log_end(self, state: int) -> float:
+        """The log-probability that a string ends in ``state``."""
+        return self.log_probabilities[state][_END]
 
 
 class _State:
@@ -48,6 +59,7 @@ def infer_format(examples: Iterable[str], significance: float = 0.01) -> FormatA
 
     The busiest undecided state goes first. It joins a compatible kept state, the nearest in depth, or is kept itself.
     """
+    examples = list(examples)
     root = _prefix_tree(examples)
     slack = math.sqrt(math.log(2 / significance) / 2)
     numbers = {root: 0}
@@ -64,7 +76,8 @@ def infer_format(examples: Iterable[str], significance: float = 0.01) -> FormatA
     # Witten-Bell smoothing: the more different characters a state has seen, the likelier is one that it has not.
     counts += (counts > 0).mean(axis=1, keepdims=True)
     moves = [{edge: numbers[child] for edge, child in state.moves.items()} for state in numbers]
-    return FormatAutomaton(moves, np.log(counts / counts.sum(axis=1, keepdims=True)).tolist())
+    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).tolist()
+    return FormatAutomaton(moves, log_probabilities, min(map(len, examples), default=0))
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
