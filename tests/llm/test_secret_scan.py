@@ -89,11 +89,11 @@ def test_the_fixed_patterns_on_odd_rows(spark):
     cases = [
         (None, []),
         ("", []),
-        *[("é API_KEY' : \"abc.def", [("assign", 14, 21)])] * 2,
+        *[("é API_KEY' : \"abc.def", [("assign", 2, 21)])] * 2,
         ("token=short toKen\t=abcdef paſſword=abcdef", []),
-        ("token=token=abcdef", [("assign", 6, 18)]),
+        ("token=token=abcdef", [("assign", 0, 18)]),
         ("token: token: abcdef", []),
-        (f"secret={digest}", [("assign", 7, 39), ("hex", 7, 39)]),
+        (f"secret={digest}", [("assign", 0, 39), ("hex", 7, 39)]),
         (f"xAKIA{'Z' * 16}z AKIA{'Z' * 15} {digest[:23]}", [("access", 1, 21)]),
         (f"{long} {digest}", [("hex", len(long) + 1, len(long) + 33)]),
     ]
@@ -106,10 +106,15 @@ def test_the_fixed_patterns_on_odd_rows(spark):
 def test_the_report_digests_only_the_fixed_patterns(spark, credentials):
     key = made_up_keys(5000)["prefixed"]
     hit, blank = secret_report(documents(spark, [(1, f"{key} token={key}"), (2, None)]), credentials).collect()
-    assert hit == (1, 1, 0, 0, hashlib.sha256(b"assign:42:77").hexdigest(), "prefixed:0:35,assign:42:77")
+    assert hit == (1, 1, 0, 0, hashlib.sha256(b"assign:36:77").hexdigest(), "prefixed:0:35,assign:36:77")
     assert blank == (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    texts = ["my Passwd = 'abcdef' here", "my password = 'abcde' here"]
+    assert learnt_spans(spark, {}, texts) == [[("assign", "Passwd = 'abcdef")], []]
+
+
 def test_too_many_kinds_are_refused(credentials):
     with pytest.raises(ValueError, match="more than 2 kinds"):
         learn_formats(credentials, max_kinds=2)
