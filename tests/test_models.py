@@ -174,6 +174,20 @@ def test_a_replayed_model_knows_nothing_from_its_cutoff_on(spark):
     assert [(row.cutoff, row.train_rows) for row in first.collect()] == [(cutoffs[1], 2 * (before_april - 21))] * 91
 
 
+def test_replayed_models_are_fitted_one_at_a_time(spark, monkeypatch):
+    fit, events = DirectionModel.fit, []
+
+    def recorded(rows, settings):
+        events.append("start")
+        model = fit(rows, settings)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(DirectionModel, "fit", recorded)
+    training.walk_forward(history_of(spark, A=random_walk(200)), [date(2024, 4, 1), date(2024, 7, 1)], FEW_TREES)
+    assert events == ["start", "end"] * 2
+
+
 def test_series_trees_learn_an_interaction_that_holds_on_unseen_rows():
     inputs = np.random.default_rng(0).normal(size=(6000, 4))
     inputs[:, 3] = 7
