@@ -77,6 +77,4 @@ def feature_refresh(spark: SparkSession, data_dir: str, built_on: date = date(20
     known = F.col("received_at") < wall_clock(built_on)
     store = FeatureStore(spark, fresh_location(spark, "features"))
     store.rebuild(quotes.where(known))
-    before = store.read().select(*QUOTE_KEY, F.lit(False).alias("is_new"))
-    store.update(quotes.where(~known))
-    return store.read().join(before, list(QUOTE_KEY), "left").fillna({"is_new": True})
+    return store.refresh(quotes.where(~known))
