@@ -1,5 +1,6 @@
 """What fitting one model across the cluster costs, and what its sums must equal. All rows are made up for the test."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -29,6 +30,12 @@ def test_a_tree_costs_one_job_and_no_rows_stay_cached(spark):
     assert set(context._jsc.getPersistentRDDs()) <= cached
 
 
+def test_a_pass_leaves_little_for_the_garbage_collector_of_its_worker(spark):
+    tasks = spark.sparkContext.parallelize(range(2), 2)
+    objects = tasks.map(lambda task: (task, np.array([len(gc.get_objects()), gc.get_freeze_count()])))
+    assert [searched < exempt for searched, exempt in boosting._summed(objects, 2).values()] == [True, True]
+
+
 def test_the_model_does_not_depend_on_how_its_rows_are_dealt(spark, monkeypatch):
     rows, settings = noisy_rows(spark, 80_000), replace(FULL_MODEL, trees=3, depth=6)
     in_one_task = DirectionModel.fit(rows, settings, NAMES)
