@@ -8,7 +8,7 @@ from tickvane.functions.indicators import FEATURES, WARMUP_ROWS
 from tickvane.jobs.history_updates import StoredHistory
 from tickvane.models.artifacts import Artifacts
 from tickvane.models.pooled import DirectionModel
-from tickvane.operators.features import TRENDS, with_features
+from tickvane.operators.features import TRENDS, all_features
 from tickvane.operators.history import is_usable
 from tickvane.operators.joins import not_yet_in
 from tickvane.sources.files import Location
@@ -51,8 +51,9 @@ class FeatureStream(OrderedStreamJob):
         self.features = Table(spark, f"{location}/features", schema)
 
     def advance(self, batch: DataFrame, buckets: list[str], token: str) -> DataFrame:
-        accepted = with_features(self.screened(batch.where(is_usable()), buckets).where("accepted").numbered())
-        kept = accepted.keep("quote_id", "ts", *FEATURES, *TRENDS, "is_new", "complete", "from_end")
+        accepted = self.screened(batch.where(is_usable()), buckets).where("accepted")
+        computed = all_features(accepted, "quote_id", "ts", "is_new", count_incomplete=True)
+        kept = computed.keep("quote_id", "ts", *FEATURES, *TRENDS, "is_new", "complete", "from_end")
         rows = kept.materialized().rows
         self.emit(rows.where("is_new AND complete"), token)
         return rows.where(F.col("from_end") <= WARMUP_ROWS)
